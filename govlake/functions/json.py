@@ -24,7 +24,8 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def _read_enclosed(text: Column, *value: StructField) -> Column:
     """Parse the text as one member of an object, so that anything after its first value is an error."""
     schema = StructType([*value, StructField("closed", BooleanType()), StructField("rejected", StringType())])
-    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}')), schema, _STRICT)
+    enclosed = F.concat(F.lit('{"value":'), F.try_validate_utf8(text), F.lit(',"closed":true}'))
+    return F.from_json(enclosed, schema, _STRICT)
 
 
 def _is_clean(enclosed: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, TimestampType
 
 from govlake.model import sections
 from govlake.model.feeds import ASSESSMENT_FEED, GOVERNANCE_FEED
-from govlake.model.tables import declare
+from govlake.model.tables import Table, declare
 
 # Every valid card as typed columns. History forgets repeated observations, so a late card can only be
 # placed correctly from here. `sections` lists the columns that the load filled.
@@ -73,3 +73,5 @@ INCIDENT_ALERTS = declare(
     "governance_event_id agent_internal_id event_ts contains_pii contains_phi contains_pci owner environment",
     day_of="event_ts",
 )
+
+ALL = tuple(value for value in list(globals().values()) if isinstance(value, Table) and value.layer == "support")

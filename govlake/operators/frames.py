@@ -44,12 +44,16 @@ def constant_frame(spark: SparkSession, names: Sequence[str], rows: Iterable[Seq
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Hash rows over all shuffle partitions before a step that multiplies them.
 
     Adaptive execution sizes tasks by their input and would hand such a step to very few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(shuffle_partitions(rows), *columns)
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:

@@ -7,17 +7,18 @@ in the shared checkpoint folder. Callers pass edges that are cheap to read again
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govlake.operators.frames import union_all
-from govlake.operators.joins import lookup, within
+from govlake.operators.joins import lookup, outside, within
 from govlake.sources.scratch import Scratch
 
 _HOPS_PER_PASS = 4
+_PASSES_WITHOUT_SHORTCUTS = 8
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -30,43 +31,68 @@ def _least_label(states: DataFrame, tags: Sequence[str]) -> DataFrame:
     return states.groupBy(*tags, "node").agg(best).select(*tags, "node", "best.*")
 
 
+def _shortcuts(edges: DataFrame, scope: Sequence[str], scratch: Scratch) -> Iterator[DataFrame]:
+    """Ever longer edges that stand for paths, so that a long chain can be crossed in logarithmically many hops.
+
+    Each level bypasses a set of nodes that are not next to each other and whose bypass adds no edges overall.
+    """
+    for salt in count():
+        ends = edges.selectExpr(*scope, "stack(2, src, dst, true, dst, src, false) AS (node, other, leaves)")
+        degrees = ends.groupBy(*scope, "node").agg(
+            F.expr("count_if(leaves) AS outs"),
+            F.expr("count_if(NOT leaves) AS ins"),
+            F.expr(f"min(xxhash64(other, {salt})) AS least_rank"),
+        )
+        thin = degrees.where(f"(least(ins, outs) <= 1 OR ins + outs = 4) AND xxhash64(node, {salt}) < least_rank")
+        bypassed = scratch.keep(thin.select(*scope, "node"))
+        as_source, as_target = (bypassed.withColumnRenamed("node", end) for end in ("src", "dst"))
+        onward = within(edges, as_source).selectExpr(*scope, "src AS dst", "dst AS beyond", "length AS further")
+        bridges = lookup(edges, onward, [*scope, "dst"], "inner").where("src != beyond")
+        bridges = bridges.selectExpr(*scope, "src", "beyond AS dst", "length + further AS length", "true AS is_new")
+        remaining = union_all([outside(outside(edges, as_source), as_target), bridges]).groupBy(*scope, "src", "dst")
+        level = scratch.keep(remaining.agg(F.min("length").alias("length"), F.bool_or("is_new").alias("is_new")))
+        yield level.where("is_new").drop("is_new")
+        edges = level.drop("is_new")
+
+
 def spread_least_label(
-    edges: DataFrame, labels: DataFrame, tags: Sequence[str], extend: Callable[[Column], Column], scratch: Scratch
+    edges: DataFrame, labels: DataFrame, tags: Sequence[str], extended: Column, scratch: Scratch
 ) -> DataFrame:
     """Pass each node's `label` along its edges until every node holds the least label that can reach it.
 
-    `extend` says what a label becomes over one edge. Labels with different `tags` travel independently, and an
-    edge that has a tag column carries only that tag. A pass moves the labels that last improved several hops
-    on and touches the settled ones just once.
+    `extended` is what a `label` becomes over a path of some `length`. Labels with different `tags` travel
+    independently, and an edge that has a tag column carries only that tag. A pass moves the labels that last
+    improved several hops on and touches the settled ones just once. A graph that proves deep gets shortcuts.
     """
-    links = edges.withColumnRenamed("src", "node")
-    keys = [*(tag for tag in tags if tag in links.columns), "node"]
+    scope = [tag for tag in tags if tag in edges.columns]
+    edges = edges.withColumn("length", F.lit(1))
+    shortcuts = _shortcuts(edges, scope, scratch)
     stay = F.struct("node", "label", F.lit(False).alias("active"))
-    move = F.struct(F.col("dst").alias("node"), extend(F.col("label")).alias("label"), F.lit(True).alias("active"))
+    move = F.struct(F.col("dst").alias("node"), extended.alias("label"), F.lit(True).alias("active"))
     offers = F.inline(F.when(F.isnull("dst"), F.array(stay)).otherwise(F.array(stay, move)))
 
-    def hop(states: DataFrame) -> DataFrame:
-        return lookup(states, links, keys, only_where="active").select(*tags, offers)
+    def hop(states: DataFrame, links: DataFrame) -> DataFrame:
+        leaving = links.withColumnRenamed("src", "node")
+        return lookup(states, leaving, [*scope, "node"], only_where="active").select(*tags, offers)
 
     states = labels.select(*tags, "node", "label", F.lit(True).alias("active"))
-    while True:
-        moving = hop(states.where("active"))
+    for passes in count(1):
+        moving = hop(states.where("active"), edges)
         for _ in range(_HOPS_PER_PASS - 1):
-            moving = hop(_least_label(moving, tags))
+            moving = hop(_least_label(moving, tags), edges)
         previous, states = states, scratch.keep(_least_label(moving.unionByName(states.where("NOT active")), tags))
         scratch.discard(previous)
         if states.where("active").isEmpty():
             return states.drop("active")
+        if passes >= _PASSES_WITHOUT_SHORTCUTS:
+            edges = scratch.keep(edges.unionByName(next(shortcuts)))
 
 
 def nearest_origins(edges: DataFrame, seeds: DataFrame, tags: Sequence[str], scratch: Scratch) -> DataFrame:
     """For every node reachable from the seeds `(tags, node, hops, origin)`: the fewest hops, then the least origin."""
-
-    def one_further(label: Column) -> Column:
-        return F.struct((label["hops"] + 1).alias("hops"), label["origin"].alias("origin"))
-
     labels = seeds.groupBy(*tags, "node").agg(F.min(F.struct("hops", "origin")).alias("label"))
-    return spread_least_label(edges, labels, tags, one_further, scratch).select(*tags, "node", "label.*")
+    further = F.expr("struct(label.hops + length AS hops, label.origin)")
+    return spread_least_label(edges, labels, tags, further, scratch).select(*tags, "node", "label.*")
 
 
 def reach_within(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
@@ -145,13 +171,11 @@ def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         edges = scratch.keep(within(has_way_in, edges.selectExpr("src AS dst").distinct()))
         if found and edges.isEmpty():
             return union_all(found)
-        both_ways = edges.selectExpr(
-            "inline(array(struct(true AS forward, src, dst), struct(false AS forward, dst AS src, src AS dst)))"
-        )
+        both_ways = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
         own = both_ways.selectExpr("forward", "explode(array(src, dst)) AS node").distinct()
         own = own.selectExpr("*", f"struct(xxhash64(node, {salt}) AS rank, node) AS label")
         ends = (
-            spread_least_label(both_ways, own, ["forward"], lambda label: label, scratch)
+            spread_least_label(both_ways, own, ["forward"], F.col("label"), scratch)
             .groupBy("node")
             .agg(
                 F.expr("max(label.node) FILTER (WHERE forward) AS ancestor"),
@@ -160,7 +184,8 @@ def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         )
         found.append(ends.where("ancestor = descendant").selectExpr("node", "ancestor AS component"))
         undecided = ends.where("ancestor != descendant").selectExpr("node", "struct(ancestor, descendant) AS part")
-        edges = scratch.keep(_label_both_ends(edges, undecided, "part").where("src_part = dst_part").select("src", "dst"))
+        uncut = _label_both_ends(edges, undecided, "part").where("src_part = dst_part")
+        edges = scratch.keep(uncut.select("src", "dst"))
 
 
 def describe_components(members: DataFrame, **totals: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from govlake.functions.hashing import record_hash
 from govlake.functions.times import instant
 from govlake.operators.latest import latest
-from govlake.operators.sequences import collapse_runs, greatest_before, look_back
+from govlake.operators.sequences import collapse_runs, greatest_before, look_back, measure_keys
 
 _END_OF_TIME = 2**63 - 1
 
@@ -36,7 +36,7 @@ def build_history(observations: DataFrame, keys: Sequence[str], tracked: Sequenc
     moment = [*keys, "ingested_at"]
     others = [column for column in observations.columns if column not in moment]
     winners = latest(observations, moment, ["ingest_id", *tracked, *others])
-    return collapse_runs(winners, keys, ["ingested_at"], tracked).select(
+    return collapse_runs(winners, measure_keys(observations, *keys), ["ingested_at"], tracked).select(
         *keys,
         *others,
         "last_seen",
@@ -70,7 +70,7 @@ def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     end = F.when(F.col("sound"), F.coalesce(F.unix_micros("valid_to_ts"), F.lit(_END_OF_TIME)))
     return (
-        look_back(intervals, keys, order, covered_until=greatest_before(end))
+        look_back(intervals, measure_keys(history, *keys), order, covered_until=greatest_before(end))
         .groupBy(*keys)
         .agg(
             F.expr("sum(flagged) AS current_count"),

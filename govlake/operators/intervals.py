@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from govlake.operators.frames import not_null, union_all
 from govlake.operators.joins import lookup
-from govlake.operators.sequences import count_before, last_before, look_back
+from govlake.operators.sequences import Keys, count_before, last_before, look_back, measure_keys
 
 # The aligned power-of-two cells that tile the positions [low, high): at most two on each level.
 _TILING_CELLS = """
@@ -44,13 +44,11 @@ def timeline(versions: DataFrame, keys: Sequence[str], ranked: Sequence[str]) ->
         .select(*keys, "valid_from_ts", "valid_to_ts", F.struct(*ranked).alias("version"))
         .distinct()
     )
-    bounds = sound.selectExpr("*", "explode(array(valid_from_ts, valid_to_ts)) AS since").withColumn(
-        "never", F.isnull("since")
-    )
+    bounds = sound.selectExpr("*", "explode(array(valid_from_ts, valid_to_ts)) AS since")
+    bounds = bounds.withColumn("never", F.isnull("since"))
     identity = ["version", "valid_from_ts", "valid_to_ts"]
-    numbered = look_back(bounds, keys, ["never", "since", *identity], earlier=count_before()).withColumn(
-        "position", F.col("earlier") + 1
-    )
+    numbered = look_back(bounds, measure_keys(versions, *keys), ["never", "since", *identity], earlier=count_before())
+    numbered = numbered.withColumn("position", F.col("earlier") + 1)
     cell = [*keys, "level", "cell"]
     best_in_cell = (
         numbered.groupBy(*keys, *identity)
@@ -68,7 +66,7 @@ def timeline(versions: DataFrame, keys: Sequence[str], ranked: Sequence[str]) ->
     return lookup(steps, best_in_cell, cell).groupBy(*keys, "since").agg(F.max("version").alias("version"))
 
 
-def join_as_of(rows: DataFrame, steps: DataFrame, keys: Sequence[str], time: str, row_id: str) -> DataFrame:
+def join_as_of(rows: DataFrame, steps: DataFrame, keys: Keys, time: str, row_id: str) -> DataFrame:
     """Add to each row the `version` of its key's last timeline step at or before `time`, or null.
 
     `row_id` lets rows that share a key and an instant, null ones included, spread over tasks.
@@ -76,7 +74,7 @@ def join_as_of(rows: DataFrame, steps: DataFrame, keys: Sequence[str], time: str
     merged = union_all(
         [
             rows.withColumn("_is_row", F.lit(True)),
-            steps.selectExpr(*keys, f"since AS {time}", "struct(version) AS _step", "false AS _is_row"),
+            steps.selectExpr(*keys.columns, f"since AS {time}", "struct(version) AS _step", "false AS _is_row"),
         ]
     )
     return (

@@ -1,9 +1,9 @@
-"""Ordered computations per key that never put a whole key in one task.
+"""Ordered computations per key that never put a hot key in one task.
 
-A window partitioned by key alone would hand a hot key to a single task. Here the rows are first cut into
-evenly sized *blocks* by range partitioning on key and order, so a hot key spans as many blocks as its share of
-the data. Windows run inside each block. Then only the few rows at the ends of a key's blocks, its *seams*, meet
-in one window that passes values across. Results do not depend on where the cuts fall.
+Ordinary keys go through a plain window, which takes one shuffle. A key with more rows than an average shuffle
+partition is *hot*. Its rows are cut into evenly sized *blocks* by range partitioning on key and order, and the
+window runs inside each block. Then only the few rows at the ends of the blocks, the *seams*, meet in one window
+that passes values across. Results depend neither on which keys count as hot nor on where the cuts fall.
 
 `order` must tell a key's rows apart; nulls come first.
 """
@@ -16,9 +16,63 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from govlake.operators.frames import shuffle_partitions
+
+LEAST_HOT_ROWS = 1_000
 _SEAM = -1
 
 
+@dataclass(frozen=True)
+class Keys:
+    """Key columns, and the hashes of the values that are hot."""
+
+    columns: tuple[str, ...]
+    hot_hashes: tuple[int, ...]
+
+
+def measure_keys(rows: DataFrame, *columns: str) -> Keys:
+    """Find the hot keys, of which there are fewer than shuffle partitions.
+
+    Only the key columns are read, so it is cheapest to measure rows before they are deduplicated.
+    """
+    partitions = shuffle_partitions(rows)
+    counts = rows.select(F.xxhash64(*columns).alias("hash")).rollup("hash").count()
+    largest = dict(counts.where(F.col("count") >= LEAST_HOT_ROWS).orderBy(F.desc("count")).head(partitions + 1))
+    total = largest.pop(None, 0)
+    return Keys(columns, tuple(key for key, count in largest.items() if count * partitions > total))
+
+
+def _in_order(
+    rows: DataFrame,
+    keys: Keys,
+    order: Sequence[str],
+    within_block: Callable[[DataFrame, WindowSpec], DataFrame],
+    across_blocks: Callable[[DataFrame, WindowSpec, WindowSpec], DataFrame],
+    added: Sequence[str],
+) -> DataFrame:
+    """Apply `within_block` to all rows, and then `across_blocks` to those of hot keys.
+
+    The latter also gets a window over a `_lane` that it has to set. Seam rows share one lane per key; all other
+    rows keep their block as their lane and only ride along.
+    """
+    whole, block, lane = (Window.partitionBy(*keys.columns, *part).orderBy(*order) for part in ([], ["_block"], ["_lane"]))
+    result = [*rows.columns, *added]
+    if not keys.hot_hashes:
+        return within_block(rows, whole).select(*result)
+    is_hot = F.xxhash64(*keys.columns).isin(*keys.hot_hashes)
+    blocks = rows.where(is_hot).repartitionByRange(*keys.columns, *order).withColumn("_block", F.spark_partition_id())
+    hot = across_blocks(within_block(blocks, block), block, lane)
+    return within_block(rows.where(~is_hot), whole).select(*result).union(hot.select(*result))
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 @dataclass(frozen=True)
 class Previous:
     """The value on the row `steps` before this one, or null."""
@@ -49,84 +103,66 @@ def count_before() -> Accumulated:
     return Accumulated(F.lit(1), F.sum, lambda early, late: F.zeroifnull(early) + F.zeroifnull(late))
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, WindowSpec, WindowSpec]:
-    """Rows with their `_block`, the window over a block, and the window over a `_lane`.
-
-    Seam rows share one lane per key. All other rows keep their block as their lane and only ride along.
-    """
-    blocks = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    return blocks, *(Window.partitionBy(*keys, part).orderBy(*order) for part in ("_block", "_lane"))
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs: Previous | Accumulated
-) -> DataFrame:
+def look_back(rows: DataFrame, keys: Keys, order: Sequence[str], **outputs: Previous | Accumulated) -> DataFrame:
     """Add columns that are computed from the earlier rows of the same key."""
     lags = {name: output for name, output in outputs.items() if isinstance(output, Previous)}
     totals = {name: output for name, output in outputs.items() if isinstance(output, Accumulated)}
     reach = max((lag.steps for lag in lags.values()), default=1)
-    blocks, block, lane = _cut(rows, keys, order)
-
-    is_head = F.lag("_block", reach).over(block).isNull()
-    is_tail = F.lead("_block", reach).over(block).isNull()
-    is_last = F.lead("_block").over(block).isNull()
-    local = {"_is_head": is_head, "_lane": F.when(is_head | is_tail, _SEAM).otherwise(F.col("_block"))}
-    across, merged = {}, {}
-    for name, lag in lags.items():
-        earlier = F.lag(lag.value, lag.steps)
-        local[name] = earlier.over(block)
-        across[name] = F.when(F.col("_is_head"), earlier.over(lane)).otherwise(F.col(name))
-    for name, total in totals.items():
-        local[name] = total.aggregate(total.value).over(_before(block))
-        local[f"_whole_{name}"] = F.when(is_last, total.aggregate(total.value).over(_so_far(block)))
-        across[f"_carried_{name}"] = total.aggregate(f"_whole_{name}").over(_before(lane))
-        merged[name] = total.merge(F.first(f"_carried_{name}").over(_so_far(block)), F.col(name))
-
-    return blocks.withColumns(local).withColumns(across).withColumns(merged).select(*rows.columns, *outputs)
-
-
-def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], compared: Sequence[str]) -> DataFrame:
+
+    def within_block(part: DataFrame, block: WindowSpec) -> DataFrame:
+        columns = {name: F.lag(lag.value, lag.steps).over(block) for name, lag in lags.items()}
+        for name, total in totals.items():
+            columns[name] = total.merge(F.lit(None), total.aggregate(total.value).over(_before(block)))
+        return part.withColumns(columns)
+
+    def across_blocks(part: DataFrame, block: WindowSpec, lane: WindowSpec) -> DataFrame:
+        is_head = F.lag("_block", reach).over(block).isNull()
+        is_tail = F.lead("_block", reach).over(block).isNull()
+        is_last = F.lead("_block").over(block).isNull()
+        marked = {"_is_head": is_head, "_lane": F.when(is_head | is_tail, _SEAM).otherwise(F.col("_block"))}
+        passed, merged = {}, {}
+        for name, lag in lags.items():
+            passed[name] = F.when(F.col("_is_head"), F.lag(lag.value, lag.steps).over(lane)).otherwise(F.col(name))
+        for name, total in totals.items():
+            marked[f"_whole_{name}"] = F.when(is_last, total.aggregate(total.value).over(_so_far(block)))
+            passed[f"_carried_{name}"] = total.aggregate(f"_whole_{name}").over(_before(lane))
+            merged[name] = total.merge(F.first(f"_carried_{name}").over(_so_far(block)), F.col(name))
+        return part.withColumns(marked).withColumns(passed).withColumns(merged)
+
+    return _in_order(rows, keys, order, within_block, across_blocks, list(outputs))
+
+
+def collapse_runs(rows: DataFrame, keys: Keys, order: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """Keep the first row of each run of consecutive rows that are equal in `compared`, null equalling null.
 
     The first `order` column is the time and must not be null. `last_seen` is the time of the run's last row,
     and `next_start` that of the next run's first row, or null for a key's last run.
     """
     time, content = order[0], F.struct(*compared)
-    blocks, block, lane = _cut(rows, keys, order)
-
-    pieces = (
-        blocks.withColumns(
-            {
-                "_repeats": F.lag(content).over(block).eqNullSafe(content),
-                "_time_before": F.lag(time).over(block),
-                "_block_end": F.max(time).over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
-        .where("NOT _repeats")
-        .withColumns(
-            {
-                "next_start": F.lead(time).over(block),
-                "last_seen": F.coalesce(F.lead("_time_before").over(block), "_block_end"),
-            }
+
+    def within_block(part: DataFrame, block: WindowSpec) -> DataFrame:
+        neighbours = {
+            "_repeats": F.lag(content).over(block).eqNullSafe(content),
+            "_time_before": F.lag(time).over(block),
+            "_block_end": F.max(time).over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+        ending = {
+            "next_start": F.lead(time).over(block),
+            "last_seen": F.coalesce(F.lead("_time_before").over(block), "_block_end"),
+        }
+        return part.withColumns(neighbours).where("NOT _repeats").withColumns(ending)
+
+    def across_blocks(pieces: DataFrame, _: WindowSpec, lane: WindowSpec) -> DataFrame:
+        """A run that crosses a cut has left one piece in each block; its first piece takes the end of its last."""
+        continues = F.col("_time_before").isNull() & F.lag(content).over(lane).eqNullSafe(content)
+        ending = F.struct("last_seen", F.coalesce("next_start", F.lead(time).over(lane)).alias("next_start"))
+        return (
+            pieces.withColumn("_lane", F.expr(f"if(_time_before IS NULL OR next_start IS NULL, {_SEAM}, _block)"))
+            .withColumns({"_starts": ~continues, "_ending": ending})
+            .withColumn("_run", F.count_if("_starts").over(_so_far(lane)))
+            .withColumn("_ending", F.max("_ending").over(Window.partitionBy(*keys.columns, "_lane", "_run")))
+            .where("_starts")
+            .select(*rows.columns, "_ending.*")
         )
-        .withColumn("_lane", F.expr(f"if(_time_before IS NULL OR next_start IS NULL, {_SEAM}, _block)"))
-    )
-
-    # A run that crosses a cut has left one piece in each block; its first piece takes the end of its last.
-    continues = F.col("_time_before").isNull() & F.lag(content).over(lane).eqNullSafe(content)
-    ending = F.struct("last_seen", F.coalesce("next_start", F.lead(time).over(lane)).alias("next_start"))
-    return (
-        pieces.withColumns({"_starts": ~continues, "_ending": ending})
-        .withColumn("_run", F.count_if("_starts").over(_so_far(lane)))
-        .withColumn("_ending", F.max("_ending").over(Window.partitionBy(*keys, "_lane", "_run")))
-        .where("_starts")
-        .select(*rows.columns, "_ending.*")
-    )
+
+    return _in_order(rows, keys, order, within_block, across_blocks, ["last_seen", "next_start"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from govlake.operators.frames import spread
 from govlake.operators.joins import lookup
-from govlake.operators.sequences import count_before, look_back
+from govlake.operators.sequences import count_before, look_back, measure_keys
 from govlake.sources.scratch import Scratch
 
 _MOST_ITEMS_PER_SIGNATURE = 3
@@ -42,7 +42,7 @@ def distinct_sets(memberships: DataFrame, least_size: int, scratch: Scratch) ->
     sized = members.groupBy("owner").agg(digest.alias("set_id"), F.count("*").alias("size"))
     owners = scratch.keep(sized.where(F.col("size") >= least_size))
     examples = owners.groupBy("set_id", "size").agg(F.min("owner").alias("owner"))
-    return Sets(owners, lookup(members, examples, ["owner"], "inner").drop("owner"), least_size)
+    return Sets(owners, scratch.keep(lookup(members, examples, ["owner"], "inner").drop("owner")), least_size)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, right_id: str) -> DataFrame:
@@ -70,8 +70,8 @@ def _signatures(ranked: DataFrame, spare: Column, k: int, combined: Column, sing
         subsets = subsets.selectExpr("*", "posexplode(rest) AS (taken, item)").selectExpr(
             "set_id", "size", "xxhash64(signature, item) AS signature", "slice(rest, taken + 2, size(rest)) AS rest"
         )
-    singles = ranked.where(single & (F.col("rank") <= spare)).selectExpr("set_id", "size", "xxhash64(item) AS signature")
-    return subsets.drop("rest").unionByName(singles)
+    singles = ranked.where(single & (F.col("rank") <= spare))
+    return subsets.drop("rest").unionByName(singles.selectExpr("set_id", "size", "xxhash64(item) AS signature"))
 
 
 def similar_sets(sets: Sets, threshold: float, scratch: Scratch) -> DataFrame:
@@ -86,14 +86,16 @@ def similar_sets(sets: Sets, threshold: float, scratch: Scratch) -> DataFrame:
 
     frequency = sets.items.groupBy("item").agg(F.count("*").alias("frequency"))
     by_rarity = lookup(sets.items, frequency, ["item"], "inner")
-    ranked = scratch.keep(look_back(by_rarity, ["set_id"], ["frequency", "item"], rank=count_before()))
+    per_set = measure_keys(sets.items, "set_id")
+    ranked = scratch.keep(look_back(by_rarity, per_set, ["frequency", "item"], rank=count_before()))
 
     size = F.col("size")
     narrow = size < wide_from
     larger = _signatures(ranked, size - _share_of_size(of_larger), k, narrow, ~narrow)
     smaller = _signatures(ranked, size - _share_of_size(of_smaller), k, narrow, size >= ceil(of_larger * wide_from))
+    sides = larger.toDF("set_a", "size_a", "signature"), smaller.toDF("set_b", "size_b", "signature")
     candidates = (
-        tiled_join(larger.toDF("set_a", "size_a", "signature"), smaller.toDF("set_b", "size_b", "signature"), "signature", "set_b")
+        tiled_join(*sides, "signature", "set_b")
         .where("size_a > size_b OR (size_a = size_b AND set_a > set_b)")
         .where(F.col("size_b") * of_larger.denominator >= F.col("size_a") * of_larger.numerator)
         .drop("signature")

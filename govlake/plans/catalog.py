@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
 from dataclasses import dataclass
 from functools import partial
+from time import sleep
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -96,5 +96,5 @@ class Catalog:
                 return step()
             except (PySparkException, Py4JJavaError) as error:
                 log.warning("Attempt %d of %d failed: %s", attempt, self.attempts, error)
-                time.sleep(self.pause_seconds)
+                sleep(self.pause_seconds)
         return step()

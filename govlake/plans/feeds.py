@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from govlake.facts import fill_scores
 from govlake.functions.risk import DEFAULT_POLICY, RiskPolicy
-from govlake.identity import STORED_ID, with_internal_ids, with_stored_ids
+from govlake.identity import STORED_ID, registry, with_internal_ids, with_stored_ids
 from govlake.model.feeds import ASSESSMENT_FEED
 from govlake.model.support import ASSESSMENT_REVISIONS
-from govlake.model.tables import AGENT, GOVERNANCE_EVENTS, RISK_ASSESSMENTS
+from govlake.model.tables import AGENT, AGENTS, GOVERNANCE_EVENTS, RISK_ASSESSMENTS
 from govlake.operators.history import build_history
 from govlake.operators.joins import lookup, within
 from govlake.operators.latest import latest
@@ -43,6 +43,11 @@ def load_assessments(
     lake.replace(RISK_ASSESSMENTS, assessment_history(revisions, policy), touched)
 
 
+def stored_revisions(lake: Lake) -> DataFrame:
+    """All loaded revisions in the shape of the feed, under the internal ids that the lake uses for their agents."""
+    return with_internal_ids(lake.read(ASSESSMENT_REVISIONS), registry(lake.read(AGENTS)))
+
+
 def read_assessments_with_source_system(lake: Lake) -> DataFrame:
     """The stored assessment versions, each with the source system of the revision that started it."""
     version = [_ASSESSMENT, "valid_from_ts"]

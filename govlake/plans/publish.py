@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from govlake.operators.history import current_rows
 from govlake.operators.joins import lookup
 from govlake.operators.latest import latest
 from govlake.reports.risk import use_case_risk
+from govlake.session import run_together
 from govlake.sources.dataset import Dataset
 from govlake.sources.lake import Lake
 from govlake.sources.scratch import Scratch
@@ -120,6 +122,14 @@ def publish_use_case_risk(lake: Lake, agent_risk: DataFrame, policy: RiskPolicy
     return rollup
 
 
+def publish_all(lake: Lake, snapshot_ts: datetime, policy: RiskPolicy = DEFAULT_POLICY) -> None:
+    """Publish both snapshots and the use-case roll-ups from the lake's core tables."""
+    core = Core.of_lake(lake)
+    agent_risk = core.latest_assessment("blended_risk_score").withColumnRenamed("blended_risk_score", "risk_score")
+    snapshots = [partial(publish_snapshot, lake, core, table, snapshot_ts) for table in _SNAPSHOTS]
+    run_together(lake.spark, [*snapshots, partial(publish_use_case_risk, lake, agent_risk, policy)])
+
+
 def daily_risk(
     agents: DataFrame, feed: DataFrame, first_day: date, last_day: date, policy: RiskPolicy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from govlake.plans.catalog import Catalog
 from govlake.plans.feeds import append_events, load_assessments
 from govlake.plans.ingest import land_cards, log_landed_runs
 from govlake.plans.normalize import load_cards
-from govlake.plans.publish import Core, publish_snapshot, publish_use_case_risk
+from govlake.plans.publish import publish_all
 from govlake.session import run_together
 from govlake.sources.scratch import Scratch
 
@@ -51,14 +51,4 @@ def refresh(
                 partial(append_events, lake, with_internal_ids(events, registered)),
             ],
         )
-
-    core = Core.of_lake(lake)
-    agent_risk = core.latest_assessment("blended_risk_score").withColumnRenamed("blended_risk_score", "risk_score")
-    run_together(
-        spark,
-        [
-            partial(publish_snapshot, lake, core, tables.AGENT_360, snapshot_ts),
-            partial(publish_snapshot, lake, core, tables.RISK_DASHBOARD, snapshot_ts),
-            partial(publish_use_case_risk, lake, agent_risk, policy),
-        ],
-    )
+    publish_all(lake, snapshot_ts, policy)

@@ -15,8 +15,9 @@ from govlake.model.tables import NATURAL_KEY
 from govlake.operators.frames import not_null
 from govlake.operators.history import current_rows
 from govlake.operators.latest import latest
-from govlake.operators.sequences import Previous, look_back
-from govlake.sources.cards import effective_items, newest, valid_cards
+from govlake.operators.sequences import Previous, look_back, measure_keys
+from govlake.sources.cards import DELIVERY_ORDER, effective_items, newest, valid_cards
+from govlake.sources.scratch import Scratch
 
 CAPABILITIES = (sections.TOOLS, sections.AI_MODELS, sections.DATA_SOURCES, sections.GUARDRAILS, sections.CONTROLS)
 
@@ -71,6 +72,7 @@ def capability_changes(deliveries: DataFrame, watched: Sequence[Section] = CAPAB
         for section in watched
     ]
     cards = valid_cards(deliveries, *[section.only() for section in watched]).withColumn("now", F.struct(*key_sets))
+    cards = Scratch(deliveries.sparkSession).keep(cards.select(*NATURAL_KEY, *DELIVERY_ORDER, "now"))
     states = latest(cards, [*NATURAL_KEY, "ingested_at"], ["ingest_id", "now"]).drop("ingest_id")
     differences = [
         f"'{section.name}', '{change}', array_except({has}.{section.name}, {lacks}.{section.name})"
@@ -78,7 +80,7 @@ def capability_changes(deliveries: DataFrame, watched: Sequence[Section] = CAPAB
         for change, has, lacks in (("ADDED", "now", "before"), ("REMOVED", "before", "now"))
     ]
     return (
-        look_back(states, NATURAL_KEY, ["ingested_at"], before=Previous("now"))
+        look_back(states, measure_keys(cards, *NATURAL_KEY), ["ingested_at"], before=Previous("now"))
         .where(not_null("before"))
         .selectExpr("*", f"stack({len(differences)}, {', '.join(differences)}) AS (section, change_type, keys)")
         .selectExpr(*NATURAL_KEY, "ingested_at AS changed_at", "section", "explode(keys) AS item_key", "change_type")

@@ -14,7 +14,7 @@ from govlake.functions.times import instant, utc_day
 from govlake.model.tables import AGENT
 from govlake.operators.frames import not_null
 from govlake.operators.intervals import join_as_of, timeline
-from govlake.operators.sequences import collapse_runs, last_before, look_back
+from govlake.operators.sequences import collapse_runs, last_before, look_back, measure_keys
 
 _EVENT = "governance_event_id"
 # 2^14 registers give a standard error below 1% at any count.
@@ -25,21 +25,26 @@ def events_with_config(events: DataFrame, configurations: DataFrame) -> DataFram
     """Each event once, with the configuration that its agent had when it happened, if any."""
     settings = ["valid_from_ts", "autonomy_level", "access_scope", "execution_mode", "human_in_the_loop_flag"]
     unique = events.select(_EVENT, AGENT, "event_type", "event_ts", "status").distinct()
+    agents = measure_keys(events.select(AGENT).union(configurations.select(AGENT)), AGENT)
     return (
-        join_as_of(unique, timeline(configurations, [AGENT], settings), [AGENT], "event_ts", _EVENT)
+        join_as_of(unique, timeline(configurations, [AGENT], settings), agents, "event_ts", _EVENT)
         .select(*unique.columns, "version.*")
         .withColumnRenamed("valid_from_ts", "config_valid_from_ts")
     )
 
 
+def _micros_until_next(end: Column) -> Column:
+    return F.unix_micros(F.coalesce("next_start", end)) - F.unix_micros("event_ts")
+
+
 def time_in_status(events: DataFrame, report_time: datetime) -> DataFrame:
     """How long, and in how many spells, each agent stayed in each status. A status lasts until the next event."""
     end = instant(report_time)
     dated = events.where(not_null(AGENT, "status") & (F.col("event_ts") < end))
     unique = dated.select(AGENT, "event_ts", _EVENT, "status").distinct()
-    duration = F.unix_micros(F.coalesce("next_start", end)) - F.unix_micros("event_ts")
+    duration = _micros_until_next(end)
     return (
-        collapse_runs(unique, [AGENT], ["event_ts", _EVENT], ["status"])
+        collapse_runs(unique, measure_keys(dated, AGENT), ["event_ts", _EVENT], ["status"])
         .groupBy(AGENT, "status")
         .agg(
             F.sum(duration).alias("total_micros"),
@@ -50,20 +55,40 @@ def time_in_status(events: DataFrame, report_time: datetime) -> DataFrame:
     )
 
 
+def incident_episodes(events: DataFrame, report_time: datetime) -> DataFrame:
+    """The stretches during which an agent had an incident open, and how long each has lasted by the report time.
+
+    Events carry no incident id, so an episode runs from an opening to the agent's next closing.
+    """
+    end, status = instant(report_time), label("status")
+    is_step = (label("event_type") == "incident") & status.isin("open", "closed") & (F.col("event_ts") < end)
+    steps = events.where(not_null(AGENT) & is_step).select(AGENT, "event_ts", _EVENT, status.alias("status"))
+    return (
+        collapse_runs(steps.distinct(), measure_keys(steps, AGENT), ["event_ts", _EVENT], ["status"])
+        .where("status = 'open'")
+        .select(
+            AGENT,
+            F.col(_EVENT).alias("opening_event_id"),
+            F.col("event_ts").alias("opened_ts"),
+            F.col("next_start").alias("closed_ts"),
+            _micros_until_next(end).alias("open_micros"),
+        )
+    )
+
+
 def unapproved_deployments(events: DataFrame) -> DataFrame:
     """Deployments whose agent's last completed review, at or before them, is missing or was not an approval."""
     kind = label("event_type")
-    unique = (
-        events.where(not_null(AGENT, "event_ts") & kind.isin("deployment", "review_completed"))
-        .select(_EVENT, AGENT, "event_ts", "actor_name", "status", (kind == "deployment").alias("is_deployment"))
-        .distinct()
+    relevant = events.where(not_null(AGENT, "event_ts") & kind.isin("deployment", "review_completed")).select(
+        _EVENT, AGENT, "event_ts", "actor_name", "status", (kind == "deployment").alias("is_deployment")
     )
+    reviews_first = ["event_ts", "is_deployment", _EVENT]
     review = F.expr(
         f"""CASE WHEN NOT is_deployment
         THEN struct({_EVENT} AS review_event_id, event_ts AS review_ts, status AS review_status) END"""
     )
     return (
-        look_back(unique, [AGENT], ["event_ts", "is_deployment", _EVENT], review=last_before(review))
+        look_back(relevant.distinct(), measure_keys(relevant, AGENT), reviews_first, review=last_before(review))
         .where(F.col("is_deployment") & ~label("review.review_status").eqNullSafe("approved"))
         .select(_EVENT, AGENT, "event_ts", "actor_name", "review.*")
     )

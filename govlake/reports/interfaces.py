@@ -20,6 +20,13 @@ _TOOL_SCHEMA = schema_of(
     properties=MapType(StringType(), schema_of("type default")),
     required=ArrayType(StringType()),
 )
+# JSON allows a member name twice, and the parsed map then holds both.
+_LAST_OF_EACH_NAME = """if(
+    size(array_distinct(map_keys(schema.properties))) = size(schema.properties),
+    map_entries(schema.properties),
+    filter(
+        reverse(map_entries(schema.properties)),
+        (entry, i) -> array_position(reverse(map_keys(schema.properties)), entry.key) = i + 1))"""
 _TOOL_DEFAULTS = MapType(StringType(), StringType())
 _PROMPT_ARGUMENTS = ArrayType(schema_of("name type required default", required=BooleanType()))
 
@@ -43,7 +50,7 @@ def tool_parameters(tools: DataFrame) -> DataFrame:
     )
     return (
         sides.select("*", F.inline(F.array(parsed)))
-        .selectExpr("*", "explode(schema.properties) AS (parameter_name, parameter)")
+        .selectExpr("*", f"inline({_LAST_OF_EACH_NAME}) AS (parameter_name, parameter)")
         .selectExpr(
             AGENT,
             "tool_id",

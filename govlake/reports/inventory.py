@@ -15,7 +15,7 @@ from govlake.model.tables import AGENT, NATURAL_KEY
 from govlake.operators.frames import not_null, union_all
 from govlake.operators.history import audit_history
 from govlake.operators.latest import latest
-from govlake.operators.sequences import Previous, look_back
+from govlake.operators.sequences import Previous, look_back, measure_keys
 from govlake.operators.similarity import similar_owners
 from govlake.sources.scratch import Scratch
 
@@ -77,7 +77,7 @@ def config_changes(configurations: DataFrame) -> DataFrame:
     versions = latest(configurations.where(not_null(AGENT, "valid_from_ts")), [AGENT, "valid_from_ts"], fields)
     values = ", ".join(f"'{field}', string(before.{field}), string({field})" for field in fields)
     return (
-        look_back(versions, [AGENT], ["valid_from_ts"], before=Previous(F.struct(*fields)))
+        look_back(versions, measure_keys(configurations, AGENT), ["valid_from_ts"], before=Previous(F.struct(*fields)))
         .where(not_null("before"))
         .selectExpr(
             AGENT,

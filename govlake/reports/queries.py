@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from govlake import defaults, facts, identity
+from govlake.model import sections
 from govlake.model.feeds import ASSESSMENT_FEED, CARD_DELIVERIES, EXPORTED_TABLES, GOVERNANCE_FEED
 from govlake.model.tables import (
     AGENTS,
@@ -20,13 +21,24 @@ from govlake.model.tables import (
     TOOLS,
     Table,
 )
-from govlake.reports import changes, delegation, governance, integrity, interfaces, inventory, lineage, posture, risk
+from govlake.reports import (
+    changes,
+    delegation,
+    governance,
+    integrity,
+    interfaces,
+    inventory,
+    lineage,
+    posture,
+    risk,
+    stewardship,
+)
 from govlake.sources.cards import valid_cards
-from govlake.sources.dataset import read_inputs
+from govlake.sources.dataset import Dataset, read_inputs
 
 
 def _by_name(spark: SparkSession, sf_dir: str, *tables: Table) -> dict[str, DataFrame]:
-    return {table.name: rows for table, rows in zip(tables, read_inputs(spark, sf_dir, *tables))}
+    return {table.name: Dataset(spark, sf_dir).read(table) for table in tables}
 
 
 def _agent_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,6 +103,29 @@ def orphan_references(spark: SparkSession, sf_dir: str) -> DataFrame:
     return integrity.orphan_counts(agents, inputs, deliveries)
 
 
+def shadow_agents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Agents that are active in a feed but missing from the inventory."""
+    inputs = read_inputs(spark, sf_dir, AGENTS, CARD_DELIVERIES, ASSESSMENT_FEED, GOVERNANCE_FEED)
+    return stewardship.shadow_agents(*inputs)
+
+
+def shared_asset_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shared tools, models, applications, processes and use cases that agents describe differently."""
+    compared = (
+        sections.TOOLS.only("tool_name", "mcp_server_id"),
+        sections.AI_MODELS.only("model_name", "model_provider", "model_version"),
+        sections.BUSINESS_APPLICATIONS.only("application_name", "business_owner", "criticality"),
+        sections.BUSINESS_PROCESSES.only("process_name", "process_owner", "criticality"),
+        sections.AI_USE_CASES.only("name", "priority", "status"),
+    )
+    return stewardship.asset_conflicts({section: Dataset(spark, sf_dir).read(section.table) for section in compared})
+
+
+def event_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Redelivered, late and incomplete governance events by source system and day."""
+    return stewardship.event_feed_health(*read_inputs(spark, sf_dir, GOVERNANCE_FEED))
+
+
 def detect_source_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which delivered agents are new, changed or unchanged against the stored inventory."""
     return changes.source_changes(*read_inputs(spark, sf_dir, CARD_DELIVERIES, AGENTS))
@@ -147,6 +182,11 @@ def time_in_status(spark: SparkSession, sf_dir: str, report_time: datetime = def
     return governance.time_in_status(*read_inputs(spark, sf_dir, GOVERNANCE_FEED), report_time)
 
 
+def incident_episodes(spark: SparkSession, sf_dir: str, report_time: datetime = defaults.QUARTER_END) -> DataFrame:
+    """When each agent had an incident open, and for how long."""
+    return governance.incident_episodes(*read_inputs(spark, sf_dir, GOVERNANCE_FEED), report_time)
+
+
 def unapproved_deployments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deployments that went ahead without an approving review before them."""
     return governance.unapproved_deployments(*read_inputs(spark, sf_dir, GOVERNANCE_FEED))

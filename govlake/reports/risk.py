@@ -15,7 +15,7 @@ from govlake.model.tables import AGENT
 from govlake.operators.frames import not_null, union_all
 from govlake.operators.joins import lookup
 from govlake.operators.latest import latest
-from govlake.operators.sequences import Previous, count_before, look_back
+from govlake.operators.sequences import Previous, count_before, look_back, measure_keys
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -32,7 +32,7 @@ def risk_trend(feed: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFram
     )
     sequence = look_back(
         assessments.where(not_null(AGENT)).drop("ingested_at", "ingest_id"),
-        [AGENT],
+        measure_keys(feed, AGENT),
         ["assessment_ts", "risk_assessment_id"],
         earlier=count_before(),
         last_class=Previous("risk_class"),

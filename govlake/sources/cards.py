@@ -30,15 +30,21 @@ _CARRIED_AS = {
     TimestampType(): (StringType(), parse_rfc3339),
 }
 
-# A member, other than a score, whose number would not come back from a double as written: version 1.10 is not 1.1.
-_FRAGILE_NUMBER = r"""(?x)
-    : (?= \s*+ -? \d++ [.eE] )
-    (?<= [a-z]" \s{0,8} : ) (?<! _score" \s{0,8} : ) \s*+
-    (?! -? \d{1,7} \. (?: 0 | \d{0,2} [1-9] ) \s* [,}] )
-    ( -? (?: 0 | [1-9] \d* ) (?: \. \d+ )? (?: [eE] [+-]? \d+ )? ) (?= \s* [,}] )
+# Ids and versions are labels even when written as numbers, and a double would turn version 1.10 into 1.1.
+_VERSION_AS_FRACTION = r'version(?:_number)?"\s*:\s*-?\d+[.eE]'
+_LABEL_AS_FRACTION = r"""(?x)
+    ( (?: "agent_id | version | version_number ) " \s* : \s* )
+    ( -? (?: 0 | [1-9] \d* ) (?= [.eE] ) (?: \. \d+ )? (?: [eE] [+-]? \d+ )? ) (?= \s* [,}] )
 """
 
 
+def _quote_numeric_labels(text: Column) -> Column:
+    """The rewrite costs as much as a parse, so cheap searches first rule out the usual card that needs none."""
+    has_text_id = text.contains('"agent_id":"') | text.contains('"agent_id": "')
+    is_usual = has_text_id & ~text.rlike(_VERSION_AS_FRACTION)
+    return F.when(is_usual, text).otherwise(F.regexp_replace(F.try_validate_utf8(text), _LABEL_AS_FRACTION, '$1"$2"'))
+
+
 def _json_type(column_type: DataType) -> DataType:
     """The type in which a card carries a value for a column of this type."""
     return _CARRIED_AS[column_type][0] if column_type in _CARRIED_AS else column_type
@@ -68,7 +74,7 @@ def document_type(sections: Sequence[Section]) -> StructType:
 
 def with_document(deliveries: DataFrame, members: StructType, name: str = "card") -> DataFrame:
     """Add the payload's members as a struct, which is null unless the payload is a JSON object."""
-    text = F.regexp_replace("payload_json_text", _FRAGILE_NUMBER, ':"$1"')
+    text = _quote_numeric_labels(F.col("payload_json_text"))
     # Filters are not pushed through a generator. Through a projection they would be, each with its own parse.
     return deliveries.withColumn(name, F.explode(F.array(parse_json(text, members))))
 

@@ -35,6 +35,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The sizes in bytes of the files whose names match a glob pattern."""
+        return [status.getLen() for status in self._system.globStatus(self._entry(pattern))]
+
     def write_text(self, name: str, text: str = "") -> None:
         stream = self._system.create(self._entry(name), False)
         try:

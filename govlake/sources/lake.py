@@ -7,6 +7,7 @@ import logging
 import secrets
 from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 
 DAY = "p_day"
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_FILE_BYTES = 4 * 2**20
 
 
 def _day_name(table: Table) -> Column:
@@ -47,6 +49,7 @@ class Lake:
         self.spark = spark
         self.root = Folder(spark, root)
         self._catalog_names: dict[Table, str] = {}
+        self._locks: dict[Table, Lock] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
@@ -109,10 +112,11 @@ class Lake:
         stage = OwnFolder(self.spark, self._staging(table).uri)
         stage.write_text("days.json", json.dumps(sorted(days)))
         conform(rows, table.schema).write.parquet(f"{stage.uri}/rows")
-        stage.write_text("READY")
-        self._publish(table, stage)
-        stage.remove_entry("READY")
-        stage.remove()
+        with self._rewriting(table):
+            stage.write_text("READY")
+            self._publish(table, stage)
+            stage.remove_entry("READY")
+            stage.remove()
 
     def replace(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Swap the stored rows that match `scope` (all of them without one) for `rows`.
@@ -140,6 +144,17 @@ class Lake:
         if days:
             self.replace_days(table, outside(self.read(table, days), scope), days)
 
+    def compact(self, table: Table, most_small_files: int = 8) -> None:
+        """Rewrite the days that frequent appends have left with too many small files. No row changes."""
+
+        def is_fragmented(day: str) -> bool:
+            sizes = Folder(self.spark, self._day_path(table, day)).sizes("*.parquet")
+            return sum(size < _SMALL_FILE_BYTES for size in sizes) > most_small_files
+
+        days = set(filter(is_fragmented, self.stored_days(table)))
+        if days:
+            self.replace_days(table, self.read(table, days).hint("rebalance"), days)
+
     def publish_as(self, table: Table, catalog_name: str) -> None:
         """Keep a catalog table's partitions in step with the stored days, now and after each write."""
         Folder(self.spark, self.location(table)).create()
@@ -163,6 +178,10 @@ class Lake:
             writer = rows.withColumn(DAY, utc_day(table.day_of)).hint("rebalance", DAY).write.partitionBy(DAY)
         return writer.format("parquet").option("compression", "snappy")
 
+    def _rewriting(self, table: Table) -> Lock:
+        """Keeps jobs that run side by side from finishing the same rewrite twice."""
+        return self._locks.setdefault(table, Lock())
+
     def _staging(self, table: Table) -> Folder:
         return self.root.child(f"staging/{table.name}")
 
@@ -179,12 +198,13 @@ class Lake:
 
     def _finish_interrupted_rewrites(self, table: Table) -> None:
         staging = self._staging(table)
-        for stage in map(staging.child, staging.names()):
-            markers = stage.names()
-            if "READY" in markers and "DONE" not in markers:
-                self._publish(table, stage)
-                stage.write_text("DONE")
-                log.warning("Finished an interrupted rewrite of %s; %s is no longer needed.", table.name, stage.uri)
+        with self._rewriting(table):
+            for stage in map(staging.child, staging.names()):
+                markers = stage.names()
+                if "READY" in markers and "DONE" not in markers:
+                    self._publish(table, stage)
+                    stage.write_text("DONE")
+                    log.warning("Finished an interrupted rewrite of %s; %s is no longer needed.", table.name, stage.uri)
 
     def _update_catalog(self, table: Table) -> None:
         name = self._catalog_names.get(table)
