@@ -14,9 +14,8 @@ _PACKAGE = Path(__file__).parent
 def statements_in(folder: Path) -> dict[str, str]:
     """The folder's statements by file name, each preceded by the shared views that it may use."""
     views = (_PACKAGE / "shared_views.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{views}SELECT * FROM (\n{path.read_text(encoding='utf-8')})" for path in sorted(folder.glob("*.sql"))
-    }
+    bodies = {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.sql"))}
+    return {name: f"{views}SELECT * FROM (\n{body})" for name, body in bodies.items()}
 
 
 def library_statements() -> dict[str, str]:

@@ -48,7 +48,7 @@ DEFAULT_POLICY = RiskPolicy()
 def mean_score(total: Column, count: Column) -> Column:
     """`total / count` to two places, halves away from zero; null for a count of zero.
 
-    Decimal division rounds, and rounding twice can cross a half, so the quotient is cut after three places first.
+    Decimal division could lift a mean that is just below a half onto it, so the quotient is truncated instead.
     """
     thousandths = F.call_function("div", total * 1000, F.when(count > 0, count))
     return (thousandths.cast("decimal(20,0)") / 1000).cast(SCORE)

@@ -202,9 +202,8 @@ def trace_parents(links: DataFrame, scope: Sequence[str], scratch: Scratch) -> D
     and CYCLE, without a path, if it never ends. Each pass doubles the distance covered. While some chain is still
     open but finite, a pass finishes at least one node, so a pass that finishes none leaves only cycles.
     """
-    rows = scratch.keep(
-        links.selectExpr(*scope, "node", "parent", "array(node) AS path", "if(parent IS NULL, 'ROOTED', NULL) AS status")
-    )
+    status = "if(parent IS NULL, 'ROOTED', NULL) AS status"
+    rows = scratch.keep(links.selectExpr(*scope, "node", "parent", "array(node) AS path", status))
     finished = [rows.where("status IS NOT NULL")]
     while True:
         unfinished = rows.where("status IS NULL")

@@ -55,7 +55,8 @@ def _in_order(
     The latter also gets a window over a `_lane` that it has to set. Seam rows share one lane per key; all other
     rows keep their block as their lane and only ride along.
     """
-    whole, block, lane = (Window.partitionBy(*keys.columns, *part).orderBy(*order) for part in ([], ["_block"], ["_lane"]))
+    whole = Window.partitionBy(*keys.columns).orderBy(*order)
+    block, lane = (Window.partitionBy(*keys.columns, part).orderBy(*order) for part in ("_block", "_lane"))
     result = [*rows.columns, *added]
     if not keys.hot_hashes:
         return within_block(rows, whole).select(*result)

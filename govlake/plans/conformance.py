@@ -64,7 +64,8 @@ def checked_values(deliveries: DataFrame) -> DataFrame:
 def check_card_values(lake: Lake, deliveries: DataFrame) -> DataFrame:
     """Add each failed value to `failed_card_values`, and return the counts by source system and field."""
     checked = Scratch(lake.spark).keep(checked_values(deliveries))
-    lake.append_new(FAILED_VALUES, checked.select("*", F.inline("failures")), ["ingest_id", "field_path", "item_position"])
+    failed = checked.select("*", F.inline("failures"))
+    lake.append_new(FAILED_VALUES, failed, ["ingest_id", "field_path", "item_position"])
     failures = F.size("failures")
     return checked.groupBy("source_system", "field_path").agg(
         F.sum("value_count").alias("value_count"),

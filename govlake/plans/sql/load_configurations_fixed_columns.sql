@@ -5,7 +5,8 @@ WITH observed AS (
         data_freshness_policy := part ->> 'data_freshness_policy',
         autonomy_level := part ->> 'autonomy_level',
         reasoning_model := part ->> 'reasoning_model',
-        human_in_the_loop_flag := CASE (part -> 'human_in_the_loop_flag')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END,
+        human_in_the_loop_flag := CASE (part -> 'human_in_the_loop_flag')::VARCHAR
+            WHEN 'true' THEN true WHEN 'false' THEN false END,
         execution_mode := part ->> 'execution_mode') AS fields
     FROM (SELECT *, card -> 'configuration' AS part FROM card_per_instant)
 ), starts AS (

@@ -47,7 +47,8 @@ def delegated_sensitive_access(links: DataFrame, flows: DataFrame) -> DataFrame:
         "data_class", f"{AGENT} AS node", "0 AS hops", f"{AGENT} AS origin"
     )
     nearest = graph.nearest_origins(scratch.keep(graph.reverse(links)), holders, ["data_class"], scratch)
-    return nearest.where("hops > 0").selectExpr(f"node AS {AGENT}", "data_class", "hops", "origin AS holder_internal_id")
+    indirect = nearest.where("hops > 0")
+    return indirect.selectExpr(f"node AS {AGENT}", "data_class", "hops", "origin AS holder_internal_id")
 
 
 def delegation_rings(links: DataFrame) -> DataFrame:

@@ -44,9 +44,8 @@ def _server_ids(deliveries: DataFrame) -> DataFrame:
         newest_cards(deliveries, sections.MCP_SERVERS.only(), *_SERVER_USERS)
         .selectExpr("mcp_servers.identifier AS listed", f"stack({len(_SERVER_PATHS)}, {paths}) AS (column_name, ids)")
         .selectExpr("*", "explode(ids) AS id")
-        .selectExpr(
-            f"'{CARD_DELIVERIES.name}' AS table_name", "column_name", "1L AS uses", "array_contains(listed, id) AS found"
-        )
+        .selectExpr("column_name", "1L AS uses", "array_contains(listed, id) AS found")
+        .withColumn("table_name", F.lit(CARD_DELIVERIES.name))
     )
 
 

@@ -9,18 +9,17 @@ from govlake.functions.text import endpoint
 from govlake.model import sections
 from govlake.model.sections import Section
 from govlake.model.tables import NATURAL_KEY, SENSITIVITY_FLAGS
-from govlake.operators.frames import not_null
 from govlake.operators.joins import lookup
 from govlake.sources.cards import effective_items, listed_items, newest, newest_cards, valid_cards
 from govlake.sources.scratch import Scratch
 
 
-def any_item(section: Section, flag: str) -> Column:
+def _any_item(section: Section, flag: str) -> Column:
     """Whether one of the card's effective items has the flag set; never null."""
     return F.coalesce(F.array_contains(effective_items(section)[flag], True), F.lit(False))
 
 
-def has_items(section: Section) -> Column:
+def _has_items(section: Section) -> Column:
     keys = F.col(f"{section.name}.{section.key[0]}")
     return F.coalesce(F.exists(keys, lambda key: key.isNotNull()), F.lit(False))
 
@@ -30,10 +29,10 @@ def unguarded_sensitive_agents(deliveries: DataFrame) -> DataFrame:
     flows = sections.DATA_SOURCES.only(*SENSITIVITY_FLAGS)
     knowledge = sections.KNOWLEDGE_SOURCES.only("is_sensitive")
     guardrails = sections.GUARDRAILS.only()
-    exposure = {flag: any_item(flows, flag) for flag in SENSITIVITY_FLAGS}
-    exposure["has_sensitive_knowledge"] = any_item(knowledge, "is_sensitive")
+    exposure = {flag: _any_item(flows, flag) for flag in SENSITIVITY_FLAGS}
+    exposure["has_sensitive_knowledge"] = _any_item(knowledge, "is_sensitive")
     cards = valid_cards(deliveries, sections.HEADER.only("agent_name"), flows, knowledge, guardrails).withColumns(
-        {"agent_name": F.col("header.agent_name"), "is_guarded": has_items(guardrails), **exposure}
+        {"agent_name": F.col("header.agent_name"), "is_guarded": _has_items(guardrails), **exposure}
     )
     return (
         newest(cards, "agent_name", "is_guarded", *exposure)
@@ -49,7 +48,7 @@ def compliance_coverage(deliveries: DataFrame) -> DataFrame:
     """
     regulations, controls = sections.REGULATIONS.only(), sections.CONTROLS.only()
     cards = newest_cards(deliveries, regulations, controls).withColumns(
-        {"agent": F.struct(*NATURAL_KEY), "has_control": has_items(controls)}
+        {"agent": F.struct(*NATURAL_KEY), "has_control": _has_items(controls)}
     )
     return (
         listed_items(cards, regulations, "agent", "has_control")
@@ -63,6 +62,15 @@ def compliance_coverage(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _server_mention(section: Section, item: Column) -> Column:
+    """A server's own entry, or a tool or prompt that points at a server, in one shape."""
+    if section.name == sections.MCP_SERVERS.name:
+        server, name = item["identifier"], item["name"]
+    else:
+        server, name = item["mcp_server_id"], F.lit(None).cast("string")
+    return F.struct(server.alias("mcp_server_id"), F.lit(section.name).alias("kind"), name.alias("name"))
+
+
 def server_capabilities(deliveries: DataFrame) -> DataFrame:
     """How many tools, prompts and resources each agent reaches through each tool server that it lists.
 
@@ -73,18 +81,14 @@ def server_capabilities(deliveries: DataFrame) -> DataFrame:
     parsed = valid_cards(deliveries, servers, tools, prompts, resources).drop("payload_json_text", "payload_hash")
     cards = Scratch(deliveries.sparkSession).keep(parsed)
 
-    def mentions(section: Section, server_field: str) -> Column:
-        def mention(item: Column) -> Column:
-            name = item["name"] if section is servers else F.lit(None).cast("string")
-            return F.struct(item[server_field].alias("mcp_server_id"), F.lit(section.name).alias("kind"), name.alias("name"))
-
-        return F.transform(effective_items(section), mention)
+    def mentions(section: Section) -> Column:
+        return F.transform(effective_items(section), lambda item: _server_mention(section, item))
 
-    everything = F.array(mentions(servers, "identifier"), mentions(tools, "mcp_server_id"), mentions(prompts, "mcp_server_id"))
+    all_mentions = F.flatten(F.array_compact(F.array(*map(mentions, (servers, tools, prompts)))))
     kind = F.col("kind")
     used = (
         newest(cards, servers.name, tools.name, prompts.name)
-        .select(*NATURAL_KEY, F.inline(F.flatten(F.array_compact(everything))))
+        .select(*NATURAL_KEY, F.inline(all_mentions))
         .groupBy(*NATURAL_KEY, "mcp_server_id")
         .agg(
             F.bool_or(kind == servers.name).alias("is_listed"),

@@ -22,6 +22,14 @@ WITH agent_ids (table_name, agent_internal_id) AS (
     SELECT 'card_deliveries', section || '.mcp_server_id', item ->> 'mcp_server_id',
         list_contains(json_extract_string(card, '$.mcp_servers[*].identifier'), item ->> 'mcp_server_id') IS TRUE
     FROM card_items JOIN newest_cards USING (ingest_id) WHERE section IN ('tools', 'prompt_templates')
+    UNION ALL
+    SELECT unnest([
+        'agent_configurations', 'agent_identifications', 'agent_tools', 'agent_ai_models', 'agent_data_sources',
+        'agent_business_applications', 'agent_business_processes', 'agent_ai_use_cases', 'assessment_feed', 'governance_feed'
+    ]), 'agent_internal_id', NULL, NULL
+    UNION ALL
+    SELECT unnest(['agent_data_sources', 'card_deliveries', 'card_deliveries']),
+        unnest(['parent_relationship_id', 'tools.mcp_server_id', 'prompt_templates.mcp_server_id']), NULL, NULL
 )
 SELECT table_name, column_name, count(id) AS reference_count, count(id) FILTER (NOT found) AS orphan_count
 FROM uses GROUP BY ALL

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from govlake.functions.hashing import record_hash, text_hash
 from govlake.functions.text import is_filled
 from govlake.operators.frames import number_copies
-from govlake.sources.folders import Folder
+from govlake.sources.folders import EMPTY_PARTITION, Folder
 
 _ENCODED_PREFIX = "source_system="
 
@@ -26,7 +26,7 @@ def _percent_decode(text: Column) -> Column:
 
 def _as_deliveries(cards: DataFrame, root: str, run_id: str, *identity: str) -> DataFrame:
     folder = F.substring_index(F.substr("source_file_path", F.lit(len(root) + 2)), "/", 1)
-    encoded = F.substr(folder, F.lit(len(_ENCODED_PREFIX) + 1))
+    encoded = F.regexp_replace(folder, f"^{_ENCODED_PREFIX}({EMPTY_PARTITION}$)?", "")
     content = text_hash("payload_json_text").alias("payload_hash")
     return cards.select(
         record_hash("source_file_path", "ingested_at", content, *identity).alias("ingest_id"),

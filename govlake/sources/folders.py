@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# What Spark puts in a partition folder's name for a null or empty value.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Folder:
     """A Hadoop path. Only names and small marker files are handled here; Spark reads and writes the data."""

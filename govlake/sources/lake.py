@@ -16,13 +16,13 @@ from govlake.functions.times import as_utc, instant, utc_day
 from govlake.model.tables import Table
 from govlake.operators.frames import conform, empty_frame
 from govlake.operators.joins import outside, within
-from govlake.sources.folders import Folder, OwnFolder
+from govlake.sources.folders import EMPTY_PARTITION, Folder, OwnFolder
 from govlake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 DAY = "p_day"
-UNDATED = "__HIVE_DEFAULT_PARTITION__"
+UNDATED = EMPTY_PARTITION
 _SMALL_FILE_BYTES = 4 * 2**20
 
 

@@ -18,7 +18,8 @@ from govlake.streaming import jobs
 
 def _drained(spark: SparkSession, sf_dir: str, feed: Table, job: Callable[..., DataStreamWriter], *arguments) -> Lake:
     lake = Lake.temporary(spark)
-    jobs.drain(job(lake, Dataset(spark, sf_dir).stream(feed), *arguments), f"{lake.root.uri}/checkpoints/{job.__name__}")
+    writer = job(lake, Dataset(spark, sf_dir).stream(feed), *arguments)
+    jobs.drain(writer, f"{lake.root.uri}/checkpoints/{job.__name__}")
     return lake
 
 

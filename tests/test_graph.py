@@ -84,7 +84,9 @@ def test_reach_counts_do_not_depend_on_which_nodes_are_hubs(spark, scratch, hub_
     spokes = {(f"n{spoke}", "hub") for spoke in range(15)} | {("hub", f"n{spoke}") for spoke in range(10, 30)}
     edges = {edge for edge in tangle(2, 90, 130) | spokes if edge[0] != edge[1]}
     reach = distances(edges)
-    expected = Counter((start, len(node), hops) for start in reach for node, hops in reach[start].items() if 0 < hops <= 5)
+    expected = Counter(
+        (start, len(node), hops) for start in reach for node, hops in reach[start].items() if 0 < hops <= 5
+    )
     result = count_by_distance(edge_frame(spark, edges), 5, F.length("node"), scratch, hub_paths)
     assert bag(result) == bag([(*key, count) for key, count in expected.items()])
 

@@ -107,8 +107,9 @@ def test_an_interrupted_rewrite_is_finished_once(spark, lake, monkeypatch):
 
 def test_a_failure_while_computing_new_rows_changes_nothing(spark, lake):
     lake.append(NOTES, frame(spark, NOTES, STORED))
+    failing = spark.range(1).selectExpr("string(raise_error('out of order')) AS key")
     with pytest.raises(Exception, match="out of order"):
-        lake.replace_days(NOTES, spark.range(1).selectExpr("string(raise_error('out of order')) AS key"), ["2025-01-01"])
+        lake.replace_days(NOTES, failing, ["2025-01-01"])
     assert bag(lake.read(NOTES)) == bag(STORED)
 
 

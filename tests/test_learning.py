@@ -68,10 +68,11 @@ def test_pii_is_suggested_when_all_flows_agree(spark, flag):
 
 def test_the_scorecard_adds_up_and_names_its_reasons(spark):
     careful = {"autonomy_level": " Assistive", "access_scope": "team", "human_in_the_loop_flag": True}
+    bold = {"autonomy_level": "autonomous", "access_scope": "team"}
     flow = {"relationship_id": "r", "contains_phi": True, "access_level": "admin"}
     deliveries = [
         card("1", 1, "careful", configuration=careful, guardrails=[{"name": name} for name in "abcd"]),
-        card("2", 1, "bold", configuration={"autonomy_level": "autonomous", "access_scope": "team"}, data_sources=[flow]),
+        card("2", 1, "bold", configuration=bold, data_sources=[flow]),
         card("3", 1, "silent", configuration="none", tools="none", controls=[None, {}]),
     ]
     scores = scorecard.score_cards(frame(spark, CARD_DELIVERIES, deliveries))

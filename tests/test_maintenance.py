@@ -30,7 +30,8 @@ def test_only_a_newer_card_of_a_registered_agent_replaces_its_tools(spark, lake,
     untouched = [("C", "t", 1, 5), (None, "t", 1, 1), (None, "t", 1, 1)]
     store(lake, sections.TOOLS, ("A", "stays", 1, 2), ("A", "goes", 1, 2), ("B", "goes", 3, 3), *untouched)
     listed = [{"tool_id": "stays"}, {"tool_id": "new"}]
-    cards = [card("1", 5, "a", tools=listed), card("2", 5, "b"), card("3", 5, "c"), card("4", 5, "stranger", tools=listed)]
+    cards = [card("1", 5, "a", tools=listed), card("2", 5, "b"), card("3", 5, "c")]
+    cards.append(card("4", 5, "stranger", tools=listed))
     for _ in range(2):
         maintenance.replace_children(lake, frame(spark, CARD_DELIVERIES, cards), agents, sections.TOOLS)
         assert stored(lake, sections.TOOLS) == bag([("A", "stays", 1, 5), ("A", "new", 5, 5), *untouched])
@@ -56,7 +57,7 @@ def test_an_erasure_is_finished_after_the_evidence_is_gone(spark, lake, monkeypa
     store(lake, sections.TOOLS, ("A", "t", 1, 1), ("B", "t", 2, 2), (None, "t", 2, 2))
     erased_from = [tables.IDENTIFICATIONS, tables.TOOLS, tables.CONTROLS]
 
-    with stopping_at(monkeypatch, Lake, "delete", lambda _, table, *rest: table == tables.TOOLS), pytest.raises(Stopped):
+    with stopping_at(monkeypatch, Lake, "delete", lambda _, table, ids: table == tables.TOOLS), pytest.raises(Stopped):
         maintenance.erase_retired_agents(lake, erased_from)
     assert bag(maintenance.erase_retired_agents(lake, erased_from)) == bag(
         [("agent_identifications", 3, 0, 3, 1), ("agent_tools", 3, 1, 2, 1), ("agent_controls", 0, 0, 0, 0)]

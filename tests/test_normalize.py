@@ -51,7 +51,8 @@ def test_the_newest_card_decides_the_items(lake):
     def tools(*cards):
         return bag(load(lake, sections.TOOLS, *cards), "tool_id", "tool_name", "created_ts", "updated_ts")
 
-    listed = [{"tool_id": "t", "tool_name": "z"}, None, {"tool_name": "keyless"}, "word", {"tool_id": "t", "tool_name": 7}]
+    listed = [{"tool_id": "t", "tool_name": "z"}, None, {"tool_name": "keyless"}, "word"]
+    listed.append({"tool_id": "t", "tool_name": 7})
     assert tools(card("5", 5, tools=listed)) == bag([("t", "7", day(5), day(5))])
     assert tools(card("2", 2, tools=[{"tool_id": "t"}, {"tool_id": "gone"}])) == bag([("t", "7", day(2), day(5))])
     assert tools(card("6", 6, tools="none")) == bag([])
