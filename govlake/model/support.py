@@ -8,16 +8,16 @@ from govlake.model import sections
 from govlake.model.feeds import ASSESSMENT_FEED, GOVERNANCE_FEED
 from govlake.model.tables import Table, declare
 
-# Every valid card as typed columns. History forgets repeated observations, so a late card can only be
-# placed correctly from here. `sections` lists the columns that the load filled.
-PARSED_CARDS = declare(
+# What a late card has to be compared with: every valid card's versioned fields and the keys of its items.
+# `sections` lists the columns that the load filled.
+CARD_DIGESTS = declare(
     "support",
-    "parsed_cards",
+    "card_digests",
     "ingest_id source_system agent_id agent_internal_id ingested_at payload_hash sections "
     + " ".join(section.name for section in sections.ALL),
     day_of=None,
     sections=ArrayType(StringType()),
-    **{section.name: section.data_type for section in sections.ALL},
+    **{section.name: (section.only() if section.key else section).data_type for section in sections.ALL},
 )
 
 # Every delivered revision of an assessment, kept for the same reason.

@@ -12,7 +12,7 @@ from govlake.functions.text import label
 from govlake.identity import STORED_ID, registry, with_stored_ids
 from govlake.model import sections
 from govlake.model.sections import Section
-from govlake.model.support import PARSED_CARDS, PENDING_ERASURES, UNREGISTERED_CARDS
+from govlake.model.support import CARD_DIGESTS, PENDING_ERASURES, UNREGISTERED_CARDS
 from govlake.model.tables import AGENT, IDENTIFICATIONS, NATURAL_KEY, Table
 from govlake.operators.frames import not_null, union_all
 from govlake.operators.history import current_rows
@@ -25,7 +25,7 @@ from govlake.sources.lake import Lake
 from govlake.sources.scratch import Scratch
 
 # Everything that describes an agent. Raw cards, assessments and events are the audit trail and are never erased.
-INVENTORY_TABLES = (*(part.table for part in sections.ALL if AGENT in part.table.columns), PARSED_CARDS)
+INVENTORY_TABLES = (*(part.table for part in sections.ALL if AGENT in part.table.columns), CARD_DIGESTS)
 
 
 def import_tables(lake: Lake, export: Dataset, tables: Sequence[Table]) -> None:

@@ -1,8 +1,9 @@
 """From agent cards to the 19 core tables that they feed.
 
-Each card is parsed once and appended to the `parsed_cards` table. The agents of the batch are then rebuilt
-from all of their parsed cards, each table reading only its own column. That is why batches may come in any
-order, twice, or after a stop, and still give the same tables.
+A batch is parsed once, and each table is then loaded from its own column of the result. The core tables alone
+cannot place a late card: history forgets repeated observations, and child tables forget removed items. So every
+card also leaves a small digest in `card_digests`. With those, batches may come in any order, twice, or again
+after a stop, and still give the same tables, without any earlier card being read again.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from govlake.functions.risk import DEFAULT_POLICY, RiskPolicy
 from govlake.identity import registry, with_internal_ids
 from govlake.model import sections
 from govlake.model.sections import Section
-from govlake.model.support import PARSED_CARDS
+from govlake.model.support import CARD_DIGESTS
 from govlake.model.tables import AGENT, AGENTS, NATURAL_KEY
 from govlake.operators.frames import conform, not_null, union_all
 from govlake.operators.history import build_history
@@ -26,141 +27,154 @@ from govlake.operators.joins import lookup, outside, within
 from govlake.operators.latest import latest
 from govlake.operators.merge import fresh_changes, with_stored_times
 from govlake.session import run_together
-from govlake.sources.cards import (
-    DELIVERY_ORDER,
-    effective_items,
-    listed_items,
-    newest,
-    newest_resources,
-    valid_cards,
-)
+from govlake.sources.cards import DELIVERY_ORDER, effective_items, listed_items, newest, newest_resources, valid_cards
 from govlake.sources.lake import Lake
 from govlake.sources.scratch import Scratch
 
 
-def version_rows(cards: DataFrame, stored: DataFrame, section: Section, keys: Sequence[str]) -> DataFrame:
-    """The history of a single-object section.
+def load_cards(
+    lake: Lake, deliveries: DataFrame, parts: Sequence[Section] = sections.ALL, policy: RiskPolicy = DEFAULT_POLICY
+) -> None:
+    """Apply the valid cards among the deliveries to the core tables of these sections."""
+    parsed = with_internal_ids(valid_cards(deliveries, *parts), registry(lake.read(AGENTS)))
+    digests = lake.read(CARD_DIGESTS)
+    with Scratch(lake.spark) as scratch:
+        batch = scratch.keep(parsed.select(*[column for column in parsed.columns if column in digests.columns]))
 
-    A stored version counts as one more observation at its start, which keeps history that predates the cards.
-    It has no `ingest_id`, so a card at the same instant wins.
-    """
-    has_intervals = "valid_from_ts" in section.table.columns
-    start = "valid_from_ts" if has_intervals else "created_ts"
-    identity = [column for column in (*NATURAL_KEY, AGENT, "source_hash") if column in section.table.columns]
-    observed = cards.withColumnRenamed("payload_hash", "source_hash").select(
-        *identity, *DELIVERY_ORDER, f"{section.name}.*"
-    )
-    remembered = stored.where(not_null(start)).select(*identity, *section.fields, F.col(start).alias("ingested_at"))
-    history = build_history(union_all([observed, remembered]), keys, section.fields)
-    return history if has_intervals else history.withColumn("updated_ts", F.col("last_seen"))
+        def load(section: Section) -> None:
+            earlier = _covering(digests, [section])
+            if section == sections.RESOURCES:
+                _upsert_resources(lake, batch, earlier)
+            elif section.key:
+                _replace_items(lake, batch, earlier, section, policy, scratch)
+            else:
+                _merge_versions(lake, batch, earlier, section)
 
+        loads = [partial(load, section) for section in parts]
+        run_together(lake.spark, [*loads, partial(_keep_digests, lake, batch, digests, parts)])
 
-def child_rows(cards: DataFrame, section: Section) -> DataFrame:
-    """The items on each agent's newest card, created when the agent first listed them and updated by that card."""
-    keys = [AGENT, *section.key]
-    items = newest(cards, "agent_id", section.name, per=[AGENT]).select(
-        AGENT, "agent_id", F.col("ingested_at").alias("updated_ts"), F.inline(effective_items(section))
-    )
-    first_listed = (
-        listed_items(cards, section, AGENT, "ingested_at").groupBy(*keys).agg(F.min("ingested_at").alias("created_ts"))
-    )
-    return lookup(items, first_listed, keys)
 
+def read_with_source_system(lake: Lake, section: Section) -> DataFrame:
+    """A core table that is keyed by internal id, with the source system of each row's cards."""
+    systems = lake.read(CARD_DIGESTS).select(AGENT, *NATURAL_KEY).distinct()
+    return lookup(lake.read(section.table), systems, [AGENT, "agent_id"])
 
-def classify_use_cases(use_cases: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Fill in the inherent and residual class from their scores where they are missing."""
-    classes = ("inherent_risk_classification", "residual_risk_classification")
-    return use_cases.withColumns({name: policy.class_or_default(name, f"{name}_score") for name in classes})
 
+def _covering(digests: DataFrame, parts: Sequence[Section]) -> DataFrame:
+    """The digests left by loads that included all these sections."""
+    return digests.where(" AND ".join(f"array_contains(sections, '{section.name}')" for section in parts))
 
-def _count_use_case_agents(use_cases: DataFrame) -> DataFrame:
-    count = "no_of_associated_agents"
-    counts = use_cases.where(not_null("identifier")).groupBy("identifier").agg(F.count_distinct(AGENT).alias(count))
-    return lookup(use_cases.drop(count), counts, ["identifier"])
 
+def _keys_only(cards: DataFrame, parts: Sequence[Section]) -> DataFrame:
+    """The cards with their items cut down to their keys."""
+    zipped = {
+        section.name: F.arrays_zip(*[F.col(f"{section.name}.{key}").alias(key) for key in section.key])
+        for section in parts
+        if section.key
+    }
+    return cards.withColumns(zipped)
 
-def _parsed_cards(lake: Lake, parts: Sequence[Section]) -> DataFrame:
-    holds_all = " AND ".join(f"array_contains(sections, '{section.name}')" for section in parts)
-    return lake.read(PARSED_CARDS).where(holds_all)
-
-
-class _Batch:
-    """Cards that are in `parsed_cards` and now have to reach the core tables."""
-
-    def __init__(self, lake: Lake, cards: DataFrame, scratch: Scratch, is_first: bool, policy: RiskPolicy):
-        self.lake, self.scratch, self.is_first, self.policy = lake, scratch, is_first, policy
-        sightings = cards.select(*NATURAL_KEY, AGENT, "ingested_at")
-        self.sightings = sightings if is_first else scratch.keep(sightings)
-
-    def load(self, section: Section) -> None:
-        if section is sections.RESOURCES:
-            self._load_resources(section)
-        elif section.key:
-            self._load_children(section)
-        else:
-            self._load_history(section)
-
-    def _cards(self, section: Section, scope: DataFrame) -> DataFrame:
-        cards = _parsed_cards(self.lake, [section])
-        return cards if self.is_first else within(cards, scope)
-
-    def _load_history(self, section: Section) -> None:
-        keys = NATURAL_KEY if section is sections.HEADER else (AGENT,)
-        agents = self.sightings.groupBy(*keys).agg(F.min(AGENT).alias("issued_id"))
-        stored = lookup(self.lake.read(section.table), agents, keys, "inner").withColumn(AGENT, F.col("issued_id"))
-        scope = agents.select(*keys)
-        self.lake.replace(section.table, version_rows(self._cards(section, scope), stored, section, keys), scope)
-
-    def _load_children(self, section: Section) -> None:
-        table, stored = section.table, self.lake.read(section.table)
-        scope = self.sightings.select(AGENT).distinct()
-        cards = self._cards(section, scope)
-        rows = child_rows(cards, section)
-        if not self.lake.is_unused(table):
-            # Stored rows need not come from cards: they may be newer than all of them, or created before.
-            newest_times = cards.groupBy(AGENT).agg(F.max("ingested_at").alias("updated_ts"))
-            scope = self.scratch.keep(fresh_changes(newest_times, stored, [AGENT], ties_apply=True).select(AGENT))
-            rows = with_stored_times(within(rows, scope), stored, [AGENT, *section.key])
-            rows = rows.withColumn("created_ts", F.least("created_ts", "stored_created_ts"))
-        if section is sections.MCP_SERVERS:
-            rows = rows.withColumn("source_hash", record_hash(*section.fields))
-        if section is sections.AI_USE_CASES:
-            # A use case's agent count is repeated on the rows of all its agents, in the batch or not.
-            whole = conform(classify_use_cases(rows, self.policy), table.schema).union(outside(stored, scope))
-            rows, scope = _count_use_case_agents(self.scratch.keep(whole)), None
-        self.lake.replace(table, rows, scope)
-
-    def _load_resources(self, section: Section) -> None:
-        """Upsert. Earlier cards matter only where they tie with the batch in time, so only those are read again."""
-        key = section.key
-        listed = newest_resources(self._cards(section, self.sightings.select("ingested_at").distinct()))
-        if self.lake.is_unused(section.table):
-            self.lake.append(section.table, listed)
-            return
-        listed = self.scratch.keep(listed.withColumn("is_listed", F.lit(True)))
-        both = union_all([listed, within(self.lake.read(section.table), listed.select(*key))])
-        rows = latest(both, key, ["updated_ts", "is_listed", *section.values], created_ts=F.min("created_ts"))
-        self.lake.replace(section.table, rows, listed.select(*key))
 
+def _keep_digests(lake: Lake, batch: DataFrame, digests: DataFrame, parts: Sequence[Section]) -> None:
+    new = outside(_keys_only(batch, parts), _covering(digests, parts).select("ingest_id").distinct())
+    lake.append(CARD_DIGESTS, new.withColumn("sections", F.lit([section.name for section in parts])))
 
-def load_cards(
-    lake: Lake, deliveries: DataFrame, parts: Sequence[Section] = sections.ALL, policy: RiskPolicy = DEFAULT_POLICY
+
+def _merge_versions(lake: Lake, batch: DataFrame, earlier: DataFrame, section: Section) -> None:
+    """Rebuild the history of the batch's agents from all that was ever observed of them.
+
+    A stored version counts as one more observation at its start, which keeps history that predates the cards.
+    It has no `ingest_id`, so a card at the same instant wins.
+    """
+    table = section.table
+    keys = NATURAL_KEY if section == sections.HEADER else (AGENT,)
+    start = "valid_from_ts" if "valid_from_ts" in table.columns else "created_ts"
+    carried = [column for column in (*NATURAL_KEY, AGENT, "source_hash") if column in table.columns]
+
+    agents = batch.select(*keys, F.col(AGENT).alias("issued_id")).distinct()
+    scope = agents.select(*keys)
+    observed = [
+        cards.withColumnRenamed("payload_hash", "source_hash").select(*carried, *DELIVERY_ORDER, f"{section.name}.*")
+        for cards in (batch, within(earlier, scope))
+    ]
+    stored = (
+        lookup(lake.read(table).where(not_null(start)), agents, keys, "inner")
+        .withColumns({AGENT: F.col("issued_id"), "ingested_at": F.col(start)})
+        .select(*carried, *section.fields, "ingested_at")
+    )
+    versions = build_history(union_all([*observed, stored]), keys, section.fields)
+    if "valid_to_ts" not in table.columns:
+        versions = versions.withColumn("updated_ts", F.col("last_seen"))
+    lake.replace(table, versions, scope)
+
+
+def _replace_items(
+    lake: Lake, batch: DataFrame, earlier: DataFrame, section: Section, policy: RiskPolicy, scratch: Scratch
 ) -> None:
-    """Apply the valid cards among the deliveries to the core tables of these sections."""
-    is_first = lake.is_unused(PARSED_CARDS)
-    unparsed = outside(deliveries, _parsed_cards(lake, parts).select("ingest_id").distinct())
-    parsed = with_internal_ids(valid_cards(unparsed, *parts), registry(lake.read(AGENTS)))
-    lake.append(PARSED_CARDS, parsed.withColumn("sections", F.lit([section.name for section in parts])))
-
-    cards = _parsed_cards(lake, parts)
-    if not is_first:
-        cards = within(cards, deliveries.select("ingest_id").distinct())
-    with Scratch(lake.spark) as scratch:
-        batch = _Batch(lake, cards, scratch, is_first, policy)
-        run_together(lake.spark, [partial(batch.load, section) for section in parts])
+    """Give each of the batch's agents the items on its newest card, created when the agent first listed them.
 
+    An agent whose cards in the batch are all late keeps its rows, though they may prove to be older.
+    """
+    table, keys = section.table, [AGENT, *section.key]
+    stored, scope = lake.read(table), batch.select(AGENT).distinct()
+    last_known = within(earlier, scope).groupBy(AGENT).agg(F.max(F.struct(*DELIVERY_ORDER)).alias("last_known"))
+    newest_cards = (
+        newest(batch, "agent_id", section.name, per=[AGENT])
+        .join(last_known, AGENT, "left")
+        .where(F.isnull("last_known") | (F.struct(*DELIVERY_ORDER) >= F.col("last_known")))
+        .withColumnRenamed("ingested_at", "updated_ts")
+    )
+    if lake.is_unused(table):
+        rows = _card_items(newest_cards, section, policy)
+    else:
+        # Imported rows have no digest, so the stored times are checked as well.
+        applied = scratch.keep(fresh_changes(newest_cards, within(stored, scope), [AGENT], ties_apply=True))
+        fresh = with_stored_times(_card_items(applied, section, policy), within(stored, scope), keys)
+        kept = within(stored, outside(scope, applied.select(AGENT)))
+        rows = union_all([fresh.withColumnRenamed("stored_created_ts", "created_ts"), kept])
+
+    listings = union_all(
+        listed_items(cards, section, AGENT, "ingested_at")
+        for cards in (_keys_only(batch, [section]), within(earlier, scope))
+    )
+    first_listed = listings.groupBy(*keys).agg(F.min("ingested_at").alias("first_listed"))
+    rows = lookup(conform(rows, table.schema), first_listed, keys)
+    rows = rows.withColumn("created_ts", F.least("created_ts", "first_listed")).drop("first_listed")
+    if section == sections.AI_USE_CASES:
+        # A use case's agent count is repeated on the rows of all its agents, in the batch or not.
+        lake.replace(table, _with_agent_counts(scratch.keep(rows.union(outside(stored, scope)))))
+    else:
+        lake.replace(table, rows, scope)
+
+
+def _card_items(cards: DataFrame, section: Section, policy: RiskPolicy) -> DataFrame:
+    items = cards.select(AGENT, "agent_id", "updated_ts", F.inline(effective_items(section)))
+    if section == sections.MCP_SERVERS:
+        return items.withColumn("source_hash", record_hash(*section.fields))
+    if section == sections.AI_USE_CASES:
+        classes = ("inherent_risk_classification", "residual_risk_classification")
+        return items.withColumns({name: policy.class_or_default(name, f"{name}_score") for name in classes})
+    return items
+
+
+def _with_agent_counts(use_cases: DataFrame) -> DataFrame:
+    count = "no_of_associated_agents"
+    counts = use_cases.where(not_null("identifier")).groupBy("identifier").agg(F.count_distinct(AGENT).alias(count))
+    return lookup(use_cases.drop(count), counts, ["identifier"])
 
-def read_with_source_system(lake: Lake, section: Section) -> DataFrame:
-    """A core table that is keyed by internal id, with the source system of each row's cards."""
-    systems = latest(lake.read(PARSED_CARDS), [AGENT], ["source_system"])
-    return lookup(lake.read(section.table), systems, [AGENT])
+
+def _upsert_resources(lake: Lake, batch: DataFrame, earlier: DataFrame) -> None:
+    """The latest listing of a resource wins and none is ever removed. Digests settle ties in time."""
+    section = sections.RESOURCES
+    table, key = section.table, section.key
+    listed = newest_resources(batch)
+    if lake.is_unused(table):
+        lake.append(table, listed)
+        return
+    scope = listed_items(_keys_only(batch, [section]), section).where(not_null(*key)).select(*key).distinct()
+    simultaneous = listed_items(within(earlier, batch.select("ingested_at").distinct()), section, *DELIVERY_ORDER)
+    rivals = latest(simultaneous.withColumnRenamed("ingested_at", "updated_ts"), [*key, "updated_ts"], ["ingest_id"])
+    stored = lookup(within(lake.read(table), scope), rivals, [*key, "updated_ts"])
+    both = union_all([stored, listed.withColumn("is_listed", F.lit(True))])
+    ranked = ["updated_ts", "ingest_id", "is_listed", *section.values]
+    lake.replace(table, latest(both, key, ranked, created_ts=F.min("created_ts")), scope)

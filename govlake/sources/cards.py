@@ -32,10 +32,8 @@ _CARRIED_AS = {
 
 # Ids and versions are labels even when written as numbers, and a double would turn version 1.10 into 1.1.
 _VERSION_AS_FRACTION = r'version(?:_number)?"\s*:\s*-?\d+[.eE]'
-_LABEL_AS_FRACTION = r"""(?x)
-    ( (?: "agent_id | version | version_number ) " \s* : \s* )
-    ( -? (?: 0 | [1-9] \d* ) (?= [.eE] ) (?: \. \d+ )? (?: [eE] [+-]? \d+ )? ) (?= \s* [,}] )
-"""
+_FRACTION = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?(?=\s*[,}])"
+_LABEL_AS_FRACTION = rf'((?:"agent_id|version|version_number)"\s*:\s*)({_FRACTION})'
 
 
 def _quote_numeric_labels(text: Column) -> Column:
@@ -175,6 +173,5 @@ def newest_resources(cards: DataFrame, section: Section = RESOURCES) -> DataFram
     """Each server resource as it was last listed by any agent, with the times of its first and last listing."""
     listings = listed_items(cards, section, *DELIVERY_ORDER).where(not_null(*section.key))
     ranked = [*DELIVERY_ORDER, "position", *section.values]
-    return latest(listings, section.key, ranked, created_ts=F.min("ingested_at")).select(
-        *section.fields, "created_ts", F.col("ingested_at").alias("updated_ts")
-    )
+    resources = latest(listings, section.key, ranked, created_ts=F.min("ingested_at"))
+    return resources.withColumnRenamed("ingested_at", "updated_ts").drop("position")

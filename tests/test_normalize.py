@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from govlake.model import sections, tables
 from govlake.model.feeds import CARD_DELIVERIES
+from govlake.model.support import CARD_DIGESTS
 from govlake.plans.normalize import load_cards
 from govlake.sources.dataset import Dataset
 from govlake.sources.lake import Lake
@@ -87,10 +88,22 @@ def test_resources_are_upserted_and_never_deleted(lake):
     )
 
 
-def test_a_rerun_completes_a_load_that_stopped(lake, monkeypatch):
-    only = card("1", 1, tools=[{"tool_id": "t"}], guardrails=[{"name": ""}])
-    with stopping_at(monkeypatch, Lake, "replace"), pytest.raises(Stopped):
+def test_imported_rows_yield_only_to_newer_cards(spark, lake):
+    ids = {"source_system": "north", "agent_id": "a", "agent_internal_id": "A"}
+    imported = {**ids, "tool_id": "t", "tool_name": "imported", "created_ts": day(1), "updated_ts": day(5)}
+    lake.append(tables.AGENTS, frame(spark, tables.AGENTS, [ids]))
+    lake.append(tables.TOOLS, frame(spark, tables.TOOLS, [imported]))
+    for when, name in ((4, "imported"), (6, "listed")):
+        tools = load(lake, sections.TOOLS, card(str(when), when, tools=[{"tool_id": "t", "tool_name": "listed"}]))
+        assert bag(tools, "tool_name", "created_ts") == bag([(name, day(1))])
+
+
+@pytest.mark.parametrize("unwritten", [tables.TOOLS, CARD_DIGESTS], ids=lambda table: table.name)
+def test_a_rerun_completes_a_load_that_stopped(lake, monkeypatch, unwritten):
+    only = card("2", 2, tools=[{"tool_id": "t"}], guardrails=[{"name": ""}])
+    with stopping_at(monkeypatch, Lake, "append", lambda _, table, rows: table == unwritten), pytest.raises(Stopped):
         load(lake, sections.TOOLS, only)
+    load(lake, sections.TOOLS, card("1", 2, tools=[{"tool_id": "loaded in between"}]))
     assert bag(load(lake, sections.TOOLS, only), "tool_id") == bag([("t",)])
     assert bag(load(lake, sections.GUARDRAILS, only), "name") == bag([("",)])
 

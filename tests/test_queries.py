@@ -38,9 +38,10 @@ def test_query_matches_its_sql(spark, capsys, statement):
         assert result[fingerprint].null_count == 0
         assert len(bag(result, fingerprint)) == len(bag(result, *columns)) == len(bag(result, fingerprint, *columns))
 
-    query.explain()
+    query.select("*").explain()
     plan = capsys.readouterr().out
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert sum("from_json" in step and "payload_json_text" in step for step in plan.splitlines()) <= 1
 
 
 def test_queries_without_sql_are_the_ones_with_tests_of_their_own():
