@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from govlake.model import tables
 from govlake.model.tables import Table
@@ -40,7 +40,7 @@ class Section:
     table: Table
     key: tuple[str, ...]
     fields: tuple[str, ...]
-    is_typed: bool = True
+    field_type: DataType | None = None
 
     @property
     def values(self) -> tuple[str, ...]:
@@ -48,8 +48,8 @@ class Section:
 
     @property
     def item_type(self) -> StructType:
-        if not self.is_typed:
-            return StructType([StructField(name, StringType()) for name in self.fields])
+        if self.field_type is not None:
+            return StructType([StructField(name, self.field_type) for name in self.fields])
         return StructType([self.table.schema[name] for name in self.fields])
 
     @property
@@ -60,9 +60,9 @@ class Section:
         """The section cut down to its key and these fields, so that the rest is never parsed or shuffled."""
         return replace(self, fields=(*self.key, *values))
 
-    def as_written(self) -> Section:
-        """The section with every field read as text instead of converted to its column's type."""
-        return replace(self, is_typed=False)
+    def read_as(self, field_type: DataType) -> Section:
+        """The section with every field read as this type instead of converted to its column's."""
+        return replace(self, field_type=field_type)
 
 
 def _section(name: str, table: Table, *key: str) -> Section:
@@ -93,4 +93,24 @@ REGULATIONS = _section("regulations", tables.REGULATIONS, "name", "jurisdiction"
 # Resources are listed inside each `mcp_servers` item, whose identifier is their `mcp_server_id`.
 RESOURCES = _section("resources", tables.RESOURCES, "mcp_server_id", "identifier")
 
-ALL = tuple(value for value in list(globals().values()) if isinstance(value, Section))
+ALL = (
+    HEADER,
+    CONFIGURATION,
+    IDENTIFICATION,
+    TOOLS,
+    AI_MODELS,
+    LLM_MODELS,
+    AI_USE_CASES,
+    BUSINESS_APPLICATIONS,
+    BUSINESS_PROCESSES,
+    DATA_SOURCES,
+    KNOWLEDGE_SOURCES,
+    MCP_SERVERS,
+    PROMPT_TEMPLATES,
+    MEMORIES,
+    PHYSICAL_AI,
+    GUARDRAILS,
+    CONTROLS,
+    REGULATIONS,
+    RESOURCES,
+)

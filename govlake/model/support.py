@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, TimestampType
 
 from govlake.model import sections
 from govlake.model.feeds import ASSESSMENT_FEED, GOVERNANCE_FEED
-from govlake.model.tables import Table, declare
+from govlake.model.tables import declare
 
 # What a late card has to be compared with: every valid card's versioned fields and the keys of its items.
 # `sections` lists the columns that the load filled.
@@ -74,4 +74,16 @@ INCIDENT_ALERTS = declare(
     day_of="event_ts",
 )
 
-ALL = tuple(value for value in list(globals().values()) if isinstance(value, Table) and value.layer == "support")
+ALL = (
+    CARD_DIGESTS,
+    ASSESSMENT_REVISIONS,
+    EVENT_ARCHIVE,
+    UNREGISTERED_CARDS,
+    FAILED_VALUES,
+    PENDING_ERASURES,
+    RISK_SNAPSHOTS,
+    LATEST_RISK,
+    COUNTED_EVENTS,
+    EVENT_COUNTS,
+    INCIDENT_ALERTS,
+)

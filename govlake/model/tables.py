@@ -228,4 +228,30 @@ RISK_DASHBOARD = declare(
 )
 
 LAYERS = ("raw", "core", "curated")
-PUBLISHED = tuple(value for value in list(globals().values()) if isinstance(value, Table))
+PUBLISHED = (
+    RAW_CARDS,
+    INGESTION_LOG,
+    AGENTS,
+    AI_MODELS,
+    AI_USE_CASES,
+    BUSINESS_APPLICATIONS,
+    BUSINESS_PROCESSES,
+    CONFIGURATIONS,
+    CONTROLS,
+    DATA_SOURCES,
+    GOVERNANCE_EVENTS,
+    GUARDRAILS,
+    IDENTIFICATIONS,
+    KNOWLEDGE_SOURCES,
+    LLM_MODELS,
+    MCP_SERVERS,
+    MEMORIES,
+    PHYSICAL_AI,
+    PROMPT_TEMPLATES,
+    REGULATIONS,
+    RESOURCES,
+    RISK_ASSESSMENTS,
+    TOOLS,
+    AGENT_360,
+    RISK_DASHBOARD,
+)

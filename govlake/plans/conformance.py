@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, VariantType
 
 from govlake.functions.text import is_filled
 from govlake.model import sections
 from govlake.model.sections import Section
 from govlake.model.support import FAILED_VALUES
-from govlake.sources.cards import as_column_value, document_type, with_document
+from govlake.model.tables import SCORE
+from govlake.sources.cards import as_column_value, with_document
 from govlake.sources.lake import Lake
 from govlake.sources.scratch import Scratch
 
@@ -27,34 +28,47 @@ _CHECKED = [
 ]
 
 
-def _values(document: str, section: Section, name: str) -> Column:
-    """A field's value in each of the section's items, as an array."""
-    if section.name == sections.HEADER.name:
-        return F.array(f"{document}.{name}")
-    path = f"{document}.{section.name}.{name}"
-    return F.col(path) if section.key else F.array(path)
+def _values(section: Section, name: str) -> Column:
+    """A field's JSON value in each of the section's items, as an array; JSON null counts as no value."""
+    path = f"card.{_field_path(section, name)}"
+    values = F.col(path) if section.key else F.array(path)
+    return F.transform(values, lambda value: F.when(~F.is_variant_null(value), value))
+
+
+def _field_path(section: Section, name: str) -> str:
+    return name if section.name == sections.HEADER.name else f"{section.name}.{name}"
+
+
+def _fits(value: Column, field: StructField) -> Column:
+    """Flags and scores must be JSON booleans and numbers; text that looks like one does not pass."""
+    if isinstance(field.dataType, BooleanType):
+        return F.schema_of_variant(value) == "BOOLEAN"
+    carried = F.to_json(value).try_cast("double") if field.dataType == SCORE else value.cast("string")
+    return as_column_value(carried, field).isNotNull()
 
 
 def _check(section: Section, field: StructField) -> Column:
     """How many values a card has for one field, and which of them are lost in conversion."""
-    texts, converted = _values("as_text", section, field.name), _values("as_typed", section, field.name)
-    lost = F.zip_with(texts, converted, lambda text, value: F.when(as_column_value(value, field).isNull(), text))
-    numbered = F.transform(lost, lambda text, index: F.struct((index + 1).alias("item_position"), text.alias("value")))
-    path = field.name if section.name == sections.HEADER.name else f"{section.name}.{field.name}"
+
+    def failure(value: Column, index: Column) -> Column:
+        details = F.struct((index + 1).alias("item_position"), value.cast("string").alias("value"))
+        return F.when(value.isNotNull() & ~_fits(value, field), details)
+
+    values = _values(section, field.name)
     return F.struct(
-        F.lit(path).alias("field_path"),
-        F.size(F.array_compact(texts)).alias("value_count"),
-        F.filter(numbered, lambda failure: failure["value"].isNotNull()).alias("failures"),
+        F.lit(_field_path(section, field.name)).alias("field_path"),
+        F.size(F.array_compact(values)).alias("value_count"),
+        F.array_compact(F.transform(values, failure)).alias("failures"),
     )
 
 
 def checked_values(deliveries: DataFrame) -> DataFrame:
     """For each valid card and typed field that it gives values for: their number and the `failures` among them."""
-    cards = with_document(deliveries, document_type([section.as_written() for section in _CHECKED]), "as_text")
-    cards = with_document(cards.where(is_filled("as_text.agent_id")), document_type(_CHECKED), "as_typed")
+    cards = with_document(deliveries, [section.read_as(VariantType()) for section in _CHECKED])
     checks = [_check(section, field) for section in _CHECKED for field in _checked_fields(section)]
     return (
-        cards.select("ingest_id", "source_system", F.array(*checks).alias("checks"))
+        cards.where(is_filled("card.agent_id"))
+        .select("ingest_id", "source_system", F.array(*checks).alias("checks"))
         .distinct()
         .select("ingest_id", "source_system", F.inline_outer("checks"))
         .where("value_count > 0")

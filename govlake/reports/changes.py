@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from govlake.functions.times import instant
 from govlake.model import sections
@@ -44,7 +45,7 @@ def server_changes(deliveries: DataFrame, boundary: datetime) -> DataFrame:
 
     Entries are compared as written, so the same instant in another notation is a change.
     """
-    section = sections.MCP_SERVERS.as_written()
+    section = sections.MCP_SERVERS.read_as(StringType())
     cards = valid_cards(deliveries, section).withColumn("is_new", F.col("ingested_at") >= instant(boundary))
     both_cards = Window.partitionBy(*NATURAL_KEY)
     return (

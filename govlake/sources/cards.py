@@ -57,7 +57,7 @@ def _struct(members: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in members.items()])
 
 
-def document_type(sections: Sequence[Section]) -> StructType:
+def _document_type(sections: Sequence[Section]) -> StructType:
     """The members of a card that hold these sections."""
     fields = {part.name: {field.name: _json_type(field.dataType) for field in part.item_type} for part in sections}
     members = {"agent_id": StringType(), **fields.pop(HEADER.name, {})}
@@ -70,11 +70,11 @@ def document_type(sections: Sequence[Section]) -> StructType:
     return _struct(members)
 
 
-def with_document(deliveries: DataFrame, members: StructType, name: str = "card") -> DataFrame:
-    """Add the payload's members as a struct, which is null unless the payload is a JSON object."""
+def with_document(deliveries: DataFrame, sections: Sequence[Section]) -> DataFrame:
+    """Add the members that hold these sections as `card`, which is null unless the payload is a JSON object."""
     text = _quote_numeric_labels(F.col("payload_json_text"))
     # Filters are not pushed through a generator. Through a projection they would be, each with its own parse.
-    return deliveries.withColumn(name, F.explode(F.array(parse_json(text, members))))
+    return deliveries.withColumn("card", F.explode(F.array(parse_json(text, _document_type(sections)))))
 
 
 def _typed_section(card: Column, section: Section) -> Column:
@@ -104,7 +104,7 @@ def validate_cards(deliveries: DataFrame) -> DataFrame:
         .when(~is_filled(card["agent_id"]), "missing_agent_id")
     )
     return (
-        with_document(deliveries, document_type([HEADER.only("card_version")]))
+        with_document(deliveries, [HEADER.only("card_version")])
         .withColumn("is_valid_json", card.isNotNull() | is_json(F.col("payload_json_text")))
         .select(
             *deliveries.columns,
@@ -122,7 +122,7 @@ def valid_cards(deliveries: DataFrame, *sections: Section) -> DataFrame:
     """The valid deliveries, copies included, with `agent_id`, `payload_hash` and a typed column per section."""
     card = F.col("card")
     return (
-        with_document(deliveries, document_type(sections))
+        with_document(deliveries, sections)
         .where(is_filled(card["agent_id"]))
         .withColumns(
             {
