@@ -2,7 +2,7 @@
 
 No node's neighbours are ever gathered in one place: messages are reduced before each shuffle and the joins can
 be split on a hub. Loops run until nothing changes, however deep the graph is, and cut their lineage with tables
-in the shared checkpoint folder. Callers pass edges that are cheap to read again.
+in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -31,6 +31,16 @@ def _least_label(states: DataFrame, tags: Sequence[str]) -> DataFrame:
     return states.groupBy(*tags, "node").agg(best).select(*tags, "node", "best.*")
 
 
+def with_waiting_steps(edges: DataFrame, starts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The edges with `length` 1, and a loop of length 0 on every node where a search from `starts` can be.
+
+    Joining to these both advances a search and keeps what it has found. That takes only an inner join, which
+    unlike an outer one can be split on a node with very many edges.
+    """
+    places = edges.select(*scope, "dst").union(starts.select(*scope, "node")).distinct()
+    return edges.selectExpr("*", "1 AS length").unionByName(places.selectExpr("*", "dst AS src", "0 AS length"))
+
+
 def _shortcuts(edges: DataFrame, scope: Sequence[str], scratch: Scratch) -> Iterator[DataFrame]:
     """Ever longer edges that stand for paths, so that a long chain can be crossed in logarithmically many hops.
 
@@ -65,27 +75,26 @@ def spread_least_label(
     improved several hops on and touches the settled ones just once. A graph that proves deep gets shortcuts.
     """
     scope = [tag for tag in tags if tag in edges.columns]
-    edges = edges.withColumn("length", F.lit(1))
-    shortcuts = _shortcuts(edges, scope, scratch)
-    stay = F.struct("node", "label", F.lit(False).alias("active"))
-    move = F.struct(F.col("dst").alias("node"), extended.alias("label"), F.lit(True).alias("active"))
-    offers = F.inline(F.when(F.isnull("dst"), F.array(stay)).otherwise(F.array(stay, move)))
+    steps = scratch.keep(with_waiting_steps(edges, labels, scope))
+    shortcuts = _shortcuts(steps.where("length > 0"), scope, scratch)
 
-    def hop(states: DataFrame, links: DataFrame) -> DataFrame:
-        leaving = links.withColumnRenamed("src", "node")
-        return lookup(states, leaving, [*scope, "node"], only_where="active").select(*tags, offers)
+    def hop(states: DataFrame, along: DataFrame) -> DataFrame:
+        leaving = along.withColumnRenamed("src", "node")
+        moved = lookup(states, leaving, [*scope, "node"], "inner").where("active OR length = 0")
+        return moved.select(*tags, F.expr("dst AS node"), extended.alias("label"), F.expr("length > 0 AS active"))
 
     states = labels.select(*tags, "node", "label", F.lit(True).alias("active"))
     for passes in count(1):
-        moving = hop(states.where("active"), edges)
+        moving = hop(states.where("active"), steps)
         for _ in range(_HOPS_PER_PASS - 1):
-            moving = hop(_least_label(moving, tags), edges)
+            moving = hop(_least_label(moving, tags), steps)
         previous, states = states, scratch.keep(_least_label(moving.unionByName(states.where("NOT active")), tags))
         scratch.discard(previous)
         if states.where("active").isEmpty():
             return states.drop("active")
         if passes >= _PASSES_WITHOUT_SHORTCUTS:
-            edges = scratch.keep(edges.unionByName(next(shortcuts)))
+            previous, steps = steps, scratch.keep(steps.unionByName(next(shortcuts)))
+            scratch.discard(previous)
 
 
 def nearest_origins(edges: DataFrame, seeds: DataFrame, tags: Sequence[str], scratch: Scratch) -> DataFrame:
@@ -95,31 +104,6 @@ def nearest_origins(edges: DataFrame, seeds: DataFrame, tags: Sequence[str], scr
     return spread_least_label(edges, labels, tags, further, scratch).select(*tags, "node", "label.*")
 
 
-def reach_within(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
-    """Extend `(origin, node, hops)` rows with `hops >= 1` to all nodes within `max_hops`, keeping the fewest hops.
-
-    Each node is expanded once per origin, so the work follows the number of results and not of paths.
-    """
-    links = edges.withColumnRenamed("src", "node")
-    offers = """inline(if(dst IS NULL,
-        array(struct(node, hops)),
-        array(struct(node, hops), struct(dst AS node, hops + 1 AS hops))))"""
-    reached = seeds.select("origin", "node", "hops")
-    for depth in range(1, max_hops):
-        reached = (
-            lookup(reached, links, ["node"], only_where=f"hops = {depth}")
-            .selectExpr("origin", offers)
-            .groupBy("origin", "node")
-            .agg(F.min("hops").alias("hops"))
-        )
-    return reached
-
-
-def first_hops(edges: DataFrame) -> DataFrame:
-    """Seeds for `reach_within` that start from every node."""
-    return edges.selectExpr("src AS origin", "dst AS node", "1 AS hops")
-
-
 def _label_both_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Add the nodes' `column` as `src_<column>` and `dst_<column>`, dropping edges with an unknown end."""
     for end in ("src", "dst"):
@@ -134,7 +118,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     least hash. The graph shrinks geometrically, so the passes are logarithmic in its size whatever its diameter.
     """
     merges = []
-    edges = edges.where("src != dst")
+    edges = scratch.keep(edges.where("src != dst"))
     for salt in count():
         pairs = edges.selectExpr("explode(array(src, dst)) AS node", "src", "dst")
         nearest = F.expr(
@@ -167,6 +151,7 @@ def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     found = []
     for salt in count():
+        edges = scratch.keep(edges)
         has_way_in = within(edges, edges.selectExpr("dst AS src").distinct())
         edges = scratch.keep(within(has_way_in, edges.selectExpr("src AS dst").distinct()))
         if found and edges.isEmpty():
@@ -184,8 +169,7 @@ def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         )
         found.append(ends.where("ancestor = descendant").selectExpr("node", "ancestor AS component"))
         undecided = ends.where("ancestor != descendant").selectExpr("node", "struct(ancestor, descendant) AS part")
-        uncut = _label_both_ends(edges, undecided, "part").where("src_part = dst_part")
-        edges = scratch.keep(uncut.select("src", "dst"))
+        edges = _label_both_ends(edges, undecided, "part").where("src_part = dst_part").select("src", "dst")
 
 
 def describe_components(members: DataFrame, **totals: Column) -> DataFrame:

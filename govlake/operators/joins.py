@@ -1,34 +1,68 @@
-"""Joins whose left side may hold a hot key."""
+"""Joins on keys of which some may be hot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from govlake.operators.frames import shuffle_partitions
 
-def lookup(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", only_where: str = "true"
-) -> DataFrame:
+TILE_ROWS = 512
+
+
+def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on same-named keys, null matching null, in a form that adaptive execution can split.
 
     Spark splits a skewed join partition only if both sides come straight from a shuffle and the next step does
     not rely on the join's partitioning. A plain join next to an aggregate on the same keys fails both
     conditions. Null-safe keys are partitioned differently from plain ones, so this join meets both.
 
-    Rows for which the SQL condition `only_where` is not true match nothing.
+    A key may be hot in `rows`. Only in an inner join may it be hot in `other` instead.
     """
     renamed = other.withColumnsRenamed({key: f"_other_{key}" for key in keys})
-    matches = F.expr(" AND ".join([*(f"`{key}` <=> `_other_{key}`" for key in keys), f"({only_where})"]))
+    matches = F.expr(" AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys))
     return rows.join(renamed, matches, how).drop(*[f"_other_{key}" for key in keys])
 
 
 def within(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    """The rows that match a row of `scope` in all of its columns."""
+    """The rows that match one of the distinct rows of `scope` in all of its columns."""
     return lookup(rows, scope, scope.columns, "left_semi")
 
 
 def outside(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    """The rows that match no row of `scope` in all of its columns."""
+    """The rows that match none of the distinct rows of `scope` in all of its columns."""
     return lookup(rows, scope, scope.columns, "left_anti")
+
+
+def group_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """`(key, left_rows, right_rows)` for the keys that need more than one tile."""
+    sides = left.selectExpr(key, "1 AS is_left").union(right.selectExpr(key, "0"))
+    sizes = sides.groupBy(key).agg(F.expr("sum(is_left) AS left_rows"), F.expr("sum(1 - is_left) AS right_rows"))
+    return sizes.where(F.greatest("left_rows", "right_rows") > TILE_ROWS)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """An inner join for keys that may be hot on both sides, where the output dwarfs the input.
+
+    The rows of each key in `sizes` are hashed into bands, and every pair of a left and a right band is a tile.
+    Tiles are dealt to the tasks in turn. The sizes may be estimates: they affect the cost and never the result.
+    """
+
+    def bands(side: str) -> Column:
+        return F.expr(f"greatest(ceil({side}_rows / {TILE_ROWS}), 1)")
+
+    def in_tiles(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        banded = lookup(rows, sizes, [key]).select(
+            "*",
+            F.pmod(F.xxhash64(*rows.columns), bands(own)).alias(f"_{own}_band"),
+            F.explode(F.sequence(F.lit(0), bands(opposite) - 1)).alias(f"_{opposite}_band"),
+        )
+        return banded.select(*rows.columns, tile.alias("_tile"), task.alias("_task")).repartitionById(tasks, "_task")
+
+    tasks = shuffle_partitions(left)
+    tile = F.col("_left_band") * bands("right") + F.col("_right_band")
+    task = F.pmod(F.hash(key) + tile, F.lit(tasks)).cast("int")
+    joined = in_tiles(left, "left", "right").join(in_tiles(right, "right", "left"), [key, "_tile", "_task"])
+    return joined.drop("_tile", "_task")

@@ -1,25 +1,61 @@
-"""Counting what lies within a few hops of every node, without listing a hub's reach once per ancestor."""
+"""What lies within a few hops of every node of an edge list with distinct `(src, dst)` rows and no self-loops.
+
+A hub with m ancestors and n descendants joins m x n pairs. Listing them spreads that work over many tasks, and
+counting them avoids it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from govlake.operators.frames import union_all
-from govlake.operators.graph import first_hops, reach_within
-from govlake.operators.joins import lookup
+from govlake.operators.frames import constant_frame, union_all
+from govlake.operators.graph import with_waiting_steps
+from govlake.operators.joins import lookup, tiled_join
 from govlake.sources.scratch import Scratch
 
 HUB_PATHS = 10_000
 _MOST_HUBS = 200
 
 
-def busiest_nodes(edges: DataFrame, least_paths: int) -> list[str]:
-    """The nodes that the most two-edge paths run through. Their choice affects the cost, never the counts."""
-    ends = edges.selectExpr("inline(array(struct(src AS node, true AS leaves), struct(dst AS node, false AS leaves)))")
-    paths = ends.groupBy("node").agg(F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS paths"))
-    busiest = paths.where(F.col("paths") >= least_paths).orderBy(F.desc("paths"), "node").limit(_MOST_HUBS)
-    return [row.node for row in busiest.collect()]
+def _find_hubs(edges: DataFrame, least_paths: int) -> list[Row]:
+    """`(node, ins, outs)` of the nodes on the most short paths. Their choice affects cost and never results."""
+    ends = edges.selectExpr("stack(2, src, 0, dst, 1) AS (node, arrives)")
+    degrees = ends.groupBy("node").agg(F.expr("sum(arrives) AS ins"), F.expr("sum(1 - arrives) AS outs"))
+    paths = F.expr("(ins + 1D) * (outs + 1D)")
+    return degrees.where(paths >= least_paths).orderBy(paths.desc(), "node").head(_MOST_HUBS)
+
+
+def _first_hops(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("src AS origin", "dst AS node", "1 AS hops")
+
+
+def _extend(edges: DataFrame, seeds: DataFrame, max_hops: int, hub_sizes: DataFrame | None = None) -> DataFrame:
+    """Extend `(origin, node, hops)` rows with `hops >= 1` to all nodes within `max_hops`, keeping the fewest hops.
+
+    Each node is expanded once per origin, so the work follows the number of results and not of paths.
+    """
+    steps = with_waiting_steps(edges, seeds).withColumnRenamed("src", "node")
+    reached = seeds.select("origin", "node", "hops")
+    for depth in range(1, max_hops):
+        if hub_sizes is None:
+            moved = lookup(reached, steps, ["node"], "inner")
+        else:
+            moved = tiled_join(reached, steps, "node", hub_sizes)
+        reached = (
+            moved.where(f"hops = {depth} OR length = 0")
+            .groupBy("origin", F.col("dst").alias("node"))
+            .agg(F.expr("min(hops + length) AS hops"))
+        )
+    return reached
+
+
+def pairs_within(edges: DataFrame, max_hops: int, scratch: Scratch, hub_paths: int = HUB_PATHS) -> DataFrame:
+    """`(origin, node, hops)` for every two different nodes with a path of at most `max_hops` edges."""
+    edges = scratch.keep(edges)
+    hubs = _find_hubs(edges, hub_paths)
+    hub_sizes = constant_frame(edges.sparkSession, ["node", "left_rows", "right_rows"], hubs) if hubs else None
+    return _extend(edges, _first_hops(edges), max_hops, hub_sizes).where("origin != node")
 
 
 def count_by_distance(
@@ -27,14 +63,13 @@ def count_by_distance(
 ) -> DataFrame:
     """`(origin, kind, hops, nodes)`: how many other nodes of each kind lie at each shortest distance, exactly.
 
-    `kind` is an expression over `node`, and `edges` are distinct and free of self-loops.
-
-    A hub with m ancestors and n descendants would put m x n pairs into a plain search. Here each origin's
-    search stops at hubs. What lies beyond is searched once per *profile*, the set of hubs and their distances,
-    and all origins with that profile share its counts. The origin's own nodes then correct those counts.
+    `kind` is an expression over `node`. Each origin's search stops at hubs. What lies beyond is searched once per
+    *profile*, the set of hubs and their distances, and all origins with that profile share its counts. The
+    origin's own nodes then correct those counts.
     """
-    hubs = busiest_nodes(edges, hub_paths)
-    near = reach_within(edges.where(~F.col("src").isin(hubs)), first_hops(edges), max_hops).where("origin != node")
+    edges = scratch.keep(edges)
+    hubs = [hub.node for hub in _find_hubs(edges, hub_paths) if hub.ins and hub.outs]
+    near = _extend(edges.where(~F.col("src").isin(hubs)), _first_hops(edges), max_hops).where("origin != node")
     if not hubs:
         return near.groupBy("origin", kind.alias("kind"), "hops").agg(F.count("*").alias("nodes"))
 
@@ -46,7 +81,7 @@ def count_by_distance(
         )
     )
     seeds = profiles.select("profile", "entries").distinct().selectExpr("profile AS origin", "inline(entries)")
-    beyond = scratch.keep(reach_within(edges, seeds, max_hops).toDF("profile", "node", "shared_hops"))
+    beyond = scratch.keep(_extend(edges, seeds, max_hops).toDF("profile", "node", "shared_hops"))
     profiles = profiles.drop("entries")
 
     shared = beyond.groupBy("profile", kind.alias("kind"), F.col("shared_hops").alias("hops")).count()

@@ -15,15 +15,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from govlake.operators.frames import spread
-from govlake.operators.joins import lookup
+from govlake.operators.joins import group_sizes, lookup, tiled_join
 from govlake.operators.sequences import count_before, look_back, measure_keys
 from govlake.sources.scratch import Scratch
 
 _MOST_ITEMS_PER_SIGNATURE = 3
 # A longer prefix has too many k-subsets; such a set is matched on single items instead.
 _LONGEST_COMBINED_PREFIX = 12
-_TILE_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -45,15 +43,6 @@ def distinct_sets(memberships: DataFrame, least_size: int, scratch: Scratch) ->
     return Sets(owners, scratch.keep(lookup(members, examples, ["owner"], "inner").drop("owner")), least_size)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, right_id: str) -> DataFrame:
-    """A many-to-many join in which a large group's output is cut into tiles that spread over all tasks."""
-    tiles = right.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("_tiles"))
-    once = lookup(right, tiles, [key], "inner").withColumn("_tile", F.pmod(F.xxhash64(right_id), "_tiles"))
-    everywhere = lookup(left, tiles, [key], "inner").withColumn("_tile", F.expr("explode(sequence(0L, _tiles - 1))"))
-    tile = [key, "_tile"]
-    return spread(everywhere.drop("_tiles"), *tile).join(once.drop("_tiles"), tile).drop("_tile")
-
-
 def _share_of_size(share: Fraction) -> Column:
     """`ceil(share * size)` without floating point."""
     return F.expr(f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
@@ -95,7 +84,7 @@ def similar_sets(sets: Sets, threshold: float, scratch: Scratch) -> DataFrame:
     smaller = _signatures(ranked, size - _share_of_size(of_smaller), k, narrow, size >= ceil(of_larger * wide_from))
     sides = larger.toDF("set_a", "size_a", "signature"), smaller.toDF("set_b", "size_b", "signature")
     candidates = (
-        tiled_join(*sides, "signature", "set_b")
+        tiled_join(*sides, "signature", group_sizes(*sides, "signature"))
         .where("size_a > size_b OR (size_a = size_b AND set_a > set_b)")
         .where(F.col("size_b") * of_larger.denominator >= F.col("size_a") * of_larger.numerator)
         .drop("signature")
@@ -120,9 +109,10 @@ def similar_owners(memberships: DataFrame, threshold: float, least_size: int, sc
     copied = sets.owners.groupBy("set_id", "size").count().where("count > 1")
     equal = copied.selectExpr("set_id AS set_a", "set_id AS set_b", "size AS shared", "size AS total")
     matches = similar_sets(sets, threshold, scratch).unionByName(equal)
-    left = lookup(sets.owners.selectExpr("set_id AS set_a", "owner AS one"), matches, ["set_a"], "inner")
+    left = scratch.keep(lookup(sets.owners.selectExpr("set_id AS set_a", "owner AS one"), matches, ["set_a"], "inner"))
+    right = sets.owners.selectExpr("set_id AS set_b", "owner AS other")
     return (
-        tiled_join(left, sets.owners.selectExpr("set_id AS set_b", "owner AS other"), "set_b", "other")
+        tiled_join(left, right, "set_b", group_sizes(left, right, "set_b"))
         .where("set_a != set_b OR one < other")
         .selectExpr("least(one, other) AS owner_a", "greatest(one, other) AS owner_b", "shared", "total")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from time import sleep
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from govlake.model.tables import LAYERS, PUBLISHED, Table
 from govlake.operators.frames import constant_frame, union_all
-from govlake.session import run_together
+from govlake.session import Result, run_together
+from govlake.sources.folders import Folder
 from govlake.sources.lake import DAY, Lake
 
 log = logging.getLogger(__name__)
@@ -75,6 +77,7 @@ class Catalog:
         partitioning = f"PARTITIONED BY ({DAY} date)" if table.day_of else ""
         properties = {"lake_root": self.lake.root.uri, "partition_source": table.day_of}
         settings = ", ".join(f"{key} = {_quoted(value)}" for key, value in properties.items() if value)
+        self._retry(Folder(self.lake.spark, self.lake.location(table)).create)
         self._execute(
             f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet OPTIONS (compression = 'snappy')
             {partitioning} LOCATION {_quoted(self.lake.location(table))} TBLPROPERTIES ({settings})"""
@@ -90,7 +93,7 @@ class Catalog:
     def _execute(self, statement: str) -> DataFrame:
         return self._retry(partial(self.lake.spark.sql, statement))
 
-    def _retry(self, step):
+    def _retry(self, step: Callable[[], Result]) -> Result:
         for attempt in range(1, self.attempts):
             try:
                 return step()

@@ -10,6 +10,7 @@ from govlake.model.tables import AGENT, NATURAL_KEY
 from govlake.operators import graph
 from govlake.operators.frames import not_null
 from govlake.operators.joins import lookup
+from govlake.operators.reach import pairs_within
 from govlake.reports.lineage import by_data_class
 from govlake.sources.scratch import Scratch
 
@@ -32,9 +33,7 @@ def delegation_links(tools: DataFrame, agents: DataFrame) -> DataFrame:
 
 def delegation_reach(links: DataFrame, max_hops: int = 5) -> DataFrame:
     """Every other agent that an agent can hand work to within `max_hops` links, with the fewest links."""
-    edges = Scratch(links.sparkSession).keep(links)
-    reached = graph.reach_within(edges, graph.first_hops(edges), max_hops)
-    return reached.where("origin != node").toDF(AGENT, "delegate_internal_id", "hops")
+    return pairs_within(links, max_hops, Scratch(links.sparkSession)).toDF(AGENT, "delegate_internal_id", "hops")
 
 
 def delegated_sensitive_access(links: DataFrame, flows: DataFrame) -> DataFrame:
@@ -54,6 +53,6 @@ def delegated_sensitive_access(links: DataFrame, flows: DataFrame) -> DataFrame:
 def delegation_rings(links: DataFrame) -> DataFrame:
     """The agents in each ring, a largest group of two or more that can all pass work to each other."""
     scratch = Scratch(links.sparkSession)
-    members = graph.strong_components(scratch.keep(links), scratch)
+    members = graph.strong_components(links, scratch)
     rings = graph.describe_components(members).where("size > 1")
     return rings.selectExpr(f"node AS {AGENT}", "least_node AS ring_id", "size AS ring_size")

@@ -9,7 +9,7 @@ from govlake.model.tables import AGENT, DATA_CLASSES, SENSITIVITY_FLAGS
 from govlake.operators import graph
 from govlake.operators.frames import not_null
 from govlake.operators.latest import latest
-from govlake.operators.reach import HUB_PATHS, count_by_distance
+from govlake.operators.reach import count_by_distance
 from govlake.sources.scratch import Scratch
 
 _ENDS = ("source_object_id", "target_object_id")
@@ -68,11 +68,11 @@ def sensitive_data_reach(flows: DataFrame) -> DataFrame:
     seeds = by_data_class(flows.where(not_null(*_ENDS))).selectExpr(
         "data_class", "target_object_id AS node", "1 AS hops", "source_object_id AS origin"
     )
-    reached = graph.nearest_origins(scratch.keep(_edges(flows)), seeds, ["data_class"], scratch)
+    reached = graph.nearest_origins(_edges(flows), seeds, ["data_class"], scratch)
     return reached.toDF("data_class", "object_id", "hops", "origin_object_id")
 
 
-def fault_impact(flows: DataFrame, radius: int = 5, hub_paths: int = HUB_PATHS) -> DataFrame:
+def fault_impact(flows: DataFrame, radius: int = 5) -> DataFrame:
     """For each object that feeds a flow, the objects within `radius` hops and the agents that run those flows."""
     scratch = Scratch(flows.sparkSession)
     complete = flows.where(not_null(*_ENDS))
@@ -81,9 +81,8 @@ def fault_impact(flows: DataFrame, radius: int = 5, hub_paths: int = HUB_PATHS)
     edges = complete.selectExpr(
         "'o' || source_object_id AS src", f"explode(array('o' || target_object_id, 'a' || {AGENT})) AS dst"
     )
-    edges = scratch.keep(edges.where("src != dst").distinct())
     counts = (
-        count_by_distance(edges, radius, F.substring("node", 1, 1), scratch, hub_paths)
+        count_by_distance(edges.where("src != dst").distinct(), radius, F.substring("node", 1, 1), scratch)
         .groupBy(F.expr("substring(origin, 2) AS object_id"))
         .agg(
             F.expr("sum(nodes) FILTER (WHERE kind = 'o' AND hops = 1) AS direct_object_count"),
@@ -104,7 +103,7 @@ def data_estates(flows: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.bool_or(F.greatest(*SENSITIVITY_FLAGS, F.lit(False))).alias("is_sensitive"))
     )
-    members = objects.join(graph.connected_components(scratch.keep(_edges(flows)), scratch), "node", "left")
+    members = objects.join(graph.connected_components(_edges(flows), scratch), "node", "left")
     members = scratch.keep(members.withColumn("component", F.coalesce("component", "node")))
     return graph.describe_components(members, has_sensitive_data=F.bool_or("is_sensitive")).selectExpr(
         "node AS object_id", "least_node AS component_id", "size AS component_size", "has_sensitive_data"

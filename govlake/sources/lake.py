@@ -157,7 +157,6 @@ class Lake:
 
     def publish_as(self, table: Table, catalog_name: str) -> None:
         """Keep a catalog table's partitions in step with the stored days, now and after each write."""
-        Folder(self.spark, self.location(table)).create()
         self._catalog_names[table] = catalog_name
         if not self.is_unused(table):
             self._update_catalog(table)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from govlake.operators import graph
-from govlake.operators.reach import count_by_distance
+from govlake.operators.reach import count_by_distance, pairs_within
 from govlake.sources.scratch import Scratch
 from tests.building import frame
 from tests.comparing import bag
@@ -72,11 +72,13 @@ def test_nearest_origins(spark, scratch, name):
     assert bag(result) == bag([(*key, *value) for key, value in best.items()])
 
 
-def test_reach_within_keeps_the_fewest_hops(spark):
-    edges = edge_frame(spark, GRAPHS["tangle"])
+@pytest.mark.parametrize("hub_paths", [4, 10**6])
+def test_pairs_have_their_fewest_hops(spark, scratch, monkeypatch, hub_paths):
+    monkeypatch.setattr("govlake.operators.joins.TILE_ROWS", 1)
+    edges = edge_frame(spark, GRAPHS["tangle"]).where("src != dst")
     reach = distances(GRAPHS["tangle"])
     expected = [(origin, node, hops) for origin in reach for node, hops in reach[origin].items() if 0 < hops <= 4]
-    assert bag(graph.reach_within(edges, graph.first_hops(edges), 4).where("origin != node")) == bag(expected)
+    assert bag(pairs_within(edges, 4, scratch, hub_paths)) == bag(expected)
 
 
 @pytest.mark.parametrize("hub_paths", [1, 6, 100, 10**6])

@@ -1,9 +1,10 @@
 """A key that holds a third of all rows must not end up in one task."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from govlake.operators.frames import number_copies
-from govlake.operators.joins import lookup
+from govlake.operators.joins import group_sizes, lookup, tiled_join
 from govlake.operators.latest import latest
 from govlake.operators.sequences import Previous, collapse_runs, count_before, look_back, measure_keys
 from tests.building import settings
@@ -52,6 +53,19 @@ def test_lookup_is_split_even_between_aggregates_on_its_key(spark, capsys):
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.expr("sum(newest - id)")), capsys)
 
 
+@pytest.mark.parametrize("left_rows, right_rows", [(3000, 3000), (30_000, 1), (1, 30_000)])
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_a_tiled_join_spreads_the_output_of_one_key(spark, left_rows, right_rows, broadcast_limit):
+    left = spark.range(0, left_rows, 1, 1).selectExpr("string(id < 0) AS key", "id AS one")
+    right = spark.range(0, right_rows, 1, 1).selectExpr("string(id < 0) AS key", "id AS other")
+    pairs = tiled_join(left, right, "key", group_sizes(left, right, "key"))
+    limits = {"autoBroadcastJoinThreshold": broadcast_limit, "adaptive.coalescePartitions.minPartitionSize": "1m"}
+    with settings(spark, limits):
+        per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == left_rows * right_rows
+    assert max(per_task) < 0.3 * sum(per_task)
+
+
 def test_latest_is_reduced_before_the_shuffle(spark, capsys):
     plan = final_plan(latest(skewed(spark), ["key"], ["id", "value"]), capsys)
     assert "partial_max" in plan and "Window" not in plan
