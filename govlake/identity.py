@@ -28,6 +28,11 @@ def registry(agents: DataFrame) -> DataFrame:
     return agents.where(not_null(*NATURAL_KEY, AGENT)).groupBy(*NATURAL_KEY).agg(F.min(AGENT).alias(STORED_ID))
 
 
+def underivable_ids(agents: DataFrame) -> DataFrame:
+    """The part of the registry that `with_internal_ids` needs: ids that were issued elsewhere. It is often empty."""
+    return registry(agents).where(F.col(STORED_ID) != derived_id())
+
+
 def with_stored_ids(rows: DataFrame, registered: DataFrame) -> DataFrame:
     """Add `stored_internal_id` from a registry; it is null for agents that are not in it."""
     return lookup(rows, registered, NATURAL_KEY)

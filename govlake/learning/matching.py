@@ -1,14 +1,16 @@
 """Recognising one real agent that is registered in several source systems under different ids.
 
 No single clue is enough: names are generic, one person owns many agents, and tool sets are copied from
-templates. Two registrations in different systems match when two of these three clues agree:
+templates. Two registrations in different systems match if they have
 
-* the name, ignoring case, punctuation, word order and remarks in brackets;
-* the owner, compared in the same way;
-* the footprint, which is the set of tools and data objects, to a given Jaccard similarity.
+* the same owner, and nearly the same name, tools or data objects; or
+* the same name, and nearly the same tools or data objects.
 
-An entity is a group of registrations connected by matches. Registrations are linked through the groups that
-they share and never pairwise, so a thousand lookalikes cost a thousand links.
+Names and owners are compared as sets of words, ignoring case and remarks in brackets. Two sets are nearly the same
+if each has at most one member that the other lacks and they share at least two; equal one-word names also count.
+
+An entity is a group of registrations connected by matches. Every rule comes down to sharing a key, so
+registrations are linked through their keys and never compared in pairs, however many of them look alike.
 """
 
 from __future__ import annotations
@@ -17,91 +19,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govlake import facts
+from govlake.functions.hashing import record_hash
 from govlake.functions.text import words
 from govlake.model.tables import AGENT, NATURAL_KEY
 from govlake.operators import graph
 from govlake.operators.frames import not_null, union_all
-from govlake.operators.joins import lookup, within
-from govlake.operators.similarity import distinct_sets, similar_sets
+from govlake.operators.joins import lookup
+from govlake.operators.similarity import near_digests
 from govlake.sources.scratch import Scratch
 
-_LEAST_FOOTPRINT = 2
-
+_LEAST_SHARED = 2
 
-def _comparable(text: str) -> Column:
-    tokens = F.sort_array(words(F.regexp_replace(text, r"\([^()]*\)|\[[^\[\]]*\]", " ")))
-    return F.when(F.size(tokens) > 0, F.array_join(tokens, " "))
 
+def _word_set(text: str) -> Column:
+    return F.sort_array(F.array_distinct(words(F.regexp_replace(text, r"\([^()]*\)|\[[^\[\]]*\]", " "))))
 
-def _footprints(tools: DataFrame, flows: DataFrame) -> DataFrame:
-    objects = flows.selectExpr(AGENT, "explode(array(source_object_id, target_object_id)) AS object_id")
-    assets = [
-        tools.selectExpr(AGENT, "'tool ' || tool_id AS asset"),
-        objects.selectExpr(AGENT, "'object ' || object_id AS asset"),
-    ]
-    return union_all(assets).where(not_null(AGENT, "asset"))
 
-
-def _links(registrations: DataFrame, footprints: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """Edges, each with its `rule`, from agents to the groups they belong to and between similar groups."""
-    clues = registrations.selectExpr(
-        AGENT, "source_system", "stack(2, 'name', name_key, 'owner', owner_key) AS (clue, value)"
-    )
-    # Each asset is tagged with the name or the owner, so only footprints that share one can be similar.
-    memberships = lookup(footprints, clues.where(not_null("value")), [AGENT], "inner").selectExpr(
-        f"struct({AGENT}, source_system, clue || '+footprint' AS rule) AS owner",
-        "concat_ws('/', clue, value, asset) AS item",
-    )
-    sets = distinct_sets(scratch.keep(memberships), _LEAST_FOOTPRINT, scratch)
-    namesakes = registrations.where(not_null("name_key", "owner_key")).selectExpr(
-        AGENT, "source_system", "'name+owner' AS rule", "name_key || '/' || owner_key AS set_id"
-    )
-    members = sets.owners.select("owner.*", "set_id").unionByName(namesakes)
-
-    systems = members.groupBy("set_id").agg(F.expr("array(min(source_system), max(source_system)) AS systems"))
-    similar = similar_sets(sets, threshold, scratch)
-    for side in ("a", "b"):
-        similar = lookup(similar, systems.toDF(f"set_{side}", f"systems_{side}"), [f"set_{side}"], "inner")
-    bridges = scratch.keep(similar.where("size(array_union(systems_a, systems_b)) > 1").select("set_a", "set_b"))
-    across_systems = union_all(
+def _match_keys(registrations: DataFrame, tools: DataFrame, flows: DataFrame) -> DataFrame:
+    """Each registration's keys, with their `rule`. Two registrations meet a rule exactly if they share a key."""
+    members = union_all(
         [
-            systems.where("systems[0] != systems[1]").select("set_id"),
-            bridges.selectExpr("explode(array(set_a, set_b)) AS set_id"),
+            registrations.selectExpr(AGENT, "'name' AS facet", "explode(name_words) AS item"),
+            tools.selectExpr(AGENT, "'tools' AS facet", "tool_id AS item"),
+            flows.selectExpr(AGENT, "'data' AS facet", "explode(array(source_object_id, target_object_id)) AS item"),
         ]
     )
-    matched = within(members, across_systems.distinct())
-    return union_all(
-        [
-            matched.selectExpr(f"'agent ' || {AGENT} AS src", "'group ' || set_id AS dst", "rule"),
-            bridges.selectExpr("'group ' || set_a AS src", "'group ' || set_b AS dst"),
-        ]
+    digests = near_digests(members.where(not_null(AGENT, "item")), [AGENT, "facet"])
+    telling = digests.where(f"size >= {_LEAST_SHARED} OR (facet = 'name' AND is_whole)")
+    clues = registrations.where(not_null("source_system")).selectExpr(
+        AGENT, "source_system", "stack(2, 'name', name_words, 'owner', owner_words) AS (clue, clue_words)"
+    )
+    return (
+        lookup(telling, clues.where("size(clue_words) > 0"), [AGENT], "inner")
+        .where("clue != facet")
+        .withColumn("rule", F.concat_ws("+", "clue", "facet"))
+        .select(AGENT, "source_system", "rule", F.unhex(record_hash("rule", "clue_words", "digest")).alias("key"))
+    )
+
+
+def _links(keys: DataFrame) -> DataFrame:
+    """An edge from each holder of a key that occurs in several source systems to the key's least holder."""
+    holders = keys.groupBy("key").agg(
+        F.min(AGENT).alias("dst"), F.expr("min(source_system) != max(source_system) AS spans_systems")
     )
+    return lookup(keys, holders.where("spans_systems"), ["key"], "inner").selectExpr(f"{AGENT} AS src", "dst", "rule")
 
 
-def match_agents(
-    agents: DataFrame, identifications: DataFrame, tools: DataFrame, flows: DataFrame, threshold: float = 0.5
-) -> DataFrame:
+def match_agents(agents: DataFrame, identifications: DataFrame, tools: DataFrame, flows: DataFrame) -> DataFrame:
     """Every current agent with its entity, named after its least member, and the rules that it `matched_on`."""
     scratch = Scratch(agents.sparkSession)
     registrations = scratch.keep(
         facts.current_version(agents, *NATURAL_KEY, "agent_name")
         .join(facts.current_version(identifications, "owner"), AGENT, "left")
-        .withColumns({"name_key": _comparable("agent_name"), "owner_key": _comparable("owner")})
-    )
-    placed = registrations.where(not_null("source_system"))
-    links = scratch.keep(_links(placed, _footprints(tools, flows), threshold, scratch))
-    rules = links.groupBy(F.col("src").alias("node")).agg(F.sort_array(F.collect_set("rule")).alias("matched_on"))
-    members = (
-        registrations.withColumn("node", F.expr(f"'agent ' || {AGENT}"))
-        .join(graph.connected_components(links.select("src", "dst"), scratch), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+        .withColumns({"name_words": _word_set("agent_name"), "owner_words": _word_set("owner")})
     )
+    links = scratch.keep(_links(scratch.keep(_match_keys(registrations, tools, flows))))
+    rules = links.groupBy(F.col("src").alias(AGENT)).agg(F.sort_array(F.collect_set("rule")).alias("matched_on"))
+    components = graph.connected_components(links.select("src", "dst"), scratch).withColumnRenamed("node", AGENT)
+    members = registrations.join(components, AGENT, "left").withColumn("component", F.coalesce("component", AGENT))
     entities = members.groupBy("component").agg(
         F.min(AGENT).alias("entity_id"),
         F.count("*").alias("registration_count"),
         F.count_distinct("source_system").alias("source_system_count"),
     )
-    return lookup(members.join(rules, "node", "left"), entities, ["component"]).select(
+    return lookup(members.join(rules, AGENT, "left"), entities, ["component"]).select(
         AGENT,
         *NATURAL_KEY,
         "agent_name",

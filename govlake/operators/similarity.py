@@ -1,6 +1,6 @@
 """Exact Jaccard similarity join over sets stored as `(owner, item)` rows.
 
-Owners with identical sets are first collapsed into one set. Candidates then come from prefix filtering (Xiao et
+Identical sets are first collapsed by a 128-bit digest. Candidates then come from prefix filtering (Xiao et
 al., 2008) with extended prefixes (Wang, Li and Feng, 2012): with items ordered from rare to common, two similar
 sets must have k items in common among their first few. Joining on such k-subsets keeps popular items from pairing
 up everyone who has them. No item or candidate is dropped, so every qualifying pair is found.
@@ -8,7 +8,7 @@ up everyone who has them. No item or candidate is dropped, so every qualifying p
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from fractions import Fraction
 from math import ceil
 
@@ -19,28 +19,30 @@ from govlake.operators.joins import group_sizes, lookup, tiled_join
 from govlake.operators.sequences import count_before, look_back, measure_keys
 from govlake.sources.scratch import Scratch
 
+_DIGEST = "concat_ws(':', size, hex(high), hex(low))"
 _MOST_ITEMS_PER_SIGNATURE = 3
 # A longer prefix has too many k-subsets; such a set is matched on single items instead.
 _LONGEST_COMBINED_PREFIX = 12
 
 
-@dataclass(frozen=True)
-class Sets:
-    """`owners` has `(owner, set_id, size)`; `items` has `(set_id, size, item)` once for each distinct set."""
+def _digested(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each set's `size` and two 64-bit sums, `high` and `low`, from which an item can be taken out again."""
+    sums = "count(*) AS size", "bit_xor(xxhash64(0, item)) AS high", "bit_xor(xxhash64(1, item)) AS low"
+    return members.groupBy(*keys).agg(*map(F.expr, sums))
 
-    owners: DataFrame
-    items: DataFrame
-    least_size: int
 
+def near_digests(memberships: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `size` and `digest` of each key's set of `item`s, once whole (`is_whole`) and once without each item.
 
-def distinct_sets(memberships: DataFrame, least_size: int, scratch: Scratch) -> Sets:
-    """Group the owners of at least `least_size` items by their set, identified by a 128-bit digest."""
-    members = memberships.select("owner", "item").distinct()
-    digest = F.expr("concat_ws(':', count(*), hex(bit_xor(xxhash64(0, item))), hex(bit_xor(xxhash64(1, item))))")
-    sized = members.groupBy("owner").agg(digest.alias("set_id"), F.count("*").alias("size"))
-    owners = scratch.keep(sized.where(F.col("size") >= least_size))
-    examples = owners.groupBy("set_id", "size").agg(F.min("owner").alias("owner"))
-    return Sets(owners, scratch.keep(lookup(members, examples, ["owner"], "inner").drop("owner")), least_size)
+    Two sets share a digest exactly if each has at most one item that the other lacks.
+    """
+    members = memberships.select(*keys, "item").distinct()
+    whole = _digested(members, keys)
+    reduced = lookup(members, whole, keys, "inner").selectExpr(
+        *keys, "size - 1", "high ^ xxhash64(0, item)", "low ^ xxhash64(1, item)", "false"
+    )
+    variants = whole.withColumn("is_whole", F.lit(True)).union(reduced)
+    return variants.selectExpr(*keys, "size", "is_whole", f"{_DIGEST} AS digest")
 
 
 def _share_of_size(share: Fraction) -> Column:
@@ -63,19 +65,17 @@ def _signatures(ranked: DataFrame, spare: Column, k: int, combined: Column, sing
     return subsets.drop("rest").unionByName(singles.selectExpr("set_id", "size", "xxhash64(item) AS signature"))
 
 
-def similar_sets(sets: Sets, threshold: float, scratch: Scratch) -> DataFrame:
+def _similar_sets(items: DataFrame, threshold: float, least_size: int, scratch: Scratch) -> DataFrame:
     """`(set_a, set_b, shared, total)` once for each two different sets with `shared / total >= threshold`."""
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
     # The least share of its items that the larger, and the smaller, of two similar sets has in common with the other.
     of_larger = Fraction(threshold).limit_denominator(10_000)
     of_smaller = 2 * of_larger / (1 + of_larger)
-    k = min(_MOST_ITEMS_PER_SIGNATURE, ceil(of_smaller * max(sets.least_size, 1)))
+    k = min(_MOST_ITEMS_PER_SIGNATURE, ceil(of_smaller * max(least_size, 1)))
     wide_from = ceil((_LONGEST_COMBINED_PREFIX - k + 1) / max(1 - of_larger, Fraction(1, 10_000)))
 
-    frequency = sets.items.groupBy("item").agg(F.count("*").alias("frequency"))
-    by_rarity = lookup(sets.items, frequency, ["item"], "inner")
-    per_set = measure_keys(sets.items, "set_id")
+    frequency = items.groupBy("item").agg(F.count("*").alias("frequency"))
+    by_rarity = lookup(items, frequency, ["item"], "inner")
+    per_set = measure_keys(items, "set_id")
     ranked = scratch.keep(look_back(by_rarity, per_set, ["frequency", "item"], rank=count_before()))
 
     size = F.col("size")
@@ -101,16 +101,23 @@ def similar_sets(sets: Sets, threshold: float, scratch: Scratch) -> DataFrame:
 
 
 def similar_owners(memberships: DataFrame, threshold: float, least_size: int, scratch: Scratch) -> DataFrame:
-    """`(owner_a, owner_b, shared, total)`, the lesser owner first, for each two owners with similar or equal sets.
+    """`(owner_a, owner_b, shared, total)`, the lesser owner first, wherever `shared / total >= threshold`.
 
-    Owners are paired only in the last step, where every pair is a row of the result.
+    Only owners of at least `least_size` items take part. They are paired only in the last step, where every pair
+    is a row of the result.
     """
-    sets = distinct_sets(memberships, least_size, scratch)
-    copied = sets.owners.groupBy("set_id", "size").count().where("count > 1")
-    equal = copied.selectExpr("set_id AS set_a", "set_id AS set_b", "size AS shared", "size AS total")
-    matches = similar_sets(sets, threshold, scratch).unionByName(equal)
-    left = scratch.keep(lookup(sets.owners.selectExpr("set_id AS set_a", "owner AS one"), matches, ["set_a"], "inner"))
-    right = sets.owners.selectExpr("set_id AS set_b", "owner AS other")
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    members = memberships.select("owner", "item").distinct()
+    large_enough = _digested(members, ["owner"]).where(F.col("size") >= least_size)
+    owners = scratch.keep(large_enough.selectExpr("owner", f"{_DIGEST} AS set_id", "size"))
+    sets = owners.groupBy("set_id", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("copies"))
+    items = scratch.keep(lookup(members, sets, ["owner"], "inner").select("set_id", "size", "item"))
+
+    equal = sets.where("copies > 1").selectExpr("set_id AS set_a", "set_id AS set_b", "size AS shared", "size AS total")
+    matches = _similar_sets(items, threshold, least_size, scratch).unionByName(equal)
+    left = scratch.keep(lookup(owners.selectExpr("set_id AS set_a", "owner AS one"), matches, ["set_a"], "inner"))
+    right = owners.selectExpr("set_id AS set_b", "owner AS other")
     return (
         tiled_join(left, right, "set_b", group_sizes(left, right, "set_b"))
         .where("set_a != set_b OR one < other")

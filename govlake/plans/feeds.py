@@ -57,8 +57,9 @@ def read_assessments_with_source_system(lake: Lake) -> DataFrame:
 
 
 def fill_missing_ids(feed: DataFrame, registered: DataFrame) -> DataFrame:
-    """Give rows without an internal id the one that their agent is registered with, if any."""
-    return with_stored_ids(feed, registered).withColumn(AGENT, F.coalesce(AGENT, STORED_ID)).drop(STORED_ID)
+    """Give rows without an internal id the one that their agent is registered with; only they are joined."""
+    filled = with_stored_ids(feed.where(F.isnull(AGENT)), registered).withColumn(AGENT, F.col(STORED_ID))
+    return feed.where(F.isnotnull(AGENT)).unionByName(filled.drop(STORED_ID))
 
 
 def append_events(lake: Lake, feed: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from govlake import __version__
 from govlake.model.tables import INGESTION_LOG, RAW_CARDS
-from govlake.operators.joins import within
+from govlake.operators.joins import outside, within
 from govlake.sources.card_files import read_card_files, read_card_lines
 from govlake.sources.cards import validate_cards
 from govlake.sources.lake import Lake
@@ -16,23 +16,25 @@ from govlake.sources.scratch import Scratch
 RUN_KEY = ("ingestion_run_id", "source_system")
 
 
-def _land_distinct(lake: Lake, deliveries: DataFrame) -> None:
-    lake.append(RAW_CARDS, validate_cards(lake.unseen(RAW_CARDS, deliveries, ["ingest_id"])))
+def _land(lake: Lake, deliveries: DataFrame, has_copies: bool) -> None:
+    landed = lake.stored_keys(RAW_CARDS, deliveries, ["ingest_id"])
+    unique = deliveries.dropDuplicates(["ingest_id"]) if has_copies else deliveries
+    lake.append(RAW_CARDS, validate_cards(outside(unique, landed)))
 
 
 def land_cards(lake: Lake, deliveries: DataFrame) -> None:
     """Validate and store each delivery that has not landed before. Failed cards are kept with their reason."""
-    _land_distinct(lake, deliveries.dropDuplicates(["ingest_id", "ingested_at"]))
+    _land(lake, deliveries, has_copies=True)
 
 
 def land_card_files(lake: Lake, folder: str, run_id: str) -> None:
     """Land a drop folder that holds one card per file."""
-    _land_distinct(lake, read_card_files(lake.spark, folder, run_id))
+    _land(lake, read_card_files(lake.spark, folder, run_id), has_copies=False)
 
 
 def land_card_lines(lake: Lake, folder: str, run_id: str) -> None:
     """Land a drop folder whose files hold one card per line."""
-    _land_distinct(lake, read_card_lines(lake.spark, folder, run_id))
+    _land(lake, read_card_lines(lake.spark, folder, run_id), has_copies=False)
 
 
 def summarize_runs(landed: DataFrame, job_name: str, job_version: str = __version__) -> DataFrame:

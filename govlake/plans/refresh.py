@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from govlake.functions.risk import DEFAULT_POLICY, RiskPolicy
-from govlake.identity import registry, with_internal_ids
+from govlake.identity import underivable_ids, with_internal_ids
 from govlake.model import tables
 from govlake.plans.catalog import Catalog
 from govlake.plans.feeds import append_events, load_assessments
@@ -41,7 +41,7 @@ def refresh(
 
     with Scratch(spark) as scratch:
         # The card load rewrites `agents` while the other feeds are loading, so they look up ids in a copy.
-        registered = scratch.keep(registry(lake.read(tables.AGENTS)))
+        registered = scratch.keep(underivable_ids(lake.read(tables.AGENTS)))
         run_together(
             spark,
             [

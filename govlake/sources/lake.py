@@ -90,19 +90,18 @@ class Lake:
         writer.mode("append").save(self.location(table))
         self._update_catalog(table)
 
-    def unseen(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored yet.
+    def stored_keys(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored keys that these rows could repeat.
 
         A key must always come with the same partition timestamp, so that only the batch's days need searching.
         """
-        if self.is_unused(table):
-            return rows
-        days = days_in(table, rows) if table.day_of else None
-        return outside(rows, self.read(table, days).select(*keys))
+        can_prune = table.day_of and not self.is_unused(table)
+        return self.read(table, days_in(table, rows) if can_prune else None).select(*keys)
 
     def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append one row for each key that is not stored yet. Rows that share a key must be copies."""
-        self.append(table, self.unseen(table, conform(rows, table.schema), keys).distinct())
+        rows = conform(rows, table.schema)
+        self.append(table, outside(rows.distinct(), self.stored_keys(table, rows, keys)))
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[str]) -> None:
         """Make the rows, which must lie on these days, all that those days hold."""

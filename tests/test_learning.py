@@ -93,23 +93,44 @@ def test_the_scorecard_tends_to_agree_with_assessors(spark):
     assert both.stat.corr("blended_risk_score", "assessed") > 0.6
 
 
+def matched(spark, people: dict, typed=lambda text: text):
+    current = [
+        {AGENT: agent, "is_current": True, "source_system": row["system"]}
+        | {"agent_name": typed(row["name"]), "owner": typed(row["owner"])}
+        for agent, row in people.items()
+    ]
+    tools = [{AGENT: agent, "tool_id": tool} for agent, row in people.items() for tool in row["tools"]]
+    flows = [{AGENT: agent, "target_object_id": item} for agent, row in people.items() for item in row["data"]]
+    return matching.match_agents(
+        frame(spark, tables.AGENTS, current * 2),
+        frame(spark, tables.IDENTIFICATIONS, current),
+        frame(spark, tables.TOOLS, tools + tools[::3]),
+        frame(spark, tables.DATA_SOURCES, flows),
+    )
+
+
 def test_matching_equals_a_comparison_of_all_pairs(spark):
     chance, people = random.Random(5), {}
     for real in range(80):
-        assets = {f"{real % 20}-{number}" for number in range(6)}
+        assets = [f"{real % 20}-{number}" for number in range(5)]
         for copy in range(chance.randint(1, 4)):
             people[f"{real:02}-{copy}"] = {
                 "system": chance.choice(["north", "south", "east", None]),
-                "name": chance.choice([f"helper {real % 9}"] * 3 + ["renamed", None]),
+                "name": chance.choice([f"helper {real % 9}"] * 3 + [f"helper {real % 9} two", "renamed", None]),
                 "owner": chance.choice([f"team {real % 7}"] * 3 + [f"team {real}x", None]),
-                "assets": set(chance.sample(sorted(assets), chance.randint(0, 6))),
+                "tools": set(chance.sample(assets, chance.randint(0, 5))),
+                "data": set(chance.sample(assets, chance.randint(0, 5))),
             }
 
+    def are_near(mine, theirs):
+        return len(mine - theirs) <= 1 and len(theirs - mine) <= 1 and len(mine & theirs) >= 2
+
     def is_match(one, other):
-        same = sum(one[clue] is not None and one[clue] == other[clue] for clue in ("name", "owner"))
-        mine, theirs = one["assets"], other["assets"]
-        alike = min(len(mine), len(theirs)) >= 2 and 2 * len(mine & theirs) >= len(mine | theirs)
-        return len({one["system"], other["system"]} - {None}) == 2 and same + alike >= 2
+        name, owner = (one[clue] is not None and one[clue] == other[clue] for clue in ("name", "owner"))
+        near_name = name or are_near(*(set((row["name"] or "").split()) for row in (one, other)))
+        near_assets = are_near(one["tools"], other["tools"]) or are_near(one["data"], other["data"])
+        apart = len({one["system"], other["system"]} - {None}) == 2
+        return apart and ((owner and (near_name or near_assets)) or (name and near_assets))
 
     entities = {agent: {agent} for agent in people}
     for one, other in combinations(people, 2):
@@ -121,22 +142,14 @@ def test_matching_equals_a_comparison_of_all_pairs(spark):
     def typed(text):
         return text and chance.choice([text, text.upper(), f" {text} (pilot)", "_".join(reversed(text.split()))])
 
-    current = [
-        {AGENT: agent, "is_current": True, "source_system": row["system"]}
-        | {"agent_name": typed(row["name"]), "owner": typed(row["owner"])}
-        for agent, row in people.items()
-    ]
-    used = [
-        {AGENT: agent, "tool_id" if asset[-1] < "3" else "target_object_id": asset}
-        for agent, row in people.items()
-        for asset in row["assets"]
-    ]
-    result = matching.match_agents(
-        frame(spark, tables.AGENTS, current * 2),
-        frame(spark, tables.IDENTIFICATIONS, current),
-        frame(spark, tables.TOOLS, used * 2),
-        frame(spark, tables.DATA_SOURCES, used),
-    )
+    result = matched(spark, people, typed)
     assert bag(result.select(AGENT, "entity_id", "registration_count", F.size("matched_on") > 0)) == bag(
         [(agent, min(entity), len(entity), len(entity) > 1) for agent, entity in entities.items()]
     )
+
+
+def test_a_crowd_of_lookalikes_becomes_one_entity(spark):
+    alike = {"name": "helper", "owner": None, "data": []}
+    crowd = {f"{n:05}": {**alike, "system": str(n % 2), "tools": [*"abc", str(n)]} for n in range(9000)}
+    rows = bag(matched(spark, crowd), "entity_id", "source_system_count", "matched_on")
+    assert rows == {("00000", 2, ("name+tools",)): len(crowd)}
