@@ -42,6 +42,7 @@ _ARGUMENTS = {
     "--run-id": {"required": True, "help": "name of this run in the ingestion log"},
     "--lines": {"action": "store_true", "help": "the files hold one card per line"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
+    "--files-per-batch": {"type": int, "help": "most feed files in one batch"},
     "--follow": {"action": "store_true", "help": "keep running instead of stopping when caught up"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing its first rows"},
     "job": {"choices": list(_STREAMS)},
@@ -127,7 +128,8 @@ def _stream(options: Options) -> None:
     """Apply new feed files as a stream."""
     lake = _install(options)
     feed, job, lookups = _STREAMS[options.job]
-    writer = job(lake, Dataset(lake.spark, options.inputs).stream(feed), *map(lake.read, lookups))
+    arrivals = Dataset(lake.spark, options.inputs).stream(feed, options.files_per_batch)
+    writer = job(lake, arrivals, *map(lake.read, lookups))
     if options.follow:
         streams.start(writer, options.checkpoint).awaitTermination()
     else:
@@ -171,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, *lake, "--first-day", "--last-day")
     add("erase-retired", _erase_retired, *lake)
     add("compact", _compact, *lake)
-    add("stream", _stream, "job", *lake, "--inputs", "--checkpoint", "--follow")
+    add("stream", _stream, "job", *lake, "--inputs", "--checkpoint", "--files-per-batch", "--follow")
     add("query", _query, "name", "--inputs", "--output")
     add("list", _list)
     return parser

@@ -157,7 +157,7 @@ class Lake:
     def publish_as(self, table: Table, catalog_name: str) -> None:
         """Keep a catalog table's partitions in step with the stored days, now and after each write."""
         self._catalog_names[table] = catalog_name
-        if not self.is_unused(table):
+        if self._listed_days(table):
             self._update_catalog(table)
 
     def _day_path(self, table: Table, day: str) -> str:

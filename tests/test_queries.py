@@ -1,7 +1,5 @@
 """Every ready-made query against the SQL that states its result."""
 
-from pathlib import Path
-
 import pytest
 
 from govlake.equivalent_sql import library_statements
@@ -10,13 +8,11 @@ from govlake.model.tables import NATURAL_KEY
 from govlake.plans.feeds import ASSESSMENT_FIELDS
 from govlake.queries import ready_made
 from tests.comparing import assert_matches_sql, bag, data_folder
+from tests.scrambling import write_scrambled_copy
 
 QUERIES = ready_made()
 STATEMENTS = library_statements()
 
-# The copy with extra nulls, repeated rows and repeated keys is the harder input, where there is one.
-INPUTS = data_folder("odd" if Path(data_folder("odd")).is_dir() else "sf0.01")
-
 # Columns of no fixed form that must be equal on two rows exactly when these other columns are.
 FINGERPRINTS = {
     "load_agents": {"record_hash": HEADER.fields, "agent_internal_id": NATURAL_KEY},
@@ -27,13 +23,21 @@ FINGERPRINTS = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def inputs(tmp_path_factory):
+    """The sample data with many more nulls, ties, repeats and ill-typed card values."""
+    folder = tmp_path_factory.mktemp("scrambled")
+    write_scrambled_copy(data_folder("sf0.01"), folder, seed=1)
+    return str(folder)
+
+
 @pytest.mark.parametrize("statement", STATEMENTS)
-def test_query_matches_its_sql(spark, capsys, statement):
+def test_query_matches_its_sql(spark, inputs, capsys, statement):
     name = statement.removesuffix("_fixed_columns")
-    query = QUERIES[name](spark, INPUTS)
+    query = QUERIES[name](spark, inputs)
     result = query.toArrow()
     assert result.num_rows > 0
-    assert_matches_sql(result, STATEMENTS[statement], INPUTS, all_columns=name == statement)
+    assert_matches_sql(result, STATEMENTS[statement], inputs, all_columns=name == statement)
     for fingerprint, columns in FINGERPRINTS.get(name, {}).items():
         assert result[fingerprint].null_count == 0
         assert len(bag(result, fingerprint)) == len(bag(result, *columns)) == len(bag(result, fingerprint, *columns))
@@ -44,6 +48,14 @@ def test_query_matches_its_sql(spark, capsys, statement):
     assert sum("from_json" in step and "payload_json_text" in step for step in plan.splitlines()) <= 1
 
 
+def test_merged_agents_keep_their_least_stored_id_or_get_a_new_one(spark, inputs):
+    identity = [*NATURAL_KEY, "agent_internal_id"]
+    delivered = bag(QUERIES["detect_source_changes"](spark, inputs), *NATURAL_KEY)
+    assigned = bag(QUERIES["assign_internal_ids"](spark, inputs), *identity)
+    merged = bag(QUERIES["merge_agent_history"](spark, inputs).where("trim(source_system) != ''"), *identity)
+    assert {row for row in merged if row[:2] in delivered} == {row for row in assigned if row[:2] in delivered}
+
+
 def test_queries_without_sql_are_the_ones_with_tests_of_their_own():
     stated = {statement.removesuffix("_fixed_columns") for statement in STATEMENTS}
     assert set(QUERIES) - stated == {
