@@ -22,7 +22,7 @@ from govlake import facts
 from govlake.functions.hashing import record_hash
 from govlake.functions.text import words
 from govlake.model.tables import AGENT, NATURAL_KEY
-from govlake.operators import graph
+from govlake.operators.components import connected_components
 from govlake.operators.frames import not_null, union_all
 from govlake.operators.joins import lookup
 from govlake.operators.similarity import near_digests
@@ -75,7 +75,7 @@ def match_agents(agents: DataFrame, identifications: DataFrame, tools: DataFrame
     )
     links = scratch.keep(_links(scratch.keep(_match_keys(registrations, tools, flows))))
     rules = links.groupBy(F.col("src").alias(AGENT)).agg(F.sort_array(F.collect_set("rule")).alias("matched_on"))
-    components = graph.connected_components(links.select("src", "dst"), scratch).withColumnRenamed("node", AGENT)
+    components = connected_components(links.select("src", "dst"), scratch).withColumnRenamed("node", AGENT)
     members = registrations.join(components, AGENT, "left").withColumn("component", F.coalesce("component", AGENT))
     entities = members.groupBy("component").agg(
         F.min(AGENT).alias("entity_id"),

@@ -1,4 +1,4 @@
-"""Graph algorithms over an edge list with columns `src` and `dst`, as joins and aggregates.
+"""Graph searches over an edge list with columns `src` and `dst`, as joins and aggregates.
 
 No node's neighbours are ever gathered in one place: messages are reduced before each shuffle and the joins can
 be split on a hub. Loops run until nothing changes, however deep the graph is, and cut their lineage with tables
@@ -7,7 +7,7 @@ in the shared checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,10 @@ _HOPS_PER_PASS = 4
 _PASSES_WITHOUT_SHORTCUTS = 8
 
 
+class DeepGraph(Exception):
+    """A search that was asked to stay shallow needs more hops."""
+
+
 def reverse(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("dst AS src", "src AS dst")
 
@@ -41,42 +45,45 @@ def with_waiting_steps(edges: DataFrame, starts: DataFrame, scope: Sequence[str]
     return edges.selectExpr("*", "1 AS length").unionByName(places.selectExpr("*", "dst AS src", "0 AS length"))
 
 
-def _shortcuts(edges: DataFrame, scope: Sequence[str], scratch: Scratch) -> Iterator[DataFrame]:
-    """Ever longer edges that stand for paths, so that a long chain can be crossed in logarithmically many hops.
+def bypass_thin_nodes(
+    edges: DataFrame, scope: Sequence[str], salt: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Shrink a graph without changing the distances between the nodes that remain.
 
-    Each level bypasses a set of nodes that are not next to each other and whose bypass adds no edges overall.
+    A node is thin if joining its neighbours directly adds no edges overall. The thin nodes whose hash is less than
+    all their neighbours' go, which is a third of a chain. Returns the paths `(src, node, dst, length)` through
+    them, and the smaller graph.
     """
-    for salt in count():
-        ends = edges.selectExpr(*scope, "stack(2, src, dst, true, dst, src, false) AS (node, other, leaves)")
-        degrees = ends.groupBy(*scope, "node").agg(
-            F.expr("count_if(leaves) AS outs"),
-            F.expr("count_if(NOT leaves) AS ins"),
-            F.expr(f"min(xxhash64(other, {salt})) AS least_rank"),
-        )
-        thin = degrees.where(f"(least(ins, outs) <= 1 OR ins + outs = 4) AND xxhash64(node, {salt}) < least_rank")
-        bypassed = scratch.keep(thin.select(*scope, "node"))
-        as_source, as_target = (bypassed.withColumnRenamed("node", end) for end in ("src", "dst"))
-        onward = within(edges, as_source).selectExpr(*scope, "src AS dst", "dst AS beyond", "length AS further")
-        bridges = lookup(edges, onward, [*scope, "dst"], "inner").where("src != beyond")
-        bridges = bridges.selectExpr(*scope, "src", "beyond AS dst", "length + further AS length", "true AS is_new")
-        remaining = union_all([outside(outside(edges, as_source), as_target), bridges]).groupBy(*scope, "src", "dst")
-        level = scratch.keep(remaining.agg(F.min("length").alias("length"), F.bool_or("is_new").alias("is_new")))
-        yield level.where("is_new").drop("is_new")
-        edges = level.drop("is_new")
+    ends = edges.selectExpr(*scope, "stack(2, src, dst, true, dst, src, false) AS (node, other, leaves)")
+    degrees = ends.groupBy(*scope, "node").agg(
+        F.expr("count_if(leaves) AS outs"),
+        F.expr("count_if(NOT leaves) AS ins"),
+        F.expr(f"min(xxhash64(other, {salt})) AS least_rank"),
+    )
+    thin = degrees.where(f"(least(ins, outs) <= 1 OR ins + outs = 4) AND xxhash64(node, {salt}) < least_rank")
+    bypassed = scratch.keep(thin.select(*scope, "node"))
+    arriving = edges.withColumnRenamed("dst", "node")
+    leaving = within(edges.withColumnsRenamed({"src": "node", "length": "further"}), bypassed)
+    paths = lookup(arriving, leaving, [*scope, "node"], "inner").withColumn("length", F.expr("length + further"))
+    untouched = outside(outside(edges, bypassed.toDF(*scope, "src")), bypassed.toDF(*scope, "dst"))
+    smaller = union_all([untouched, paths.where("src != dst")]).groupBy(*scope, "src", "dst")
+    return paths.drop("further"), scratch.keep(smaller.agg(F.min("length").alias("length")))
 
 
 def spread_least_label(
-    edges: DataFrame, labels: DataFrame, tags: Sequence[str], extended: Column, scratch: Scratch
+    edges: DataFrame, labels: DataFrame, tags: Sequence[str], extended: Column, scratch: Scratch, shallow: bool = False
 ) -> DataFrame:
     """Pass each node's `label` along its edges until every node holds the least label that can reach it.
 
     `extended` is what a `label` becomes over a path of some `length`. Labels with different `tags` travel
     independently, and an edge that has a tag column carries only that tag. A pass moves the labels that last
-    improved several hops on and touches the settled ones just once. A graph that proves deep gets shortcuts.
+    improved several hops on and touches the settled ones just once. A graph that proves deep is overlaid with
+    ever coarser copies of itself, so that a long chain is crossed in logarithmically many hops. A `shallow`
+    search raises `DeepGraph` instead.
     """
     scope = [tag for tag in tags if tag in edges.columns]
     steps = scratch.keep(with_waiting_steps(edges, labels, scope))
-    shortcuts = _shortcuts(steps.where("length > 0"), scope, scratch)
+    coarse = steps.where("length > 0")
 
     def hop(states: DataFrame, along: DataFrame) -> DataFrame:
         leaving = along.withColumnRenamed("src", "node")
@@ -93,7 +100,10 @@ def spread_least_label(
         if states.where("active").isEmpty():
             return states.drop("active")
         if passes >= _PASSES_WITHOUT_SHORTCUTS:
-            previous, steps = steps, scratch.keep(steps.unionByName(next(shortcuts)))
+            if shallow:
+                raise DeepGraph
+            _, coarse = bypass_thin_nodes(coarse, scope, passes, scratch)
+            previous, steps = steps, scratch.keep(steps.unionByName(coarse).distinct())
             scratch.discard(previous)
 
 
@@ -104,81 +114,6 @@ def nearest_origins(edges: DataFrame, seeds: DataFrame, tags: Sequence[str], scr
     return spread_least_label(edges, labels, tags, further, scratch).select(*tags, "node", "label.*")
 
 
-def _label_both_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Add the nodes' `column` as `src_<column>` and `dst_<column>`, dropping edges with an unknown end."""
-    for end in ("src", "dst"):
-        edges = lookup(edges, nodes.selectExpr(f"node AS {end}", f"{column} AS {end}_{column}"), [end], "inner")
-    return edges
-
-
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """`(node, component)` for each node with an edge to another, ignoring direction; `component` is some member.
-
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour with the
-    least hash. The graph shrinks geometrically, so the passes are logarithmic in its size whatever its diameter.
-    """
-    merges = []
-    edges = scratch.keep(edges.where("src != dst"))
-    for salt in count():
-        pairs = edges.selectExpr("explode(array(src, dst)) AS node", "src", "dst")
-        nearest = F.expr(
-            f"""min(least(
-                struct(xxhash64(src, {salt}) AS rank, src AS node),
-                struct(xxhash64(dst, {salt}) AS rank, dst AS node))).node AS component"""
-        )
-        merges.append(scratch.keep(pairs.groupBy("node").agg(nearest)))
-        contracted = (
-            _label_both_ends(edges, merges[-1], "component")
-            .selectExpr("least(src_component, dst_component) AS src", "greatest(src_component, dst_component) AS dst")
-            .where("src != dst")
-        )
-        edges = scratch.keep(contracted.distinct())
-        if edges.isEmpty():
-            break
-    components = merges.pop()
-    for merge in reversed(merges):
-        onward = components.selectExpr("node AS component", "component AS final")
-        components = lookup(merge, onward, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
-    return components
-
-
-def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """`(node, component)` for at least every node on a cycle; nodes share a component if each reaches the other.
-
-    Every node learns its least-ranked ancestor and descendant. Where the two agree, it lies in that node's
-    component. Nodes that disagree about either cannot share a cycle, so the edges between them are cut before
-    the next pass. Ranks are hashes, which keeps the passes few on long chains of components.
-    """
-    found = []
-    for salt in count():
-        edges = scratch.keep(edges)
-        has_way_in = within(edges, edges.selectExpr("dst AS src").distinct())
-        edges = scratch.keep(within(has_way_in, edges.selectExpr("src AS dst").distinct()))
-        if found and edges.isEmpty():
-            return union_all(found)
-        both_ways = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
-        own = both_ways.selectExpr("forward", "explode(array(src, dst)) AS node").distinct()
-        own = own.selectExpr("*", f"struct(xxhash64(node, {salt}) AS rank, node) AS label")
-        ends = (
-            spread_least_label(both_ways, own, ["forward"], F.col("label"), scratch)
-            .groupBy("node")
-            .agg(
-                F.expr("max(label.node) FILTER (WHERE forward) AS ancestor"),
-                F.expr("max(label.node) FILTER (WHERE NOT forward) AS descendant"),
-            )
-        )
-        found.append(ends.where("ancestor = descendant").selectExpr("node", "ancestor AS component"))
-        undecided = ends.where("ancestor != descendant").selectExpr("node", "struct(ancestor, descendant) AS part")
-        edges = _label_both_ends(edges, undecided, "part").where("src_part = dst_part").select("src", "dst")
-
-
-def describe_components(members: DataFrame, **totals: Column) -> DataFrame:
-    """Add to each `(node, component)` row the component's `least_node`, its `size` and further aggregates."""
-    extras = [total.alias(name) for name, total in totals.items()]
-    summary = members.groupBy("component").agg(F.min("node").alias("least_node"), F.count("*").alias("size"), *extras)
-    return lookup(members.select("node", "component"), summary, ["component"], "inner")
-
-
 def trace_parents(links: DataFrame, scope: Sequence[str], scratch: Scratch) -> DataFrame:
     """Follow `(scope, node, parent)` pointers to their end, giving each node a `status` and a `path` down to it.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from govlake.functions.text import split_list
 from govlake.model.tables import AGENT, NATURAL_KEY
 from govlake.operators import graph
+from govlake.operators.components import describe_components, strong_components
 from govlake.operators.frames import not_null
 from govlake.operators.joins import lookup
 from govlake.operators.reach import pairs_within
@@ -53,6 +54,6 @@ def delegated_sensitive_access(links: DataFrame, flows: DataFrame) -> DataFrame:
 def delegation_rings(links: DataFrame) -> DataFrame:
     """The agents in each ring, a largest group of two or more that can all pass work to each other."""
     scratch = Scratch(links.sparkSession)
-    members = graph.strong_components(links, scratch)
-    rings = graph.describe_components(members).where("size > 1")
+    members = strong_components(links, scratch)
+    rings = describe_components(members).where("size > 1")
     return rings.selectExpr(f"node AS {AGENT}", "least_node AS ring_id", "size AS ring_size")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from govlake.model.tables import AGENT, DATA_CLASSES, SENSITIVITY_FLAGS
 from govlake.operators import graph
+from govlake.operators.components import connected_components, describe_components
 from govlake.operators.frames import not_null
 from govlake.operators.latest import latest
 from govlake.operators.reach import count_by_distance
@@ -103,8 +104,8 @@ def data_estates(flows: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.bool_or(F.greatest(*SENSITIVITY_FLAGS, F.lit(False))).alias("is_sensitive"))
     )
-    members = objects.join(graph.connected_components(_edges(flows), scratch), "node", "left")
+    members = objects.join(connected_components(_edges(flows), scratch), "node", "left")
     members = scratch.keep(members.withColumn("component", F.coalesce("component", "node")))
-    return graph.describe_components(members, has_sensitive_data=F.bool_or("is_sensitive")).selectExpr(
+    return describe_components(members, has_sensitive_data=F.bool_or("is_sensitive")).selectExpr(
         "node AS object_id", "least_node AS component_id", "size AS component_size", "has_sensitive_data"
     )

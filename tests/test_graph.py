@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from govlake.operators import graph
+from govlake.operators import components, graph
 from govlake.operators.reach import count_by_distance, pairs_within
 from govlake.sources.scratch import Scratch
 from tests.building import frame
@@ -22,10 +23,17 @@ def tangle(seed: int, nodes: int, size: int) -> set:
     return {(f"n{chance.randrange(nodes)}", f"n{chance.randrange(nodes)}") for _ in range(size)}
 
 
+def cliques(names: str, size: int) -> set:
+    return {(f"{name}{one}", f"{name}{other}") for name in names for one, other in permutations(range(size), 2)}
+
+
 GRAPHS = {
     "empty": set(),
     "tangle": tangle(1, 70, 105) | {("loop", "loop"), ("d", "d1"), ("d", "d2"), ("d1", "d3"), ("d2", "d3")},
-    "long": chain("n", 300) | chain("r", 200) | {("r200", "r0"), ("n40", "r7"), ("n250", "n240")},
+    "dense": cliques("nabc", 5) | {("n0", "a1"), ("a2", "b0"), ("b1", "a0"), ("b2", "c0"), ("c1", "d"), ("d", "c2")},
+    "long": {("r200", "r0"), ("n40", "r7"), ("n250", "n240"), ("n100", "k0"), ("k1", "n90")}.union(
+        chain("n", 300), chain("r", 200), cliques("k", 4)
+    ),
 }
 
 
@@ -56,7 +64,7 @@ def distances(edges) -> dict:
 
 
 def groups(members) -> Counter:
-    return bag(graph.describe_components(members).where("size > 1"), "node", "least_node", "size")
+    return bag(components.describe_components(members).where("size > 1"), "node", "least_node", "size")
 
 
 @pytest.mark.parametrize("name", GRAPHS)
@@ -96,7 +104,7 @@ def test_reach_counts_do_not_depend_on_which_nodes_are_hubs(spark, scratch, hub_
 @pytest.mark.parametrize("name", GRAPHS)
 def test_connected_components(spark, scratch, name):
     reach = distances(GRAPHS[name] | {edge[::-1] for edge in GRAPHS[name]})
-    result = graph.connected_components(edge_frame(spark, GRAPHS[name]), scratch)
+    result = components.connected_components(edge_frame(spark, GRAPHS[name]), scratch)
     assert groups(result) == bag([(node, min(own), len(own)) for node, own in reach.items() if len(own) > 1])
 
 
@@ -104,7 +112,7 @@ def test_connected_components(spark, scratch, name):
 def test_strong_components(spark, scratch, name):
     reach = distances(GRAPHS[name])
     rings = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
-    result = graph.strong_components(edge_frame(spark, GRAPHS[name]), scratch)
+    result = components.strong_components(edge_frame(spark, GRAPHS[name]), scratch)
     assert groups(result) == bag([(node, min(ring), len(ring)) for node, ring in rings.items() if len(ring) > 1])
 
 
