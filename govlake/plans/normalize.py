@@ -98,7 +98,7 @@ def _merge_versions(lake: Lake, batch: DataFrame, earlier: DataFrame, section: S
         for cards in (batch, within(earlier, scope))
     ]
     stored = (
-        lookup(lake.read(table).where(not_null(start)), agents, keys, "inner")
+        lookup(lake.read_around(table, scope).where(not_null(start)), agents, keys, "inner")
         .withColumns({AGENT: F.col("issued_id"), "ingested_at": F.col(start)})
         .select(*carried, *section.fields, "ingested_at")
     )
@@ -113,10 +113,10 @@ def _replace_items(
 ) -> None:
     """Give each of the batch's agents the items on its newest card, created when the agent first listed them.
 
-    An agent whose cards in the batch are all late keeps its rows, though they may prove to be older.
+    An agent whose cards in the batch are all late keeps its rows, though a late card can move their creation back.
     """
     table, keys = section.table, [AGENT, *section.key]
-    stored, scope = lake.read(table), batch.select(AGENT).distinct()
+    scope = batch.select(AGENT).distinct()
     last_known = within(earlier, scope).groupBy(AGENT).agg(F.max(F.struct(*DELIVERY_ORDER)).alias("last_known"))
     newest_cards = (
         newest(batch, "agent_id", section.name, per=[AGENT])
@@ -127,10 +127,12 @@ def _replace_items(
     if lake.is_unused(table):
         rows = _card_items(newest_cards, section, policy)
     else:
+        nearby = lake.read_around(table, scope)
+        stored = within(nearby, scope)
         # Imported rows have no digest, so the stored times are checked as well.
-        applied = scratch.keep(fresh_changes(newest_cards, within(stored, scope), [AGENT], ties_apply=True))
-        fresh = with_stored_times(_card_items(applied, section, policy), within(stored, scope), keys)
-        kept = within(stored, outside(scope, applied.select(AGENT)))
+        applied = scratch.keep(fresh_changes(newest_cards, stored, [AGENT], ties_apply=True))
+        fresh = with_stored_times(_card_items(applied, section, policy), stored, keys)
+        kept = within(nearby, outside(scope, applied.select(AGENT)))
         rows = union_all([fresh.withColumnRenamed("stored_created_ts", "created_ts"), kept])
 
     listings = union_all(
@@ -142,7 +144,7 @@ def _replace_items(
     rows = rows.withColumn("created_ts", F.least("created_ts", "first_listed")).drop("first_listed")
     if section == sections.AI_USE_CASES:
         # A use case's agent count is repeated on the rows of all its agents, in the batch or not.
-        lake.replace(table, _with_agent_counts(scratch.keep(rows.union(outside(stored, scope)))))
+        lake.replace(table, _with_agent_counts(scratch.keep(rows.union(outside(lake.read(table), scope)))))
     else:
         lake.replace(table, rows, scope)
 

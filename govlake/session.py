@@ -30,6 +30,7 @@ _SETTINGS = {
 
 # On one machine, listing and opening files is cheap and inputs are small enough to leave cores idle.
 _LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.files.openCostInBytes": "512k",

@@ -82,6 +82,11 @@ class Lake:
         time = F.col(table.day_of)
         return self.read(table, days).where((time >= instant(start)) & (time < instant(end)))
 
+    def read_around(self, table: Table, scope: DataFrame) -> DataFrame:
+        """The days that hold a row matching `scope`. From all other days only the key columns are read."""
+        can_prune = table.day_of and not self.is_unused(table)
+        return self.read(table, self._days_matching(table, scope) if can_prune else None)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         self._finish_interrupted_rewrites(table)
         # Under the default attempt id, this commit would also publish the files that a killed job left behind.
@@ -127,7 +132,7 @@ class Lake:
             return
         with Scratch(self.spark) as scratch:
             new = scratch.keep(conform(rows, table.schema))
-            old = self.read(table) if scope is None else within(self.read(table), scope)
+            old = self.read(table) if scope is None else within(self.read_around(table, scope), scope)
             signed = new.selectExpr("*", "1 AS _sign").union(old.selectExpr("*", "-1 AS _sign"))
             changed = signed.groupBy(*table.columns).agg(F.sum("_sign").alias("_net")).where("_net != 0")
             days = days_in(table, changed)
@@ -139,7 +144,7 @@ class Lake:
 
     def delete(self, table: Table, scope: DataFrame) -> None:
         """Remove the stored rows that match `scope`."""
-        days = days_in(table, within(self.read(table), scope))
+        days = self._days_matching(table, scope)
         if days:
             self.replace_days(table, outside(self.read(table, days), scope), days)
 
@@ -160,6 +165,9 @@ class Lake:
         if self._listed_days(table):
             self._update_catalog(table)
 
+    def _days_matching(self, table: Table, scope: DataFrame) -> set[str]:
+        return days_in(table, within(self.read(table), scope))
+
     def _day_path(self, table: Table, day: str) -> str:
         return f"{self.location(table)}/{DAY}={day}" if table.day_of else self.location(table)
 

@@ -50,6 +50,13 @@ def test_a_range_is_half_open_and_reads_only_its_days(spark, lake):
     assert {Path(path).parent.name for path in found.inputFiles()} == {"p_day=2025-01-02", "p_day=2025-01-03"}
 
 
+def test_matching_rows_are_read_from_their_days_only(spark, lake):
+    lake.append(NOTES, frame(spark, NOTES, STORED))
+    found = lake.read_around(NOTES, keys(spark, "b"))
+    assert bag(found) == bag([row for row in STORED if row[0] == "b"])
+    assert {Path(path).parent.name for path in found.inputFiles()} == {"p_day=2025-01-02"}
+
+
 def test_append_new_stores_each_key_once(spark, lake):
     first, second, undated = ("a", "", day(1)), ("b", "", day(1)), ("c", "", None)
     lake.append_new(NOTES, frame(spark, NOTES, [first, first, undated]), ["key"])
