@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import re
+import struct
+from codecs import charmap_decode
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,11 @@ from tokenizers import Tokenizer, pre_tokenizers
 ID_BYTES = 4
 
 _REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 4096
+# An optional space and Latin-1 letters in UTF-8, which byte-level BPE never splits before merging.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++")
+# Byte-level vocabularies write each visible byte as itself and number the others from 256.
+_HIDDEN_BYTES = [byte for byte in range(256) if chr(byte).isspace() or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
 
 
 def _has_independent_words(tokenizer: Tokenizer) -> bool:
@@ -43,37 +48,44 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+class _KnownWords(dict):
+    """The ids of each word, worked out when it is first asked for. A plain word goes straight to the merges."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        if _PLAIN_WORD.fullmatch(word):
+            ids = _packed([token.id for token in self._merge(charmap_decode(word, "strict", _BYTE_SYMBOLS)[0])])
+        else:
+            ids = _encode_whole(self._tokenizer, word)
+        self[word] = ids
+        return ids
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` as little-endian 32-bit numbers."""
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _has_independent_words(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode_each(some)))
-        return [self._known[word] for word in words]
+        self._known = _KnownWords(self._tokenizer)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
         joined = b"".join(texts)
         if not (self._by_word and joined):
-            return self._encode_each(texts)
+            return [_encode_whole(self._tokenizer, text) for text in texts]
         text_bounds = np.cumsum([0, *map(len, texts)])
         starts = _word_starts(np.frombuffer(joined, np.uint8))
         starts[text_bounds] = True
@@ -81,7 +93,9 @@ class Encoder:
         buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(joined)]
         words = pa.Array.from_buffers(pa.large_binary(), len(word_bounds) - 1, buffers).dictionary_encode()
 
-        vocabulary = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        vocabulary = list(map(self._known.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
         _, offsets, ids = pa.array(vocabulary, pa.large_binary()).take(words.indices).buffers()
         cuts = np.frombuffer(offsets, np.int64)[np.searchsorted(word_bounds, text_bounds)].tolist()
         return [ids[start:stop].to_pybytes() for start, stop in zip(cuts, cuts[1:])]
