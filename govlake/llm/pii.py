@@ -35,7 +35,7 @@ BASE_GENERATORS = (
     Generator("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _DIGIT),
 )
 
-_AT = r"(?: ?[\[(]at[\])] ?| at | @ |@)"
+_AT = r"(?: ?[\[(]at[\])] ?| at (?=[a-z0-9-]{1,63}+ ?[\[( ]dot[\]) ])| @ |@)"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 LOOSE_GENERATORS = (
     Generator(
