@@ -1,86 +1,133 @@
 """Strict JSON syntax (RFC 8259) with forgiving types.
 
-On its own `from_json` ignores text after the first value, cannot tell broken syntax from a value of the
-wrong type, and loses its place in the document when an array of objects holds a scalar. The functions here
-close those gaps and still read a well-formed document only once.
+On its own `from_json` ignores text after the first value, cannot tell broken syntax from a value of the wrong type,
+loses its place when an array of objects holds a scalar, and respells fractions that it reads as text. The functions
+here close those gaps. An ordinary document is read once. Any other is read piece by piece, with its strings and
+numbers marked so that neither changes its kind or spelling on the way.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rejected"}
 
+# A word that no document can know. It never shows in a result.
+_MARK = f"m{secrets.token_hex(12)}"
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
+_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}(?=\s*+:))*+)"({_STRING_BODY})'
+_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_BODY})*+)([0-9-][0-9.eE+-]*+)'
+# Any number but integers and short fractions such as 7.25 or 3.0, which a double spells as they were written.
+_RESPELLED_NUMBER = (
+    r"[:,\[]\s*+(?:-0|(?!-?[0-9]{1,3}\.(?:0|[0-9]{0,2}[1-9])[\s,\]}])-?[0-9]++[.eE][0-9.eE+-]*+)[\s,\]}]"
+)
+
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]
 
 
-def _read_enclosed(text: Column, *value: StructField) -> Column:
-    """Parse the text as one member of an object, so that anything after its first value is an error."""
-    schema = StructType([*value, StructField("closed", BooleanType()), StructField("rejected", StringType())])
-    enclosed = F.concat(F.lit('{"value":'), F.try_validate_utf8(text), F.lit(',"closed":true}'))
-    return F.from_json(enclosed, schema, _STRICT)
-
+def _read_listed(text: Column, element_type: DataType, sentinel: str) -> Column:
+    """Parse the text as an array element with the sentinel after it; null if anything is broken or ill-typed.
 
-def _is_clean(enclosed: Column) -> Column:
-    return enclosed["closed"].isNotNull() & enclosed["rejected"].isNull()
+    A text that holds more than one value makes the array longer, and one that closes it early cuts off the sentinel.
+    """
+    schema = StructType([StructField(_MARK, ArrayType(element_type)), StructField("rejected", StringType())])
+    enclosed = F.concat(F.lit(f'{{"{_MARK}":['), F.try_validate_utf8(text), F.lit(f",{sentinel}]}}"))
+    return _bind(
+        F.from_json(enclosed, schema, _STRICT),
+        lambda parsed: F.when(parsed["rejected"].isNull() & (F.size(parsed[_MARK]) == 2), parsed[_MARK]),
+    )
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any type. Never null."""
-    return _bind(_read_enclosed(text), _is_clean)
+    return _read_listed(text, StringType(), f'"{_MARK}"')[1].eqNullSafe(_MARK)
+
+
+def _as_member(text: Column, data_type: DataType) -> tuple[Column, StructType]:
+    return F.concat(F.lit('{"value":'), text, F.lit("}")), StructType([StructField("value", data_type)])
 
 
 def parse_json(text: Column, data_type: DataType) -> Column:
     """The text as `data_type`, or null unless it is strict JSON of that shape.
 
     A nested value of the wrong type becomes null without affecting its neighbours. A string field that holds
-    another JSON value gets that value's compact text.
+    another JSON value gets that value's compact text, with numbers as they were written.
     """
-    direct = _read_enclosed(text, StructField("value", data_type))
-    outline = _read_enclosed(text, StructField("value", _outline(data_type)))["value"]
+    if not isinstance(data_type, StructType):
+        return F.when(is_json(text), parse_json(*_as_member(text, data_type))["value"])
+
+    strings_marked = F.regexp_replace(text, _STRING_VALUE, f'$1"{_MARK}=$2')
+    marked = F.regexp_replace(strings_marked, _NUMBER, f'$1"{_MARK}<$2>{_MARK}"')
+    outline = F.from_json(*_as_member(marked, _outline(data_type)), _STRICT)["value"]
     piecewise = F.when(is_json(text), _fill_in(outline, data_type))
-    return _bind(direct, lambda parsed: F.when(_is_clean(parsed), parsed["value"]).otherwise(piecewise))
+
+    element_type = StructType([*data_type, StructField(_MARK, BooleanType())])
+    direct = F.when(~text.rlike(_RESPELLED_NUMBER), _read_listed(text, element_type, f'{{"{_MARK}":true}}'))
+    return _bind(direct, lambda pair: F.when(pair[1][_MARK], pair[0].dropFields(_MARK)).otherwise(piecewise))
 
 
 def _outline(data_type: DataType) -> DataType:
-    """The type with the elements of its collections left as text, which any JSON value fits."""
+    """The type with its marked values and the elements of its collections left as text, which any JSON value fits."""
     if isinstance(data_type, ArrayType):
         return ArrayType(StringType())
     if isinstance(data_type, MapType):
         return MapType(StringType(), StringType())
     if isinstance(data_type, StructType):
         return StructType([StructField(field.name, _outline(field.dataType)) for field in data_type])
-    return data_type
+    return StringType()
 
 
 def _fill_in(outline: Column, data_type: DataType) -> Column:
-    """Parse each element that the outline left as text, on its own."""
+    """Convert a marked outline. The conversion is written as SQL, which is much quicker to build than columns."""
+    return F.call_function("transform", F.array(outline), F.expr(f"outline -> {_converted('outline', data_type)}"))[0]
 
-    def element(text: Column, element_type: DataType) -> Column:
-        return _fill_in(F.from_json(text, _outline(element_type), _STRICT), element_type)
 
-    def members(row: Column) -> Column:
-        filled = [_fill_in(row[field.name], field.dataType).alias(field.name) for field in data_type]
-        return F.when(row.isNotNull(), F.struct(*filled))
+def _converted(value: str, data_type: DataType) -> str:
+    """SQL that turns a value of the outline into `data_type`, parsing each element of a collection on its own."""
+
+    def element(element_type: DataType) -> str:
+        shape = _outline(element_type)
+        if shape == StringType():
+            return _converted("element", element_type)
+        return f"transform(array(from_json(element, '{shape.json()}')), part -> {_converted('part', element_type)})[0]"
 
-    if _outline(data_type) == data_type:
-        return outline
     if isinstance(data_type, ArrayType):
-        return F.transform(outline, lambda text: element(text, data_type.elementType))
+        return f"transform({value}, element -> {element(data_type.elementType)})"
     if isinstance(data_type, MapType):
-        return F.transform_values(outline, lambda _, text: element(text, data_type.valueType))
-    return _bind(outline, members)
+        return f"transform_values({value}, (name, element) -> {element(data_type.valueType)})"
+    if isinstance(data_type, StructType):
+        members = [f"'{field.name}', {_converted(f'{value}.`{field.name}`', field.dataType)}" for field in data_type]
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(members)}))"
+    if isinstance(data_type, BooleanType):
+        return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    plain = f"""regexp_replace({value}, '{_MARK}=|"?{_MARK}<|>{_MARK}"?', '')"""
+    if isinstance(data_type, StringType):
+        return plain
+    if isinstance(data_type, VariantType):
+        return f"IF(startswith({value}, '{_MARK}='), CAST({plain} AS variant), try_parse_json({plain}))"
+    return f"IF(startswith({value}, '{_MARK}<'), try_cast({plain} AS {data_type.simpleString()}), NULL)"
 
 
 def parse_string_array(text: Column) -> Column:
     """The elements of a JSON array that holds only strings and nulls; null for any other text."""
     shape = F.schema_of_variant(F.try_parse_json(text))
-    holds_strings = text.contains("[") & shape.isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(holds_strings, parse_json(text, ArrayType(StringType())))
+    holds_strings = text.contains("[") & shape.isin("ARRAY<STRING>", "ARRAY<VOID>") & is_json(text)
+    return F.when(holds_strings, F.from_json(text, ArrayType(StringType())))

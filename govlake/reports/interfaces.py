@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, VariantType
 
 from govlake.functions.json import parse_json
 from govlake.functions.text import split_list
@@ -18,7 +18,7 @@ from govlake.sources.cards import effective_items, newest_cards, newest_resource
 _TOOL_SCHEMA = schema_of(
     "properties required",
     properties=MapType(StringType(), schema_of("type default")),
-    required=ArrayType(StringType()),
+    required=ArrayType(VariantType()),
 )
 # JSON allows a member name twice, and the parsed map then holds both.
 _LAST_OF_EACH_NAME = """if(
@@ -27,6 +27,7 @@ _LAST_OF_EACH_NAME = """if(
     filter(
         reverse(map_entries(schema.properties)),
         (entry, i) -> array_position(reverse(map_keys(schema.properties)), entry.key) = i + 1))"""
+_IS_REQUIRED = "exists(schema.required, name -> schema_of_variant(name) = 'STRING' AND string(name) = parameter_name)"
 _TOOL_DEFAULTS = MapType(StringType(), StringType())
 _PROMPT_ARGUMENTS = ArrayType(schema_of("name type required default", required=BooleanType()))
 
@@ -57,7 +58,7 @@ def tool_parameters(tools: DataFrame) -> DataFrame:
             "direction",
             "parameter_name",
             "parameter.type AS parameter_type",
-            "coalesce(array_contains(schema.required, parameter_name), false) AS is_required",
+            f"coalesce({_IS_REQUIRED}, false) AS is_required",
             "coalesce(defaults[parameter_name], parameter.`default`) AS default_value",
         )
     )
@@ -66,10 +67,14 @@ def tool_parameters(tools: DataFrame) -> DataFrame:
 def prompt_arguments(deliveries: DataFrame) -> DataFrame:
     """One row per named argument of the prompt templates on each agent's newest card."""
     prompts = sections.PROMPT_TEMPLATES.only("arguments")
+    return arguments_of(newest_cards(deliveries, prompts).select(*NATURAL_KEY, F.inline(effective_items(prompts))))
+
+
+def arguments_of(prompts: DataFrame) -> DataFrame:
+    """One row per named argument of prompt templates that come with their agent's natural key."""
+    arguments = parse_json(F.col("arguments"), _PROMPT_ARGUMENTS)
     return (
-        newest_cards(deliveries, prompts)
-        .select(*NATURAL_KEY, F.inline(effective_items(prompts)))
-        .select("*", F.posexplode(parse_json(F.col("arguments"), _PROMPT_ARGUMENTS)).alias("position", "argument"))
+        prompts.select("*", F.posexplode(arguments).alias("position", "argument"))
         .where(not_null("argument.name"))
         .selectExpr(
             *NATURAL_KEY,

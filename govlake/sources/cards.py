@@ -30,18 +30,6 @@ _CARRIED_AS = {
     TimestampType(): (StringType(), parse_rfc3339),
 }
 
-# Ids and versions are labels even when written as numbers, and a double would turn version 1.10 into 1.1.
-_VERSION_AS_FRACTION = r'version(?:_number)?"\s*:\s*-?\d+[.eE]'
-_FRACTION = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?(?=\s*[,}])"
-_LABEL_AS_FRACTION = rf'((?:"agent_id|version|version_number)"\s*:\s*)({_FRACTION})'
-
-
-def _quote_numeric_labels(text: Column) -> Column:
-    """The rewrite costs as much as a parse, so cheap searches first rule out the usual card that needs none."""
-    has_text_id = text.contains('"agent_id":"') | text.contains('"agent_id": "')
-    is_usual = has_text_id & ~text.rlike(_VERSION_AS_FRACTION)
-    return F.when(is_usual, text).otherwise(F.regexp_replace(F.try_validate_utf8(text), _LABEL_AS_FRACTION, '$1"$2"'))
-
 
 def _json_type(column_type: DataType) -> DataType:
     """The type in which a card carries a value for a column of this type."""
@@ -72,7 +60,7 @@ def _document_type(sections: Sequence[Section]) -> StructType:
 
 def with_document(deliveries: DataFrame, sections: Sequence[Section]) -> DataFrame:
     """Add the members that hold these sections as `card`, which is null unless the payload is a JSON object."""
-    text = _quote_numeric_labels(F.col("payload_json_text"))
+    text = F.col("payload_json_text")
     # Filters are not pushed through a generator. Through a projection they would be, each with its own parse.
     return deliveries.withColumn("card", F.explode(F.array(parse_json(text, _document_type(sections)))))
 
