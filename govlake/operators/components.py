@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
             .selectExpr("least(src_component, dst_component) AS src", "greatest(src_component, dst_component) AS dst")
             .where("src != dst")
         )
-        edges = scratch.keep(contracted.distinct())
+        previous, edges = edges, scratch.keep(contracted.distinct())
+        scratch.discard(previous)
         if edges.isEmpty():
             break
     components = merges.pop()
@@ -97,7 +98,9 @@ def _search_both_ways(edges: DataFrame, scratch: Scratch, shallow: bool) -> Data
     found = [edges.limit(0).toDF("node", "component")]
     for salt in count():
         has_way_in = within(edges, edges.selectExpr("dst AS src").distinct())
-        edges = scratch.keep(within(has_way_in, edges.selectExpr("src AS dst").distinct()))
+        previous, edges = edges, scratch.keep(within(has_way_in, edges.selectExpr("src AS dst").distinct()))
+        if salt:
+            scratch.discard(previous)
         if edges.isEmpty():
             return union_all(found)
         both_ways = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")

@@ -6,56 +6,56 @@ counting them avoids it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from govlake.operators.frames import constant_frame, union_all
-from govlake.operators.graph import with_waiting_steps
-from govlake.operators.joins import lookup, tiled_join
+from govlake.operators.frames import union_all
+from govlake.operators.joins import group_sizes, lookup, outside, tiled_join, within
 from govlake.sources.scratch import Scratch
 
 HUB_PATHS = 10_000
-_MOST_HUBS = 200
 
 
-def _find_hubs(edges: DataFrame, least_paths: int) -> list[Row]:
-    """`(node, ins, outs)` of the nodes on the most short paths. Their choice affects cost and never results."""
-    ends = edges.selectExpr("stack(2, src, 0, dst, 1) AS (node, arrives)")
-    degrees = ends.groupBy("node").agg(F.expr("sum(arrives) AS ins"), F.expr("sum(1 - arrives) AS outs"))
-    paths = F.expr("(ins + 1D) * (outs + 1D)")
-    return degrees.where(paths >= least_paths).orderBy(paths.desc(), "node").head(_MOST_HUBS)
+def _find_hubs(edges: DataFrame, max_hops: int, least_paths: int) -> DataFrame:
+    """The nodes that many short walks both reach and leave. Their choice affects cost and never results.
+
+    Walks bound ancestors and descendants from above, and counting them takes one row per edge and hop.
+    """
+    both_ways = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, onward)")
+    walks = both_ways.groupBy("forward", F.col("onward").alias("node")).agg(F.sum(F.lit(1.0)).alias("walks"))
+    for _ in range(2, max_hops):
+        longer = lookup(both_ways, walks, ["forward", "node"]).groupBy("forward", F.col("onward").alias("node"))
+        walks = longer.agg(F.expr("sum(coalesce(walks, 0) + 1) AS walks"))
+    narrower = walks.groupBy("node").agg(F.expr("IF(count(*) = 2, min(walks), 0) AS walks"))
+    return narrower.where(F.col("walks") ** 2 >= least_paths).select("node")
 
 
 def _first_hops(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("src AS origin", "dst AS node", "1 AS hops")
 
 
-def _extend(edges: DataFrame, seeds: DataFrame, max_hops: int, hub_sizes: DataFrame | None = None) -> DataFrame:
+def _extend(edges: DataFrame, seeds: DataFrame, max_hops: int, scratch: Scratch) -> DataFrame:
     """Extend `(origin, node, hops)` rows with `hops >= 1` to all nodes within `max_hops`, keeping the fewest hops.
 
-    Each node is expanded once per origin, so the work follows the number of results and not of paths.
+    Each node is expanded once per origin, so the work follows the number of results and not of paths. Both sides of
+    each hop are measured first, and a node that is crowded in either is joined in tiles.
     """
-    steps = with_waiting_steps(edges, seeds).withColumnRenamed("src", "node")
+    steps = edges.withColumnRenamed("src", "node")
     reached = seeds.select("origin", "node", "hops")
     for depth in range(1, max_hops):
-        if hub_sizes is None:
-            moved = lookup(reached, steps, ["node"], "inner")
-        else:
-            moved = tiled_join(reached, steps, "node", hub_sizes)
-        reached = (
-            moved.where(f"hops = {depth} OR length = 0")
-            .groupBy("origin", F.col("dst").alias("node"))
-            .agg(F.expr("min(hops + length) AS hops"))
-        )
+        frontier = reached.where(f"hops = {depth}")
+        sizes = group_sizes(frontier, steps, "node")
+        moved = tiled_join(frontier, steps, "node", sizes).selectExpr("origin", "dst AS node", "hops + 1 AS hops")
+        nearest = reached.union(moved).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
+        previous, reached = reached, scratch.keep(nearest)
+        scratch.discard(previous)
     return reached
 
 
-def pairs_within(edges: DataFrame, max_hops: int, scratch: Scratch, hub_paths: int = HUB_PATHS) -> DataFrame:
+def pairs_within(edges: DataFrame, max_hops: int, scratch: Scratch) -> DataFrame:
     """`(origin, node, hops)` for every two different nodes with a path of at most `max_hops` edges."""
     edges = scratch.keep(edges)
-    hubs = _find_hubs(edges, hub_paths)
-    hub_sizes = constant_frame(edges.sparkSession, ["node", "left_rows", "right_rows"], hubs) if hubs else None
-    return _extend(edges, _first_hops(edges), max_hops, hub_sizes).where("origin != node")
+    return _extend(edges, _first_hops(edges), max_hops, scratch).where("origin != node")
 
 
 def count_by_distance(
@@ -68,21 +68,17 @@ def count_by_distance(
     origin's own nodes then correct those counts.
     """
     edges = scratch.keep(edges)
-    hubs = [hub.node for hub in _find_hubs(edges, hub_paths) if hub.ins and hub.outs]
-    near = _extend(edges.where(~F.col("src").isin(hubs)), _first_hops(edges), max_hops).where("origin != node")
-    if not hubs:
+    hubs = scratch.keep(_find_hubs(edges, max_hops, hub_paths))
+    near = _extend(outside(edges, hubs.toDF("src")), _first_hops(edges), max_hops, scratch).where("origin != node")
+    if hubs.isEmpty():
         return near.groupBy("origin", kind.alias("kind"), "hops").agg(F.count("*").alias("nodes"))
 
-    near = scratch.keep(near)
-    entries = near.where(F.col("node").isin(hubs)).groupBy("origin")
-    profiles = scratch.keep(
-        entries.agg(F.expr("sort_array(collect_list(struct(node, hops))) AS entries")).withColumn(
-            "profile", F.expr("unhex(sha2(to_json(entries), 256))")
-        )
-    )
-    seeds = profiles.select("profile", "entries").distinct().selectExpr("profile AS origin", "inline(entries)")
-    beyond = scratch.keep(_extend(edges, seeds, max_hops).toDF("profile", "node", "shared_hops"))
-    profiles = profiles.drop("entries")
+    entries = within(near, hubs)
+    # A 128-bit digest of a set that never has to be gathered, however many hubs an origin reaches.
+    digest = F.expr("struct(bit_xor(xxhash64(node, hops)) AS low, bit_xor(xxhash64(hops, node)) AS high) AS profile")
+    profiles = scratch.keep(entries.groupBy("origin").agg(digest))
+    seeds = lookup(entries, profiles, ["origin"]).selectExpr("profile AS origin", "node", "hops").distinct()
+    beyond = _extend(edges, scratch.keep(seeds), max_hops, scratch).toDF("profile", "node", "shared_hops")
 
     shared = beyond.groupBy("profile", kind.alias("kind"), F.col("shared_hops").alias("hops")).count()
     itself = profiles.selectExpr("origin", "profile", "origin AS node", "0 AS hops")

@@ -80,13 +80,13 @@ def test_nearest_origins(spark, scratch, name):
     assert bag(result) == bag([(*key, *value) for key, value in best.items()])
 
 
-@pytest.mark.parametrize("hub_paths", [4, 10**6])
-def test_pairs_have_their_fewest_hops(spark, scratch, monkeypatch, hub_paths):
-    monkeypatch.setattr("govlake.operators.joins.TILE_ROWS", 1)
+@pytest.mark.parametrize("tile_rows", [1, 512])
+def test_pairs_have_their_fewest_hops(spark, scratch, monkeypatch, tile_rows):
+    monkeypatch.setattr("govlake.operators.joins.TILE_ROWS", tile_rows)
     edges = edge_frame(spark, GRAPHS["tangle"]).where("src != dst")
     reach = distances(GRAPHS["tangle"])
     expected = [(origin, node, hops) for origin in reach for node, hops in reach[origin].items() if 0 < hops <= 4]
-    assert bag(pairs_within(edges, 4, scratch, hub_paths)) == bag(expected)
+    assert bag(pairs_within(edges, 4, scratch)) == bag(expected)
 
 
 @pytest.mark.parametrize("hub_paths", [1, 6, 100, 10**6])
@@ -101,6 +101,32 @@ def test_reach_counts_do_not_depend_on_which_nodes_are_hubs(spark, scratch, hub_
     assert bag(result) == bag([(*key, count) for key, count in expected.items()])
 
 
+def funnel(name: str, width: int) -> set:
+    """Two levels that narrow to one node and two that widen again. No node has more than `width` edges a side."""
+    inward = {(f"{name}<{one}", name) for one in range(width)}
+    inward |= {(f"{name}<{one}<{other}", f"{name}<{one}") for one in range(width) for other in range(width)}
+    return inward | {(dst.replace("<", ">"), src.replace("<", ">")) for src, dst in inward}
+
+
+@pytest.mark.parametrize("hubs, width, hub_paths", [(1, 25, 10_000), (300, 4, 400)])
+def test_funnels_are_counted_without_listing_their_pairs(spark, scratch, monkeypatch, hubs, width, hub_paths):
+    edges = set().union(*[funnel(f"h{number}", width) for number in range(hubs)])
+    expected = Counter((start, hops) for start, own in distances(edges).items() for hops in own.values() if hops)
+    expected = bag([(*key, count) for key, count in expected.items()])
+    assert bag(pairs_within(edge_frame(spark, edges), 5, scratch).groupBy("origin", "hops").count()) == expected
+
+    keep = scratch.keep
+
+    def keep_if_linear(rows):
+        kept = keep(rows)
+        assert kept.count() <= 3 * len(edges)
+        return kept
+
+    monkeypatch.setattr(scratch, "keep", keep_if_linear)
+    counts = count_by_distance(edge_frame(spark, edges), 5, F.lit("any"), scratch, hub_paths)
+    assert bag(counts, "origin", "hops", "nodes") == expected
+
+
 @pytest.mark.parametrize("name", GRAPHS)
 def test_connected_components(spark, scratch, name):
     reach = distances(GRAPHS[name] | {edge[::-1] for edge in GRAPHS[name]})
