@@ -1,7 +1,7 @@
 """Recognising one real agent that is registered in several source systems under different ids.
 
 No single clue is enough: names are generic, one person owns many agents, and tool sets are copied from
-templates. Two registrations in different systems match if they have
+templates. Two registrations in different systems resemble each other if they have
 
 * the same owner, and nearly the same name, tools or data objects; or
 * the same name, and nearly the same tools or data objects.
@@ -9,8 +9,10 @@ templates. Two registrations in different systems match if they have
 Names and owners are compared as sets of words, ignoring case and remarks in brackets. Two sets are nearly the same
 if each has at most one member that the other lacks and they share at least two; equal one-word names also count.
 
-An entity is a group of registrations connected by matches. Every rule comes down to sharing a key, so
-registrations are linked through their keys and never compared in pairs, however many of them look alike.
+Every rule comes down to sharing a key, so registrations are linked through their keys and never compared in pairs. A
+key counts for less the more registrations of a system hold it and the commoner its name or owner is. The rules that
+a link meets add up to its confidence, a score from 0 to 1 that is not calibrated. An entity is a group connected by
+confident links, and a registration that has only weaker ones stays alone and is reported as ambiguous.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from govlake.operators.similarity import near_digests
 from govlake.sources.scratch import Scratch
 
 _LEAST_SHARED = 2
+# The most that one rule can give, by the clue that has to be equal.
+_STRENGTH = "CASE clue WHEN 'owner' THEN 0.9D ELSE 0.6D END"
 
 
 def _word_set(text: str) -> Column:
@@ -49,24 +53,39 @@ def _match_keys(registrations: DataFrame, tools: DataFrame, flows: DataFrame) ->
     clues = registrations.where(not_null("source_system")).selectExpr(
         AGENT, "source_system", "stack(2, 'name', name_words, 'owner', owner_words) AS (clue, clue_words)"
     )
+    clues = clues.where("size(clue_words) > 0")
+    bearers = clues.groupBy("clue", "clue_words").agg(F.count("*").alias("bearers"))
+    key = F.unhex(record_hash("rule", "clue_words", "digest")).alias("key")
     return (
-        lookup(telling, clues.where("size(clue_words) > 0"), [AGENT], "inner")
+        lookup(telling, lookup(clues, bearers, ["clue", "clue_words"]), [AGENT], "inner")
         .where("clue != facet")
         .withColumn("rule", F.concat_ws("+", "clue", "facet"))
-        .select(AGENT, "source_system", "rule", F.unhex(record_hash("rule", "clue_words", "digest")).alias("key"))
+        .select(AGENT, "source_system", "rule", "clue", "bearers", key)
     )
 
 
 def _links(keys: DataFrame) -> DataFrame:
-    """An edge from each holder of a key that occurs in several source systems to the key's least holder."""
+    """`(src, dst, rules, confidence)` from each holder of a key that spans source systems to its least holder."""
     holders = keys.groupBy("key").agg(
-        F.min(AGENT).alias("dst"), F.expr("min(source_system) != max(source_system) AS spans_systems")
+        F.min(AGENT).alias("dst"), F.count("*").alias("holders"), F.count_distinct("source_system").alias("systems")
+    )
+    return (
+        lookup(keys, holders.where("systems > 1"), ["key"], "inner")
+        .where(f"{AGENT} != dst")
+        .groupBy(F.col(AGENT).alias("src"), "dst", "rule")
+        .agg(F.expr(f"max({_STRENGTH} * sqrt(systems / holders) * pow(holders / bearers, 0.25)) AS weight"))
+        .groupBy("src", "dst")
+        .agg(F.collect_list("rule").alias("rules"), F.expr("round(1 - exp(sum(ln(1 - weight))), 6) AS confidence"))
     )
-    return lookup(keys, holders.where("spans_systems"), ["key"], "inner").selectExpr(f"{AGENT} AS src", "dst", "rule")
 
 
-def match_agents(agents: DataFrame, identifications: DataFrame, tools: DataFrame, flows: DataFrame) -> DataFrame:
-    """Every current agent with its entity, named after its least member, and the rules that it `matched_on`."""
+def match_agents(
+    agents: DataFrame, identifications: DataFrame, tools: DataFrame, flows: DataFrame, min_confidence: float = 0.5
+) -> DataFrame:
+    """Every current agent with its entity, named after its least member, and the rules that it `matched_on`.
+
+    `confidence` is that of its strongest link, or 0, and `match_status` is MATCHED, AMBIGUOUS or UNIQUE.
+    """
     scratch = Scratch(agents.sparkSession)
     registrations = scratch.keep(
         facts.current_version(agents, *NATURAL_KEY, "agent_name")
@@ -74,8 +93,15 @@ def match_agents(agents: DataFrame, identifications: DataFrame, tools: DataFrame
         .withColumns({"name_words": _word_set("agent_name"), "owner_words": _word_set("owner")})
     )
     links = scratch.keep(_links(scratch.keep(_match_keys(registrations, tools, flows))))
-    rules = links.groupBy(F.col("src").alias(AGENT)).agg(F.sort_array(F.collect_set("rule")).alias("matched_on"))
-    components = connected_components(links.select("src", "dst"), scratch).withColumnRenamed("node", AGENT)
+    links = links.withColumn("is_confident", F.col("confidence") >= min_confidence)
+    ends = links.withColumn(AGENT, F.explode(F.array("src", "dst"))).withColumn("rule", F.explode("rules"))
+    rules = ends.groupBy(AGENT).agg(
+        F.expr("sort_array(collect_set(rule) FILTER (WHERE is_confident)) AS matched_on"),
+        F.max("confidence").alias("confidence"),
+        F.expr("IF(bool_or(is_confident), 'MATCHED', 'AMBIGUOUS') AS match_status"),
+    )
+    confident = links.where("is_confident").select("src", "dst")
+    components = connected_components(confident, scratch).withColumnRenamed("node", AGENT)
     members = registrations.join(components, AGENT, "left").withColumn("component", F.coalesce("component", AGENT))
     entities = members.groupBy("component").agg(
         F.min(AGENT).alias("entity_id"),
@@ -89,4 +115,6 @@ def match_agents(agents: DataFrame, identifications: DataFrame, tools: DataFrame
         "owner",
         *entities.drop("component").columns,
         F.coalesce("matched_on", F.array()).alias("matched_on"),
+        F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
+        F.coalesce("match_status", F.lit("UNIQUE")).alias("match_status"),
     )

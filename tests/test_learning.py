@@ -93,7 +93,7 @@ def test_the_scorecard_tends_to_agree_with_assessors(spark):
     assert both.stat.corr("blended_risk_score", "assessed") > 0.6
 
 
-def matched(spark, people: dict, typed=lambda text: text):
+def matched(spark, people: dict, typed=lambda text: text, **options):
     current = [
         {AGENT: agent, "is_current": True, "source_system": row["system"]}
         | {"agent_name": typed(row["name"]), "owner": typed(row["owner"])}
@@ -106,6 +106,7 @@ def matched(spark, people: dict, typed=lambda text: text):
         frame(spark, tables.IDENTIFICATIONS, current),
         frame(spark, tables.TOOLS, tools + tools[::3]),
         frame(spark, tables.DATA_SOURCES, flows),
+        **options,
     )
 
 
@@ -142,14 +143,24 @@ def test_matching_equals_a_comparison_of_all_pairs(spark):
     def typed(text):
         return text and chance.choice([text, text.upper(), f" {text} (pilot)", "_".join(reversed(text.split()))])
 
-    result = matched(spark, people, typed)
+    result = matched(spark, people, typed, min_confidence=0)
     assert bag(result.select(AGENT, "entity_id", "registration_count", F.size("matched_on") > 0)) == bag(
         [(agent, min(entity), len(entity), len(entity) > 1) for agent, entity in entities.items()]
     )
 
 
-def test_a_crowd_of_lookalikes_becomes_one_entity(spark):
+def test_true_duplicates_match_and_lookalikes_are_ambiguous(spark):
     alike = {"name": "helper", "owner": None, "data": []}
     crowd = {f"{n:05}": {**alike, "system": str(n % 2), "tools": [*"abc", str(n)]} for n in range(9000)}
-    rows = bag(matched(spark, crowd), "entity_id", "source_system_count", "matched_on")
-    assert rows == {("00000", 2, ("name+tools",)): len(crowd)}
+    namesakes = {f"namesake {n}": {**alike, "system": str(n), "owner": str(n), "tools": ["x", "y"]} for n in range(2)}
+    twin = {"name": "tide gauge reader", "owner": "harbour team", "tools": ["p", "q"], "data": []}
+    others = {"twin 0": {**twin, "system": "0"}, "twin 1": {**twin, "system": "1"}}
+    result = matched(spark, crowd | namesakes | others | {"loner": {**alike, "system": "0", "tools": []}})
+    assert bag(result.select(AGENT, "entity_id", "match_status", F.round("confidence", 1))) == bag(
+        [
+            *[(agent, agent, "AMBIGUOUS", 0.0) for agent in crowd],
+            *[(agent, agent, "AMBIGUOUS", 0.1) for agent in namesakes],
+            *[(agent, "twin 0", "MATCHED", 1.0) for agent in others],
+            ("loner", "loner", "UNIQUE", 0.0),
+        ]
+    )
