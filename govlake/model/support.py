@@ -21,7 +21,10 @@ CARD_DIGESTS = declare(
 )
 
 # Every delivered revision of an assessment, kept for the same reason.
-ASSESSMENT_REVISIONS = replace(ASSESSMENT_FEED, layer="support", name="assessment_revisions", day_of=None)
+ASSESSMENT_REVISIONS = replace(ASSESSMENT_FEED, layer="support", name="assessment_revisions")
+
+# The latest streamed revision of each assessment.
+LAST_REVISIONS = replace(ASSESSMENT_FEED, layer="support", name="last_revisions")
 
 # The event feed exactly as delivered, copies included, for auditors.
 EVENT_ARCHIVE = replace(GOVERNANCE_FEED, layer="support", name="event_archive")
@@ -40,6 +43,8 @@ FAILED_VALUES = declare(
     item_position=IntegerType(),
 )
 PENDING_ERASURES = declare("support", "pending_erasures", "agent_internal_id", day_of=None)
+# An erased agent's cards up to this time are ignored when they are delivered again.
+TOMBSTONES = declare("support", "tombstones", "source_system agent_id last_card_ts", day_of=None)
 
 RISK_SNAPSHOTS = declare(
     "support",
@@ -56,9 +61,11 @@ LATEST_RISK = declare(
 COUNTED_EVENTS = declare(
     "support",
     "counted_events",
-    "governance_event_id event_ts event_type status",
+    "governance_event_id event_ts event_type status batch",
     day_of="event_ts",
 )
+# Each batch's new events by pane, the longest stretch of time that no period starts or ends within.
+PANE_COUNTS = declare("support", "pane_counts", "count_id pane_ts event_type status event_count", day_of="pane_ts")
 EVENT_COUNTS = declare(
     "support",
     "event_counts",
@@ -77,13 +84,16 @@ INCIDENT_ALERTS = declare(
 ALL = (
     CARD_DIGESTS,
     ASSESSMENT_REVISIONS,
+    LAST_REVISIONS,
     EVENT_ARCHIVE,
     UNREGISTERED_CARDS,
     FAILED_VALUES,
     PENDING_ERASURES,
+    TOMBSTONES,
     RISK_SNAPSHOTS,
     LATEST_RISK,
     COUNTED_EVENTS,
+    PANE_COUNTS,
     EVENT_COUNTS,
     INCIDENT_ALERTS,
 )

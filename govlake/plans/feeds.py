@@ -14,7 +14,7 @@ from govlake.model.tables import AGENT, AGENTS, GOVERNANCE_EVENTS, RISK_ASSESSME
 from govlake.operators.history import build_history
 from govlake.operators.joins import lookup, within
 from govlake.operators.latest import latest
-from govlake.sources.lake import Lake
+from govlake.sources.lake import UNDATED, Lake, days_in
 
 _ASSESSMENT = "risk_assessment_id"
 ASSESSMENT_FIELDS = [name for name in ASSESSMENT_FEED.columns if name not in (_ASSESSMENT, "ingest_id", "ingested_at")]
@@ -28,16 +28,21 @@ def assessment_history(revisions: DataFrame, policy: RiskPolicy = DEFAULT_POLICY
 def load_assessments(
     lake: Lake, feed: DataFrame, policy: RiskPolicy = DEFAULT_POLICY, registered: DataFrame | None = None
 ) -> None:
-    """Rebuild the history of the batch's assessments from all their revisions, so late ones fall into place.
+    """Rebuild the history of the batch's assessments from their revisions, so late ones fall into place.
 
-    Given a registry of ids, agents are identified by their natural key instead of the feed's internal id.
+    Before the batch's first day only the revisions that started a version matter, so no other old day is read. Given
+    a registry of ids, agents are identified by their natural key instead of the feed's internal id.
     """
     is_first = lake.is_unused(ASSESSMENT_REVISIONS)
     lake.append_new(ASSESSMENT_REVISIONS, feed, ["ingest_id"])
     touched = feed.select(_ASSESSMENT).distinct()
-    revisions = lake.read(ASSESSMENT_REVISIONS)
-    if not is_first:
-        revisions = within(revisions, touched)
+    if is_first:
+        revisions = lake.read(ASSESSMENT_REVISIONS)
+    else:
+        first_day = min(days_in(ASSESSMENT_REVISIONS, feed), default=UNDATED)
+        days = {day for day in lake.stored_days(ASSESSMENT_REVISIONS) if day >= first_day}
+        days |= lake.days_matching(RISK_ASSESSMENTS, touched)
+        revisions = within(lake.read(ASSESSMENT_REVISIONS, days), touched)
     if registered is not None:
         revisions = with_internal_ids(revisions, registered)
     lake.replace(RISK_ASSESSMENTS, assessment_history(revisions, policy), touched)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from govlake import __version__
 from govlake.model.tables import INGESTION_LOG, RAW_CARDS
-from govlake.operators.joins import outside, within
+from govlake.operators.joins import within
 from govlake.sources.card_files import read_card_files, read_card_lines
 from govlake.sources.cards import validate_cards
-from govlake.sources.lake import Lake
+from govlake.sources.lake import Lake, days_in
 from govlake.sources.scratch import Scratch
 
 RUN_KEY = ("ingestion_run_id", "source_system")
@@ -19,7 +19,7 @@ RUN_KEY = ("ingestion_run_id", "source_system")
 def _land(lake: Lake, deliveries: DataFrame, has_copies: bool) -> None:
     landed = lake.stored_keys(RAW_CARDS, deliveries, ["ingest_id"])
     unique = deliveries.dropDuplicates(["ingest_id"]) if has_copies else deliveries
-    lake.append(RAW_CARDS, validate_cards(outside(unique, landed)))
+    lake.append(RAW_CARDS, validate_cards(unique.join(landed, "ingest_id", "left_anti")))
 
 
 def land_cards(lake: Lake, deliveries: DataFrame) -> None:
@@ -72,6 +72,13 @@ def log_runs(lake: Lake, landed: DataFrame, job_name: str) -> None:
         lake.replace(INGESTION_LOG, summary, summary.select(*RUN_KEY))
 
 
-def log_landed_runs(lake: Lake, runs: DataFrame, job_name: str) -> None:
-    """Log the runs named in `runs` from the raw layer, which also holds what earlier batches landed for them."""
-    log_runs(lake, within(lake.read(RAW_CARDS), runs.select("ingestion_run_id").distinct()), job_name)
+def log_landed_runs(lake: Lake, deliveries: DataFrame, job_name: str) -> None:
+    """Log the deliveries' runs from the raw layer, which also holds what earlier batches landed for them.
+
+    Only the deliveries' own days are read, and those that the runs' earlier log rows span.
+    """
+    runs, days = deliveries.select("ingestion_run_id").distinct(), days_in(RAW_CARDS, deliveries)
+    bounds = within(lake.read(INGESTION_LOG), runs).selectExpr("explode(array(started_at, completed_at)) AS ingested_at")
+    if logged := days_in(RAW_CARDS, bounds):
+        days |= {day for day in lake.stored_days(RAW_CARDS) if min(logged) <= day <= max(logged)}
+    log_runs(lake, within(lake.read(RAW_CARDS, days), runs), job_name)

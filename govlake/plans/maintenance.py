@@ -12,10 +12,11 @@ from govlake.functions.text import label
 from govlake.identity import STORED_ID, registry, with_stored_ids
 from govlake.model import sections
 from govlake.model.sections import Section
-from govlake.model.support import CARD_DIGESTS, PENDING_ERASURES, UNREGISTERED_CARDS
-from govlake.model.tables import AGENT, IDENTIFICATIONS, NATURAL_KEY, Table
+from govlake.model.support import CARD_DIGESTS, PENDING_ERASURES, TOMBSTONES, UNREGISTERED_CARDS
+from govlake.model.tables import AGENT, AGENTS, IDENTIFICATIONS, NATURAL_KEY, Table
 from govlake.operators.frames import not_null, union_all
 from govlake.operators.history import current_rows
+from govlake.operators.joins import within
 from govlake.operators.latest import latest
 from govlake.operators.merge import fresh_changes, upsert_rows, with_stored_times
 from govlake.session import run_together
@@ -95,10 +96,16 @@ def erase_agents(lake: Lake, agents: DataFrame, tables: Sequence[Table] = INVENT
     """Remove all rows of these agents, past versions included.
 
     The agents are written down first and struck off last, so a restart finishes the same erasure even if the
-    rows that identified them are already gone.
+    rows that identified them are already gone. A tombstone keeps their old cards from restoring them; a newer card
+    registers an agent afresh.
     """
     lake.append_new(PENDING_ERASURES, agents.where(not_null(AGENT)), [AGENT])
     pending = lake.read(PENDING_ERASURES)
+    sightings = union_all(
+        within(lake.read(table), pending).selectExpr(*NATURAL_KEY, f"{time} AS last_card_ts")
+        for table, time in ((CARD_DIGESTS, "ingested_at"), (AGENTS, "greatest(valid_from_ts, updated_ts)"))
+    )
+    lake.append_new(TOMBSTONES, latest(sightings.dropna(), NATURAL_KEY, ["last_card_ts"]), TOMBSTONES.columns)
     run_together(lake.spark, [partial(lake.delete, table, pending) for table in tables])
     lake.delete(PENDING_ERASURES, pending)
 

@@ -19,7 +19,7 @@ from govlake.functions.risk import DEFAULT_POLICY, RiskPolicy
 from govlake.identity import registry, with_internal_ids
 from govlake.model import sections
 from govlake.model.sections import Section
-from govlake.model.support import CARD_DIGESTS
+from govlake.model.support import CARD_DIGESTS, TOMBSTONES
 from govlake.model.tables import AGENT, AGENTS, NATURAL_KEY
 from govlake.operators.frames import conform, not_null, union_all
 from govlake.operators.history import build_history
@@ -36,10 +36,11 @@ def load_cards(
     lake: Lake, deliveries: DataFrame, parts: Sequence[Section] = sections.ALL, policy: RiskPolicy = DEFAULT_POLICY
 ) -> None:
     """Apply the valid cards among the deliveries to the core tables of these sections."""
-    parsed = with_internal_ids(valid_cards(deliveries, *parts), registry(lake.read(AGENTS)))
-    digests = lake.read(CARD_DIGESTS)
+    cards = _not_erased(lake, valid_cards(deliveries, *parts))
+    parsed = with_internal_ids(cards, registry(lake.read(AGENTS)))
     with Scratch(lake.spark) as scratch:
-        batch = scratch.keep(parsed.select(*[column for column in parsed.columns if column in digests.columns]))
+        batch = scratch.keep(parsed.select(*[column for column in parsed.columns if column in CARD_DIGESTS.columns]))
+        digests = _related_digests(lake, batch, parts, scratch)
 
         def load(section: Section) -> None:
             earlier = _covering(digests, [section])
@@ -54,6 +55,31 @@ def load_cards(
         run_together(lake.spark, [*loads, partial(_keep_digests, lake, batch, digests, parts)])
 
 
+def _not_erased(lake: Lake, cards: DataFrame) -> DataFrame:
+    """The cards without those that an erasure has already covered."""
+    if lake.is_unused(TOMBSTONES):
+        return cards
+    tombstones = lake.read(TOMBSTONES).groupBy(*NATURAL_KEY).agg(F.max("last_card_ts").alias("erased_until"))
+    later = lookup(cards, tombstones, NATURAL_KEY).where("erased_until IS NULL OR ingested_at > erased_until")
+    return later.drop("erased_until")
+
+
+def _related_digests(lake: Lake, batch: DataFrame, parts: Sequence[Section], scratch: Scratch) -> DataFrame:
+    """The stored digests that bear on a batch, fetched once for all tables.
+
+    They are those of its agents, and for resources also those of other agents' cards at the same instants.
+    """
+    digests = lake.read(CARD_DIGESTS)
+    if lake.is_unused(CARD_DIGESTS):
+        return digests
+    related = within(digests, batch.select(*NATURAL_KEY).distinct())
+    if sections.RESOURCES in parts:
+        first, last = batch.selectExpr("min(unix_micros(ingested_at))", "max(unix_micros(ingested_at))").first()
+        recent = digests.where(F.col("ingested_at").between(*[F.timestamp_micros(F.lit(at)) for at in (first, last)]))
+        related = related.union(within(recent, batch.select("ingested_at").distinct()))
+    return scratch.keep(related)
+
+
 def read_with_source_system(lake: Lake, section: Section) -> DataFrame:
     """A core table that is keyed by internal id, with the source system of each row's cards."""
     systems = lake.read(CARD_DIGESTS).select(AGENT, *NATURAL_KEY).distinct()
@@ -124,7 +150,8 @@ def _replace_items(
         .where(F.isnull("last_known") | (F.struct(*DELIVERY_ORDER) >= F.col("last_known")))
         .withColumnRenamed("ingested_at", "updated_ts")
     )
-    if lake.is_unused(table):
+    is_first = lake.is_unused(table)
+    if is_first:
         rows = _card_items(newest_cards, section, policy)
     else:
         nearby = lake.read_around(table, scope)
@@ -143,10 +170,14 @@ def _replace_items(
     rows = lookup(conform(rows, table.schema), first_listed, keys)
     rows = rows.withColumn("created_ts", F.least("created_ts", "first_listed")).drop("first_listed")
     if section == sections.AI_USE_CASES:
-        # A use case's agent count is repeated on the rows of all its agents, in the batch or not.
-        lake.replace(table, _with_agent_counts(scratch.keep(rows.union(outside(lake.read(table), scope)))))
-    else:
-        lake.replace(table, rows, scope)
+        rows = scratch.keep(rows)
+        if not is_first:
+            # A use case's agent count is repeated on the rows of all its agents, in the batch or not.
+            touched = scratch.keep(rows.select("identifier").union(stored.select("identifier")).distinct())
+            others = outside(within(lake.read_around(table, touched), touched), scope)
+            rows, scope = rows.unionByName(others), touched
+        rows = _with_agent_counts(rows)
+    lake.replace(table, rows, scope)
 
 
 def _card_items(cards: DataFrame, section: Section, policy: RiskPolicy) -> DataFrame:

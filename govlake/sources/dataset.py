@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from govlake.model.tables import Table
 from govlake.sources.folders import Folder
 
+BYTES_PER_BATCH = 16 * 2**30
+
 
 def read_stream(spark: SparkSession, feed: Table, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, or a single file, with the feed's declared schema."""
-    reader = spark.readStream.schema(feed.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream the Parquet files that appear in a folder, or a single file, with the feed's declared schema.
+
+    A backlog is worked off in batches of so many files, or else of `BYTES_PER_BATCH`, and each saves its progress.
+    """
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(feed.schema).options(**bound)
     if not Folder(spark, path).exists():
         # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)

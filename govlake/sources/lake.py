@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import logging
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import datetime, timedelta
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from govlake.functions.hashing import record_hash
 from govlake.functions.times import as_utc, instant, utc_day
 from govlake.model.tables import Table
 from govlake.operators.frames import conform, empty_frame
@@ -37,12 +38,20 @@ def days_in(table: Table, rows: DataFrame) -> set[str]:
     return {day for (day,) in rows.select(_day_name(table)).distinct().collect()}
 
 
+def differing_days(table: Table, left: DataFrame, right: DataFrame) -> set[str]:
+    """The days on which two sets of rows differ, copies included. Only a digest of each row is shuffled."""
+    digest = [_day_name(table).alias("day"), F.unhex(record_hash(*table.columns)).alias("digest")]
+    signed = left.select(*digest, F.lit(1).alias("sign")).union(right.select(*digest, F.lit(-1)))
+    unmatched = signed.groupBy("day", "digest").agg(F.sum("sign").alias("net")).where("net != 0")
+    return {day for (day,) in unmatched.select("day").distinct().collect()}
+
+
 class Lake:
     """Tables at `<root>/<layer>/<table>/p_day=<UTC day>`, for one process at a time.
 
     Days are named in ISO form. Parquet has no row-level updates, so a change rewrites the days that it affects.
     Their new rows are staged in full before any stored file is touched, and a rewrite that was interrupted is
-    finished from that copy when the table is next used.
+    finished from that copy when the table is next used. Other processes read through a `LakeReader`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -85,7 +94,7 @@ class Lake:
     def read_around(self, table: Table, scope: DataFrame) -> DataFrame:
         """The days that hold a row matching `scope`. From all other days only the key columns are read."""
         can_prune = table.day_of and not self.is_unused(table)
-        return self.read(table, self._days_matching(table, scope) if can_prune else None)
+        return self.read(table, self.days_matching(table, scope) if can_prune else None)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._finish_interrupted_rewrites(table)
@@ -103,10 +112,10 @@ class Lake:
         can_prune = table.day_of and not self.is_unused(table)
         return self.read(table, days_in(table, rows) if can_prune else None).select(*keys)
 
-    def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append one row for each key that is not stored yet. Rows that share a key must be copies."""
+    def append_new(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
+        """Append one row for each key that is not stored yet. Keys are never null, and their rows are copies."""
         rows = conform(rows, table.schema)
-        self.append(table, outside(rows.distinct(), self.stored_keys(table, rows, keys)))
+        self.append(table, rows.dropDuplicates(keys).join(self.stored_keys(table, rows, keys), keys, "left_anti"))
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[str]) -> None:
         """Make the rows, which must lie on these days, all that those days hold."""
@@ -133,9 +142,7 @@ class Lake:
         with Scratch(self.spark) as scratch:
             new = scratch.keep(conform(rows, table.schema))
             old = self.read(table) if scope is None else within(self.read_around(table, scope), scope)
-            signed = new.selectExpr("*", "1 AS _sign").union(old.selectExpr("*", "-1 AS _sign"))
-            changed = signed.groupBy(*table.columns).agg(F.sum("_sign").alias("_net")).where("_net != 0")
-            days = days_in(table, changed)
+            days = differing_days(table, new, old)
             if days:
                 content = new.where(_day_name(table).isin(sorted(days)))
                 if scope is not None:
@@ -144,7 +151,7 @@ class Lake:
 
     def delete(self, table: Table, scope: DataFrame) -> None:
         """Remove the stored rows that match `scope`."""
-        days = self._days_matching(table, scope)
+        days = self.days_matching(table, scope)
         if days:
             self.replace_days(table, outside(self.read(table, days), scope), days)
 
@@ -165,7 +172,7 @@ class Lake:
         if self._listed_days(table):
             self._update_catalog(table)
 
-    def _days_matching(self, table: Table, scope: DataFrame) -> set[str]:
+    def days_matching(self, table: Table, scope: DataFrame) -> set[str]:
         return days_in(table, within(self.read(table), scope))
 
     def _day_path(self, table: Table, day: str) -> str:
@@ -202,15 +209,19 @@ class Lake:
                 rows.limit(0).write.parquet(self._day_path(table, day), mode="overwrite", compression="snappy")
         self._update_catalog(table)
 
-    def _finish_interrupted_rewrites(self, table: Table) -> None:
+    def _unfinished_rewrites(self, table: Table) -> Iterator[Folder]:
         staging = self._staging(table)
+        for stage in map(staging.child, staging.names()):
+            markers = stage.names()
+            if "READY" in markers and "DONE" not in markers:
+                yield stage
+
+    def _finish_interrupted_rewrites(self, table: Table) -> None:
         with self._rewriting(table):
-            for stage in map(staging.child, staging.names()):
-                markers = stage.names()
-                if "READY" in markers and "DONE" not in markers:
-                    self._publish(table, stage)
-                    stage.write_text("DONE")
-                    log.warning("Finished an interrupted rewrite of %s; %s is no longer needed.", table.name, stage.uri)
+            for stage in self._unfinished_rewrites(table):
+                self._publish(table, stage)
+                stage.write_text("DONE")
+                log.warning("Finished an interrupted rewrite of %s; %s is no longer needed.", table.name, stage.uri)
 
     def _update_catalog(self, table: Table) -> None:
         name = self._catalog_names.get(table)
@@ -222,3 +233,27 @@ class Lake:
             partitions = " ".join(f"PARTITION ({DAY} = {value})" for value in values)
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         self.spark.catalog.refreshTable(name)
+
+
+class LakeReader(Lake):
+    """A view of a lake that never writes, so reports can run beside a load.
+
+    The days of an unfinished rewrite are read from its staged copy, and finishing it is left to the writer.
+    """
+
+    def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
+        stage = next(self._unfinished_rewrites(table), None)
+        if stage is None:
+            return super().read(table, days)
+        rewritten = set(json.loads(stage.read_text("days.json")))
+        wanted = self._listed_days(table) | rewritten if days is None else set(days)
+        staged = self.spark.read.schema(table.schema).parquet(f"{stage.uri}/rows")
+        return super().read(table, wanted - rewritten).union(staged.where(_day_name(table).isin(sorted(wanted))))
+
+    def _finish_interrupted_rewrites(self, table: Table) -> None:
+        """Recovery is the writer's job."""
+
+    def _refuse(self, table: Table, *_) -> None:
+        raise PermissionError(f"{table.name} cannot be changed through a reader.")
+
+    append = replace_days = _refuse

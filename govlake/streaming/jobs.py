@@ -9,22 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from math import gcd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from govlake import facts
+from govlake.functions.hashing import record_hash
 from govlake.functions.risk import DEFAULT_POLICY, RiskPolicy
 from govlake.functions.text import label
 from govlake.functions.times import utc_day
+from govlake.identity import underivable_ids, with_internal_ids
 from govlake.model import sections, support
 from govlake.model.sections import Section
-from govlake.model.tables import AGENT, RAW_CARDS, SENSITIVITY_FLAGS
+from govlake.model.tables import AGENT, AGENTS, RAW_CARDS, SENSITIVITY_FLAGS
 from govlake.operators.frames import not_null
 from govlake.operators.joins import lookup, within
 from govlake.plans import feeds, ingest, normalize
-from govlake.sources.lake import Lake, days_in
+from govlake.sources.lake import Lake, LakeReader, days_in
 from govlake.sources.scratch import Scratch
 
 _EVENT = "governance_event_id"
@@ -44,13 +47,16 @@ def _for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> Da
     return stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
 
 
+def _batch_name(lake: Lake, batch_id: int) -> str:
+    """The query id is kept in the checkpoint, so a batch that is repeated after a stop has the same name."""
+    return f"stream-{lake.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def land_cards(lake: Lake, deliveries: DataFrame) -> DataStreamWriter:
     """Land new deliveries in the raw layer and log each batch as a run of its own."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The query id is kept in the checkpoint, so a repeated batch completes its run instead of opening another.
-        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        run_id = f"stream-{query_id}-{batch_id}"
+        run_id = _batch_name(lake, batch_id)
         ingest.land_cards(lake, batch.withColumn("ingestion_run_id", F.lit(run_id)))
         landed = lake.read(RAW_CARDS, days_in(RAW_CARDS, batch)).where(F.col("ingestion_run_id") == run_id)
         ingest.log_runs(lake, landed, "stream_land_cards")
@@ -64,10 +70,20 @@ def load_cards(lake: Lake, deliveries: DataFrame, parts: Sequence[Section] = sec
 
 
 def append_events(lake: Lake, events: DataFrame) -> DataStreamWriter:
-    """Add each governance event to the audit trail exactly once."""
+    """Add each governance event to the audit trail exactly once, with the internal id that the feed gives it."""
     return _for_each_batch(events, lambda batch: feeds.append_events(lake, batch))
 
 
+def append_identified_events(lake: Lake, events: DataFrame) -> DataStreamWriter:
+    """Add each event exactly once, under the id that the lake has for its agent, as a batch refresh does."""
+
+    def apply(batch: DataFrame) -> None:
+        registered = underivable_ids(LakeReader(lake.spark, lake.root.uri).read(AGENTS))
+        feeds.append_events(lake, with_internal_ids(batch, registered))
+
+    return _for_each_batch(events, apply)
+
+
 def _shifted(days: set[str], offsets: range) -> set[str]:
     ordinals = {date.fromisoformat(day).toordinal() + offset for day in days for offset in offsets}
     return {date.fromordinal(ordinal).isoformat() for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
@@ -78,45 +94,58 @@ def count_events(
 ) -> DataStreamWriter:
     """Keep `event_counts` current: events by type and status over sliding periods, each event counted once.
 
-    The periods near a batch's events are counted afresh, so a late event lands in its own periods. One lake holds
-    the counts for one length and slide.
+    A batch counts only its new events and stores those counts under its own name. The periods near them are then
+    summed from all batches' counts, so a late event lands in its own periods and no event is counted again. One lake
+    holds the counts for one length and slide.
     """
-    durations = [f"{span // timedelta(microseconds=1)} microseconds" for span in (length, slide)]
+    spans = [span // timedelta(microseconds=1) for span in (length, slide)]
+    pane, *period = [f"{span} microseconds" for span in (gcd(*spans), *spans)]
     days_spanned = -(-length // timedelta(days=1))
 
-    def apply(batch: DataFrame) -> None:
-        lake.append_new(support.COUNTED_EVENTS, batch, [_EVENT])
-        start_days = _shifted(days_in(support.COUNTED_EVENTS, batch), range(-days_spanned, 1))
-        counts = (
-            lake.read(support.COUNTED_EVENTS, _shifted(start_days, range(days_spanned + 1)))
-            .groupBy(F.window("event_ts", *durations), "event_type", "status")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        name, days = _batch_name(lake, batch_id), days_in(support.COUNTED_EVENTS, batch)
+        lake.append_new(support.COUNTED_EVENTS, batch.withColumn("batch", F.lit(name)), [_EVENT])
+        panes = (
+            lake.read(support.COUNTED_EVENTS, days)
+            .where(F.col("batch") == name)
+            .groupBy("batch", F.window("event_ts", pane).start.alias("pane_ts"), "event_type", "status")
             .agg(F.count("*").alias("event_count"))
+            .withColumn("count_id", record_hash("batch", "pane_ts", "event_type", "status"))
+        )
+        lake.append_new(support.PANE_COUNTS, panes, ["count_id"])
+        start_days = _shifted(days, range(-days_spanned, 1))
+        counts = (
+            lake.read(support.PANE_COUNTS, _shifted(start_days, range(days_spanned + 1)))
+            .groupBy(F.window("pane_ts", *period), "event_type", "status")
+            .agg(F.sum("event_count").alias("event_count"))
             .selectExpr("window.start AS window_start", "window.end AS window_end", "*")
             .where(utc_day("window_start").cast("string").isin(sorted(start_days)))
         )
         lake.replace_days(support.EVENT_COUNTS, counts, start_days)
 
-    return _for_each_batch(events.where(not_null("event_ts")).select(*support.COUNTED_EVENTS.columns), apply)
+    dated = events.where(not_null("event_ts")).select(_EVENT, "event_ts", "event_type", "status")
+    return dated.writeStream.foreachBatch(apply)
 
 
 def track_latest_risk(lake: Lake, revisions: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataStreamWriter:
     """Keep `latest_risk` current: one row per agent with its most recent assessment.
 
-    A revision can move an assessment to another agent, so every agent that the batch's assessments ever named is
-    worked out again, and falls back to its next assessment or loses its row.
+    A revision can move an assessment to another agent, so both agents are worked out again, and the first falls
+    back to its next assessment or loses its row. That takes only each assessment's last streamed revision, which is
+    updated last so that a repeated batch sees the same move. Older revisions are kept for backfills alone.
     """
+    state = support.LAST_REVISIONS
+    values = [column for column in state.columns if column != "risk_assessment_id"]
 
     def apply(batch: DataFrame) -> None:
         lake.append_new(support.ASSESSMENT_REVISIONS, batch, ["ingest_id"])
-        known = lake.read(support.ASSESSMENT_REVISIONS)
-        if lake.is_unused(support.LATEST_RISK):
-            lake.append(support.LATEST_RISK, facts.latest_risk(known, policy))
-            return
         with Scratch(lake.spark) as scratch:
-            revised = within(known, batch.select("risk_assessment_id").distinct())
-            agents = scratch.keep(revised.where(not_null(AGENT)).select(AGENT).distinct())
-            theirs = within(known, within(known, agents).select("risk_assessment_id").distinct())
-            lake.replace(support.LATEST_RISK, within(facts.latest_risk(theirs, policy), agents), agents)
+            known, touched = lake.read(state), batch.select("risk_assessment_id").distinct()
+            revised = scratch.keep(within(known, touched).unionByName(batch))
+            agents = revised.where(not_null(AGENT)).select(AGENT).distinct()
+            theirs = within(known, agents).unionByName(revised)
+            lake.replace(support.LATEST_RISK, facts.latest_risk(theirs, policy), agents)
+            lake.replace(state, facts.last_revisions(revised, *values), touched)
 
     return _for_each_batch(revisions, apply)
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from govlake.model.tables import declare
-from govlake.sources.lake import UNDATED, Lake
+from govlake.sources.lake import UNDATED, Lake, LakeReader
 from govlake.sources.scratch import Scratch, shared_folder
 from tests.building import Stopped, day, frame, stopping_at, write_file
 from tests.comparing import bag
@@ -106,6 +106,12 @@ def test_an_interrupted_rewrite_is_finished_once(spark, lake, monkeypatch):
         if path.parent.name == "p_day=2025-01-01":
             path.unlink()
 
+    reader, untouched = LakeReader(spark, lake.root.uri), set(local(lake.root.uri).rglob("*"))
+    assert bag(reader.read(NOTES)) == bag([("b", "kept", day(1)), ("a", "new", day(3))])
+    with pytest.raises(PermissionError):
+        reader.delete(NOTES, keys(spark, "b"))
+    assert set(local(lake.root.uri).rglob("*")) == untouched
+
     restarted = Lake(spark, lake.root.uri)
     assert bag(restarted.read(NOTES)) == bag([("b", "kept", day(1)), ("a", "new", day(3))])
     restarted.delete(NOTES, keys(spark, "b"))

@@ -4,6 +4,7 @@ from govlake.model import sections, tables
 from govlake.model.feeds import CARD_DELIVERIES
 from govlake.model.support import PENDING_ERASURES, UNREGISTERED_CARDS
 from govlake.plans import maintenance
+from govlake.plans.normalize import load_cards
 from govlake.sources.lake import Lake
 from tests.building import Stopped, card, day, frame, stopping_at
 from tests.comparing import bag
@@ -64,3 +65,16 @@ def test_an_erasure_is_finished_after_the_evidence_is_gone(spark, lake, monkeypa
     )
     assert lake.read(PENDING_ERASURES).isEmpty()
     assert maintenance.erase_retired_agents(lake, erased_from).where("rows_deleted > 0").isEmpty()
+
+
+def test_old_cards_do_not_restore_an_erased_agent_but_a_new_one_registers_it(spark, lake):
+    def load(*cards):
+        load_cards(lake, frame(spark, CARD_DELIVERIES, cards), [sections.IDENTIFICATION])
+        return bag(lake.read(tables.IDENTIFICATIONS), "governance_status")
+
+    statuses = enumerate(("approved", "retired", "draft"), 1)
+    approved, retired, anew = (card(name, when, identification={"governance_status": name}) for when, name in statuses)
+    load(approved, retired)
+    maintenance.erase_agents(lake, maintenance.retired_agents(lake.read(tables.IDENTIFICATIONS)))
+    assert load(approved, retired) == bag([])
+    assert load(approved, anew) == bag([("draft",)])
