@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 from govlake.model import support, tables
 from govlake.model.feeds import ASSESSMENT_FEED, CARD_DELIVERIES, EXPORTED_TABLES, GOVERNANCE_FEED
-from govlake.operators.frames import constant_frame
-from govlake.plans import feeds, ingest, maintenance, normalize, publish
+from govlake.plans import feeds, ingest, maintenance, migrate, normalize, publish
 from govlake.plans.catalog import Catalog
 from govlake.plans.refresh import refresh
 from govlake.queries import ready_made
+from govlake.reports.stored import run_report
 from govlake.session import build_session
+from govlake.sources.card_files import read_card_files
 from govlake.sources.dataset import Dataset, read_inputs
 from govlake.sources.lake import Lake
 from govlake.streaming import jobs as streams
@@ -25,7 +26,7 @@ Options = argparse.Namespace
 _STREAMS = {
     "land-cards": (CARD_DELIVERIES, streams.land_cards, ()),
     "load-cards": (CARD_DELIVERIES, streams.load_cards, ()),
-    "append-events": (GOVERNANCE_FEED, streams.append_events, ()),
+    "append-events": (GOVERNANCE_FEED, streams.append_identified_events, ()),
     "count-events": (GOVERNANCE_FEED, streams.count_events, ()),
     "latest-risk": (ASSESSMENT_FEED, streams.track_latest_risk, ()),
     "incident-alerts": (GOVERNANCE_FEED, streams.alert_on_incidents, (tables.DATA_SOURCES, tables.IDENTIFICATIONS)),
@@ -34,6 +35,7 @@ _STREAMS = {
 _ARGUMENTS = {
     "--root": {"required": True, "help": "storage root of the lake"},
     "--prefix": {"default": "", "help": "put this in front of the three namespace names"},
+    "--catalog": {"help": "Spark catalog that holds the namespaces; by default the current one"},
     "--inputs": {"required": True, "help": "folder that holds each input as <name>.parquet"},
     "--snapshot-ts": {"required": True, "type": datetime.fromisoformat, "help": "ISO time; UTC unless it has a zone"},
     "--first-day": {"required": True, "type": date.fromisoformat},
@@ -55,7 +57,7 @@ def _session(options: Options) -> SparkSession:
 
 
 def _catalog(options: Options) -> Catalog:
-    return Catalog(Lake(_session(options), options.root), options.prefix)
+    return Catalog(Lake(_session(options), options.root), options.prefix, catalog_name=options.catalog)
 
 
 def _install(options: Options) -> Lake:
@@ -66,9 +68,9 @@ def _install(options: Options) -> Lake:
 
 
 def _import(options: Options) -> None:
-    """Make the nine inventory tables hold the rows of an export."""
-    lake = _install(options)
-    maintenance.import_tables(lake, Dataset(lake.spark, options.inputs), EXPORTED_TABLES)
+    """Make the nine inventory tables hold the rows of an export, and verify the copy."""
+    export = Dataset(_session(options), options.inputs)
+    migrate.migrate({table: export.read(table) for table in EXPORTED_TABLES}, _catalog(options))
 
 
 def _refresh(options: Options) -> None:
@@ -90,7 +92,7 @@ def _land_files(options: Options) -> None:
     lake = _install(options)
     land = ingest.land_card_lines if options.lines else ingest.land_card_files
     land(lake, options.drop, options.run_id)
-    ingest.log_landed_runs(lake, constant_frame(lake.spark, ["ingestion_run_id"], [[options.run_id]]), "land-files")
+    ingest.log_landed_runs(lake, read_card_files(lake.spark, options.drop, options.run_id), "land-files")
 
 
 def _normalize(options: Options) -> None:
@@ -137,8 +139,11 @@ def _stream(options: Options) -> None:
 
 
 def _query(options: Options) -> None:
-    """Run a ready-made query over an input folder."""
-    result = ready_made()[options.name](_session(options), options.inputs)
+    """Run a ready-made query over an input folder, or a posture report over a lake."""
+    if options.root:
+        result = run_report(_session(options), options.root, options.name)
+    else:
+        result = ready_made()[options.name](_session(options), options.inputs)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -156,13 +161,17 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with settings to suit it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable[[Options], object], *arguments: str) -> None:
+    def add(name: str, run: Callable[[Options], object], *arguments: str, one_of: Sequence[str] = ()) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+        if one_of:
+            choice = command.add_mutually_exclusive_group(required=True)
+            for argument in one_of:
+                choice.add_argument(argument, help=_ARGUMENTS[argument]["help"])
 
-    lake = ("--root", "--prefix")
+    lake = ("--root", "--prefix", "--catalog")
     add("install", _install, *lake)
     add("import", _import, *lake, "--inputs")
     add("refresh", _refresh, *lake, "--inputs", "--snapshot-ts")
@@ -174,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     add("erase-retired", _erase_retired, *lake)
     add("compact", _compact, *lake)
     add("stream", _stream, "job", *lake, "--inputs", "--checkpoint", "--files-per-batch", "--follow")
-    add("query", _query, "name", "--inputs", "--output")
+    add("query", _query, "name", "--output", one_of=("--inputs", "--root"))
     add("list", _list)
     return parser
 

@@ -30,23 +30,28 @@ def _quoted(text: str) -> str:
 class Catalog:
     """The namespaces `catalog_raw`, `catalog_core` and `catalog_curated` over one lake.
 
-    A `prefix` lets several lakes share a metastore. Statements are retried, because a metastore or object store
-    that is still starting refuses them for a while.
+    They lie in the Spark catalog `catalog_name`, or else in the current one. A `prefix` lets several lakes share it.
+    Statements are retried, because a metastore or object store that is still starting refuses them for a while.
     """
 
     lake: Lake
     prefix: str = ""
     attempts: int = 20
     pause_seconds: float = 5
+    catalog_name: str | None = None
 
     def namespace(self, layer: str) -> str:
-        return f"{self.prefix}catalog_{layer}"
+        own = f"{self.prefix}catalog_{layer}"
+        return f"`{self.catalog_name}`.{own}" if self.catalog_name else own
 
     def name(self, table: Table) -> str:
         return f"{self.namespace(table.layer)}.{table.name}"
 
     def install(self) -> None:
         """Create whichever namespaces and tables are missing. Rows already in storage are kept and made visible."""
+        is_built_in = self.catalog_name in (None, "spark_catalog")
+        if not (is_built_in or self.lake.spark.conf.get(f"spark.sql.catalog.{self.catalog_name}", None)):
+            raise ValueError(f"The session has no catalog named {self.catalog_name}.")
         for layer in LAYERS:
             location = _quoted(f"{self.lake.root.uri}/{layer}")
             self._execute(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)} LOCATION {location}")
@@ -65,7 +70,7 @@ class Catalog:
                 rows = spark.table(name)
                 declared = sum(column != DAY for column in rows.columns)
                 source = self._properties(name).get("partition_source")
-                found.append((name, namespace.removeprefix(self.prefix), listed.tableName, declared, source))
+                found.append((name, f"catalog_{layer}", listed.tableName, declared, source))
                 contents.append(rows.select(F.lit(name).alias("name")))
         counts = union_all(contents).groupBy("name").agg(F.count("*").alias("row_count"))
         listing = constant_frame(spark, ["name", "namespace", "table_name", "column_count", "partition_source"], found)

@@ -5,6 +5,7 @@ Each runs its job in a temporary lake and returns what storage then holds.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from uuid import uuid4
 
@@ -19,10 +20,11 @@ from govlake.model.feeds import ASSESSMENT_FEED, CARD_DELIVERIES, EXPORTED_TABLE
 from govlake.model.sections import Section
 from govlake.model.tables import AGENT, NATURAL_KEY, Table
 from govlake.operators.joins import lookup
-from govlake.plans import feeds, ingest, maintenance, normalize, publish
+from govlake.plans import feeds, ingest, maintenance, migrate, normalize, publish
 from govlake.plans.catalog import Catalog
 from govlake.plans.conformance import check_card_values
 from govlake.plans.refresh import refresh
+from govlake.reports.stored import run_report
 from govlake.sources.cards import validate_cards
 from govlake.sources.dataset import Dataset
 from govlake.sources.lake import Lake
@@ -317,3 +319,17 @@ def refresh_all_layers(spark: SparkSession, sf_dir: str, snapshot_ts: datetime =
             "snapshot_ts",
         )
     )
+
+
+def lake_posture_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each agent's safeguards, obligations and connected assets, read from the core tables after a load."""
+    return run_report(spark, _load(spark, sf_dir, *sections.ALL).root.uri, "lake_posture_report")
+
+
+def migrate_catalog(spark: SparkSession, sf_dir: str, catalog_name: str = "spark_catalog") -> DataFrame:
+    """Rows, nulls and distinct values of each column after moving the exported tables into a named catalog."""
+    data, lake = _open(spark, sf_dir)
+    sources = {table: spark.read.parquet(data.path(table)) for table in EXPORTED_TABLES}
+    target = replace(_free_catalog(lake), catalog_name=catalog_name)
+    migrate.migrate(sources, target)
+    return migrate.profile_columns(sources, target)

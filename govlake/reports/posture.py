@@ -50,9 +50,13 @@ def compliance_coverage(deliveries: DataFrame) -> DataFrame:
     cards = newest_cards(deliveries, regulations, controls).withColumns(
         {"agent": F.struct(*NATURAL_KEY), "has_control": _has_items(controls)}
     )
+    return coverage_of(listed_items(cards, regulations, "agent", "has_control"))
+
+
+def coverage_of(obligations: DataFrame) -> DataFrame:
+    """Sum up regulation items that come with their `agent` and whether it `has_control`."""
     return (
-        listed_items(cards, regulations, "agent", "has_control")
-        .groupBy("name", "jurisdiction")
+        obligations.groupBy("name", "jurisdiction")
         .agg(
             F.expr("count(DISTINCT agent) AS agents_in_scope"),
             F.expr("count(DISTINCT agent) FILTER (WHERE has_control) AS agents_with_control"),
@@ -107,8 +111,7 @@ def server_capabilities(deliveries: DataFrame) -> DataFrame:
 def endpoint_inventory(deliveries: DataFrame) -> DataFrame:
     """The hosts that agents connect to, and how many agents embed credentials in the address."""
     servers, stores = sections.MCP_SERVERS.only("url"), sections.KNOWLEDGE_SOURCES.only("connection_string")
-    group = ["endpoint_kind", "scheme", "host"]
-    return (
+    return hosts_of(
         newest_cards(deliveries, servers, stores)
         .selectExpr(
             *NATURAL_KEY,
@@ -116,7 +119,14 @@ def endpoint_inventory(deliveries: DataFrame) -> DataFrame:
             AS (endpoint_kind, addresses)""",
         )
         .withColumn("address", F.explode(F.array_compact("addresses")))
-        .withColumn("endpoint", endpoint(F.col("address")))
+    )
+
+
+def hosts_of(addresses: DataFrame) -> DataFrame:
+    """Sum up rows of an agent's natural key, an `endpoint_kind` and an `address`."""
+    group = ["endpoint_kind", "scheme", "host"]
+    return (
+        addresses.withColumn("endpoint", endpoint(F.col("address")))
         .select(*NATURAL_KEY, "endpoint_kind", "endpoint.*")
         .groupBy(*NATURAL_KEY, *group)
         .agg(F.bool_or("has_credentials").alias("has_credentials"))

@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 
 from govlake.model import tables
 from govlake.plans.catalog import Catalog
+from govlake.plans.migrate import migrate, profile_columns
 from govlake.sources.lake import Lake
 from tests.building import day, frame
 
@@ -69,3 +70,25 @@ def test_a_step_is_tried_twenty_times_five_seconds_apart(spark, lake, monkeypatc
             catalog.install()
     assert pauses == [5] * 19
     assert spark.catalog.tableExists(catalog.name(tables.AGENTS)) == succeeds
+
+
+def test_a_migration_is_verified_profiled_and_free_to_repeat(spark, lake, monkeypatch):
+    table, target = tables.IDENTIFICATIONS, Catalog(lake, prefix="moved_", catalog_name="spark_catalog")
+    rows = [(["a", None], day(1)), (["a", None], day(1)), ([None, "a"], None), (None, day(2))]
+    sources = {table: frame(spark, "tags array<string>, created_ts timestamp", rows)}
+    sources[tables.TOOLS] = frame(spark, "tool_id string", [])
+    with pytest.raises(ValueError, match="no catalog"):
+        migrate(sources, Catalog(lake, catalog_name="nowhere"))
+    assert not lake.root.exists()
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="differs"):
+        patch.setattr(Lake, "replace", lambda self, table, rows: self.append(table, rows.distinct()))
+        migrate(sources, target)
+    migrate(sources, target)
+    files = set(lake.read(table).inputFiles())
+    migrate(sources, target)
+    assert set(lake.read(table).inputFiles()) == files
+
+    profile = {row[:2]: row[2:] for row in profile_columns(sources, target).collect()}
+    assert profile[table.name, "tags"] == profile[table.name, "created_ts"] == (False, 4, 1, 2)
+    assert profile[table.name, "owner"] == (True, 4, 4, 0) and profile["agent_tools", "tool_id"] == (False, 0, 0, 0)

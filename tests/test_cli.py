@@ -1,8 +1,10 @@
 import json
 
 from govlake.cli import main
-from govlake.model import support
+from govlake.model import support, tables
+from govlake.model.feeds import ASSESSMENT_FEED, CARD_DELIVERIES, GOVERNANCE_FEED
 from govlake.queries import ready_made
+from tests.building import card, event, write_file
 from tests.comparing import bag, data_folder
 
 
@@ -40,3 +42,44 @@ def test_queries_are_listed_and_written(spark, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(ready_made())
     main(["query", "model_usage", "--inputs", data_folder("sf0.001"), "--output", str(tmp_path / "usage")])
     assert not spark.read.parquet(str(tmp_path / "usage")).isEmpty()
+
+
+def test_streams_and_reports_agree_with_a_refreshed_lake(spark, lake, tmp_path):
+    def run(*arguments):
+        main([*map(str, arguments), "--root", lake.root.uri, "--prefix", "refreshed_"])
+
+    def report(name):
+        main(["query", name, "--root", lake.root.uri, "--output", str(tmp_path / name)])
+        return spark.read.parquet(str(tmp_path / name))
+
+    # The address and its password are made up for this test.
+    server = {"identifier": "s", "name": "S", "url": "https://u:p@host.invalid/x", "resources": [{"identifier": "r"}]}
+    law = [{"name": "act", "requirement": "one"}, {"name": "act", "requirement": "two"}]
+    exposed = {
+        "tools": [{"tool_id": "t", "mcp_server_id": "s", "input_schema_json_text": {"properties": {"q": {}}}}],
+        "prompt_templates": [{"identifier": "p", "arguments": [{"name": "topic", "required": True}]}],
+        "knowledge_sources": [{"identifier": "k", "is_sensitive": True}],
+    }
+    guarded = {"guardrails": [{"name": "g"}], "controls": [{"identifier": "c"}]}
+    guarded["data_sources"] = [{"relationship_id": "f", "contains_pii": True}]
+    cards = [card("1", 1, mcp_servers=[server], regulations=law, **exposed), card("2", 1, "b", regulations=law, **guarded)]
+    ids = {"source_system": "north", "agent_id": "a"}
+    write_file(tmp_path / "batch/card_deliveries.parquet", CARD_DELIVERIES, cards)
+    write_file(tmp_path / "batch/assessment_feed.parquet", ASSESSMENT_FEED, [])
+    write_file(tmp_path / "batch/governance_feed.parquet", GOVERNANCE_FEED, [event("1", 2, status="approved", **ids)])
+    write_file(tmp_path / "later/governance_feed.parquet", GOVERNANCE_FEED, [event("2", 3, status="suspended", **ids)])
+
+    run("refresh", "--inputs", tmp_path / "batch", "--snapshot-ts", "2025-04-01")
+    run("stream", "append-events", "--inputs", tmp_path / "later", "--checkpoint", tmp_path / "progress")
+    run("publish", "--snapshot-ts", "2025-04-01")
+    assert bag(lake.read(tables.AGENT_360), "agent_id", "latest_event_status") == bag([("a", "suspended"), ("b", None)])
+
+    assert bag(report("lake_posture_report")) == bag(
+        [("north", "a", 0, 1, 0, 0, 0, 0, 1, 1, 1, 1, 1), ("north", "b", 1, 1, 0, 1, 0, 0, 0, 0, 0, 0, 0)]
+    )
+    assert bag(report("unguarded_sensitive_agents")) == bag([("north", "a", None, False, False, False, True)])
+    assert bag(report("compliance_coverage")) == bag([("act", None, 2, 1, 2, 0.5)])
+    assert bag(report("mcp_capabilities")) == bag([("north", "a", "s", "S", 1, 0, 1)])
+    assert bag(report("endpoint_inventory")) == bag([("server", "https", "host.invalid", 1, 1)])
+    assert bag(report("prompt_arguments")) == bag([("north", "a", "p", 1, "topic", None, True, None)])
+    assert bag(report("tool_parameters"), "tool_id", "parameter_name") == bag([("t", "q")])

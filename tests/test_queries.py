@@ -31,8 +31,22 @@ def inputs(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of every frame that a job stores, as a table or as an intermediate result."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def note_plan(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(note_plan))
+    return plans
+
+
 @pytest.mark.parametrize("statement", STATEMENTS)
-def test_query_matches_its_sql(spark, inputs, capsys, statement):
+def test_query_matches_its_sql(spark, inputs, capsys, written_plans, statement):
     name = statement.removesuffix("_fixed_columns")
     query = QUERIES[name](spark, inputs)
     result = query.toArrow()
@@ -43,9 +57,9 @@ def test_query_matches_its_sql(spark, inputs, capsys, statement):
         assert len(bag(result, fingerprint)) == len(bag(result, *columns)) == len(bag(result, fingerprint, *columns))
 
     query.select("*").explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert sum("from_json" in step and "payload_json_text" in step for step in plan.splitlines()) <= 1
+    for plan in (*written_plans, capsys.readouterr().out):
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert sum("from_json" in step and "payload_json_text" in step for step in plan.splitlines()) <= 1
 
 
 def test_merged_agents_keep_their_least_stored_id_or_get_a_new_one(spark, inputs):
@@ -63,5 +77,6 @@ def test_queries_without_sql_are_the_ones_with_tests_of_their_own():
         "bootstrap_catalog",
         "derive_risk_scores",
         "match_agents_across_sources",
+        "migrate_catalog",
         "redundant_agents",
     }
