@@ -78,7 +78,8 @@ def log_landed_runs(lake: Lake, deliveries: DataFrame, job_name: str) -> None:
     Only the deliveries' own days are read, and those that the runs' earlier log rows span.
     """
     runs, days = deliveries.select("ingestion_run_id").distinct(), days_in(RAW_CARDS, deliveries)
-    bounds = within(lake.read(INGESTION_LOG), runs).selectExpr("explode(array(started_at, completed_at)) AS ingested_at")
+    earlier = within(lake.read(INGESTION_LOG), runs)
+    bounds = earlier.selectExpr("explode(array(started_at, completed_at)) AS ingested_at")
     if logged := days_in(RAW_CARDS, bounds):
         days |= {day for day in lake.stored_days(RAW_CARDS) if min(logged) <= day <= max(logged)}
     log_runs(lake, within(lake.read(RAW_CARDS, days), runs), job_name)

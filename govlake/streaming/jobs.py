@@ -137,13 +137,16 @@ def track_latest_risk(lake: Lake, revisions: DataFrame, policy: RiskPolicy = DEF
     state = support.LAST_REVISIONS
     values = [column for column in state.columns if column != "risk_assessment_id"]
 
+    def with_known(rows: DataFrame, scope: DataFrame) -> DataFrame:
+        return rows if lake.is_unused(state) else rows.unionByName(within(lake.read(state), scope))
+
     def apply(batch: DataFrame) -> None:
         lake.append_new(support.ASSESSMENT_REVISIONS, batch, ["ingest_id"])
         with Scratch(lake.spark) as scratch:
-            known, touched = lake.read(state), batch.select("risk_assessment_id").distinct()
-            revised = scratch.keep(within(known, touched).unionByName(batch))
+            touched = batch.select("risk_assessment_id").distinct()
+            revised = scratch.keep(with_known(batch, touched))
             agents = revised.where(not_null(AGENT)).select(AGENT).distinct()
-            theirs = within(known, agents).unionByName(revised)
+            theirs = with_known(revised, agents)
             lake.replace(support.LATEST_RISK, facts.latest_risk(theirs, policy), agents)
             lake.replace(state, facts.last_revisions(revised, *values), touched)
 

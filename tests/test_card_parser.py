@@ -42,7 +42,8 @@ def test_an_id_is_kept_as_written_and_nothing_may_follow_the_card(spark):
 def test_numbers_in_any_text_field_stay_as_written(spark):
     text = """{"agent_id": "a", "tools": [
         {"tool_id": 1.10, "tool_name": 12345678.5, "default_config_json_text": {"api_version": 2.5}},
-        {"tool_id": 1.1, "tool_name": "1.50", "default_config_json_text": {"a" : [1e3, "2.0", {"": ""}], "b": true}}]}"""
+        {"tool_id": 1.1, "tool_name": "1.50",
+         "default_config_json_text": {"a" : [1e3, "2.0", {"": ""}], "b": true}}]}"""
     assert items(spark, sections.TOOLS.only("tool_name", "default_config_json_text"), text) == bag(
         [("1.10", "12345678.5", '{"api_version":2.5}'), ("1.1", "1.50", '{"a":[1e3,"2.0",{"":""}],"b":true}')]
     )
@@ -52,7 +53,8 @@ def test_scores_and_flags_keep_their_kind_in_such_a_card(spark):
     score = "inherent_risk_classification_score"
     text = f"""{{"agent_id": 1.10,
         "ai_use_cases": [{{"identifier": "n", "{score}": 6.50}}, {{"identifier": "s", "{score}": "6.5"}}],
-        "tools": [{{"tool_id": "b", "delegation_possible": true}}, {{"tool_id": "s", "delegation_possible": "true"}}]}}"""
+        "tools": [{{"tool_id": "b", "delegation_possible": true}},
+                  {{"tool_id": "s", "delegation_possible": "true"}}]}}"""
     assert items(spark, sections.AI_USE_CASES.only(score), text) == bag([("n", Decimal("6.5")), ("s", None)])
     assert items(spark, sections.TOOLS.only("delegation_possible"), text) == bag([("b", True), ("s", None)])
 

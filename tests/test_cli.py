@@ -62,7 +62,8 @@ def test_streams_and_reports_agree_with_a_refreshed_lake(spark, lake, tmp_path):
     }
     guarded = {"guardrails": [{"name": "g"}], "controls": [{"identifier": "c"}]}
     guarded["data_sources"] = [{"relationship_id": "f", "contains_pii": True}]
-    cards = [card("1", 1, mcp_servers=[server], regulations=law, **exposed), card("2", 1, "b", regulations=law, **guarded)]
+    cards = [card("1", 1, mcp_servers=[server], regulations=law, **exposed)]
+    cards.append(card("2", 1, "b", regulations=law, **guarded))
     ids = {"source_system": "north", "agent_id": "a"}
     write_file(tmp_path / "batch/card_deliveries.parquet", CARD_DELIVERIES, cards)
     write_file(tmp_path / "batch/assessment_feed.parquet", ASSESSMENT_FEED, [])

@@ -59,7 +59,9 @@ def test_query_matches_its_sql(spark, inputs, capsys, written_plans, statement):
     query.select("*").explain()
     for plan in (*written_plans, capsys.readouterr().out):
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
-        assert sum("from_json" in step and "payload_json_text" in step for step in plan.splitlines()) <= 1
+        parses = [step for step in plan.splitlines() if "from_json" in step and "payload_json_text" in step]
+        # Validation looks again, but only at payloads that are not objects, to tell why they failed.
+        assert sum("valid_json" not in step for step in parses) <= 1
 
 
 def test_merged_agents_keep_their_least_stored_id_or_get_a_new_one(spark, inputs):
