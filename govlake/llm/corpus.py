@@ -16,6 +16,7 @@ ROW_KEY = ["doc_id", "text_key"]
 BROADCAST_ROWS = 500_000
 
 _DRAWS = 1 << 53
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def document_id() -> Column:
@@ -27,7 +28,14 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
-def text_bytes() -> Column:
+def text_bytes(docs: DataFrame) -> Column:
+    """The text as UTF-8, to be sent to Python.
+
+    Both sides of the transfer keep buffers several times the size of a batch. Unless the session has chosen that size,
+    this lowers it to 4 MiB. A longer text still travels whole.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
     return whole_text().cast("binary").alias("text")
 
 

@@ -177,4 +177,4 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template], settings: Lice
             rows = zip(batch["doc_id"].to_pylist(), texts)
             yield batch_of([(doc_id, *match) for doc_id, text in rows for match in index.scan(text)], schema)
 
-    return docs.select(document_id(), text_bytes()).mapInArrow(scan, _MATCH)
+    return docs.select(document_id(), text_bytes(docs)).mapInArrow(scan, _MATCH)

@@ -139,7 +139,7 @@ def build_line_index(docs: DataFrame, settings: LineDedup, scratch: Scratch) ->
         return pa.table(batch_of([shard], schema))
 
     repeated = scratch.keep(
-        _line_hashes(docs.select(document_id(), text_bytes()), "doc_id", settings.min_length)
+        _line_hashes(docs.select(document_id(), text_bytes(docs)), "doc_id", settings.min_length)
         .distinct()
         .groupBy("key", "fingerprint")
         .agg(F.count("*").alias("documents"), F.max("doc_id").alias("holder"))
@@ -222,7 +222,7 @@ def trim_frequent_lines(docs: DataFrame, settings: LineDedup = LineDedup()) -> D
     """`(doc_id, text, n_lines, n_dropped, row)`: each row's remaining text, its counts and the row as it came."""
     scratch = Scratch(docs.sparkSession)
     index = build_line_index(docs, settings, scratch)
-    rows = docs.select(*row_key(), text_bytes(), F.struct("*").alias("row"))
+    rows = docs.select(*row_key(), text_bytes(docs), F.struct("*").alias("row"))
     if index.size_in_bytes() <= settings.broadcast_bytes:
         trimmed = _trim_in_place(index, settings)
     else:

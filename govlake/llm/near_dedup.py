@@ -86,7 +86,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, settings: Near
 def _grouped_rows(docs: DataFrame, settings: NearDedup) -> DataFrame:
     """`(doc_id, text_key, n_shingles, winner)` for every row, stored; `winner` is null for an empty set."""
     index, sketcher = settings.index, Sketcher(settings.index.symbols, settings.percent)
-    texts = docs.select(*row_key(), text_bytes())
+    texts = docs.select(*row_key(), text_bytes(docs))
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.keep(_sketch(texts, settings, sketcher))
         first = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, text_key)) AS first")

@@ -52,7 +52,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
                 encoded = zip(batch["doc_id"][part].to_pylist(), encoder.encode(batch["text"][part].to_pylist()))
                 yield batch_of([piece for doc_id, ids in encoded for piece in pieces_of(doc_id, ids + end)], schema)
 
-    return docs.select(document_id(), text_bytes()).mapInArrow(cut, _PIECE)
+    return docs.select(document_id(), text_bytes(docs)).mapInArrow(cut, _PIECE)
 
 
 def fullest_combination(stock: Mapping[int, int], room: int) -> list[int]:

@@ -87,7 +87,7 @@ def extract_views(docs: DataFrame, settings: CoTraining) -> DataFrame:
             yield batch_of(rows, schema)
 
     tags = [F.xxhash64(F.lit(name), docs[name].cast("string")) for name in settings.metadata if name in docs.columns]
-    inputs = docs.select(*row_key(), text_bytes(), F.array(*tags).cast("array<long>").alias("tags"))
+    inputs = docs.select(*row_key(), text_bytes(docs), F.array(*tags).cast("array<long>").alias("tags"))
     return inputs.mapInArrow(extract, _FEATURES)
 
 
