@@ -18,13 +18,14 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlake.llm.arrays import arrow_schema, batch_of, matrix_of
 from govlake.llm.corpus import ROW_KEY, bounded_sample, document_id, row_key, text_bytes, with_decisions
 from govlake.llm.logistic import Logistic, sigmoid
 from govlake.llm.quality_features import CONTENT_WIDTH, PAGE_WIDTH, content_view, page_view
+from govlake.operators.latest import latest
 from govlake.sources.scratch import Scratch
 
 _WIDTHS = {"content": CONTENT_WIDTH, "page": PAGE_WIDTH}
@@ -94,30 +95,30 @@ def extract_views(docs: DataFrame, settings: CoTraining) -> DataFrame:
 def _confident_verdicts(
     pool: DataFrame, views: Mapping[str, Logistic], taken: np.ndarray, quotas: tuple[int, int], confidence: float
 ) -> pa.Table:
-    """Each view's surest new documents of the whole pool: at most `quotas[0]` bad and `quotas[1]` good ones."""
+    """Each view's surest new documents of the whole pool: at most `quotas[0]` bad and `quotas[1]` good ones.
+
+    Texts are hashed into as many slots as the quota, and each slot takes its surest. That needs no global ranking,
+    and the copies of one text cannot fill more than one slot.
+    """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(~np.isin(batch["text_key"].to_numpy(), taken))
-            batch = batch.take(np.unique(batch["text_key"].to_numpy(), return_index=True)[1])
             for view, model in views.items():
                 logits = model.logits(_view(batch, view))
                 for good, quota in enumerate(quotas):
-                    margins = logits if good else -logits
-                    surest = np.argsort(-margins, kind="stable")[:quota]
+                    margins, slots = logits if good else -logits, batch["text_key"].to_numpy() % quota
+                    order = np.argsort(-margins, kind="stable")
+                    surest = order[np.unique(slots[order], return_index=True)[1]]
                     surest = surest[sigmoid(margins[surest]) >= confidence]
-                    verdicts = batch.take(surest).append_column("teacher", pa.repeat(view, len(surest)))
-                    verdicts = verdicts.append_column("good", pa.repeat(bool(good), len(surest)))
-                    yield verdicts.append_column("margin", pa.array(margins[surest]))
-
-    narrow = pool.select("text_key", *_WIDTHS)
-    verdicts = narrow.mapInArrow(judge, f"{narrow.schema.toDDL()}, teacher string, good boolean, margin double")
-    quota = F.when(F.col("good"), quotas[1]).otherwise(quotas[0])
-    # The best of each hash bucket meet first, so that no task sees the proposals of all partitions.
-    for groups in (["teacher", "good", F.pmod("text_key", F.lit(1024))], ["teacher", "good"]):
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("margin"), "text_key"))
-        verdicts = verdicts.withColumn("place", place).where(F.col("place") <= max(quotas))
-    return verdicts.where(F.col("place") <= quota).toArrow()
+                    verdict = pa.repeat(view, len(surest)), pa.repeat(bool(good), len(surest))
+                    columns = [*verdict, slots[surest], margins[surest], *batch.take(surest).columns]
+                    yield pa.record_batch(columns, names)
+
+    slot, narrow = ["teacher", "good", "slot"], pool.select("text_key", *_WIDTHS)
+    names = [*slot, "margin", *narrow.columns]
+    schema = f"teacher string, good boolean, slot long, margin double, {narrow.schema.toDDL()}"
+    return latest(narrow.mapInArrow(judge, schema), slot, names[len(slot) :]).toArrow().sort_by("text_key")
 
 
 def co_train(features: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel | None:
