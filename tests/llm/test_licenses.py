@@ -78,4 +78,5 @@ def test_the_query_finds_what_a_literal_search_finds(spark):
         for (name, _), wording in WORDINGS.items()
         for match in re.finditer(re.escape(wording), row.text)
     ]
-    assert expected and bag(queries.license_matches(spark, folder), "doc_id", "license", "start", "end") == bag(expected)
+    found = queries.license_matches(spark, folder)
+    assert expected and bag(found, "doc_id", "license", "start", "end") == bag(expected)

@@ -50,7 +50,8 @@ def test_sketches_keep_every_link_and_rule_out_nearly_all_fillings_of_one_templa
     sketcher, template = Sketcher(96, 80), prose(0, 100)
     sets = [shingle_set(f"{template} {prose(number, 20)}".encode(), 2) for number in range(1, 200)]
     sets += [shingle_set(f"{template} {prose(1, count)}".encode(), 2) for count in range(16, 20)]
-    sketches, pairs = np.frombuffer(b"".join(map(sketcher.sketch, sets)), sketcher.layout), np.triu_indices(len(sets), 1)
+    sketches = np.frombuffer(b"".join(map(sketcher.sketch, sets)), sketcher.layout)
+    pairs = np.triu_indices(len(sets), 1)
     links = {place for place, (left, right) in enumerate(zip(*pairs)) if are_similar(sets[left], sets[right], 80)}
     passed = set(sketcher.may_be_similar(sketches, *pairs))
     assert links and links <= passed and len(passed - links) < len(pairs[0]) / 200

@@ -16,7 +16,7 @@ from tests.llm.building import documents, prose, tokenizer_file
 
 TOKENIZER = Tokenizer.from_file(tokenizer_file())
 ENCODER = Encoder(TOKENIZER.to_str())
-FRAGMENTS = [*" \n\t.,'!1aZé中😀\xa0 \x00\x1c", "  ", "\n\n", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'!1aZé中😀\xa0\u2003\x00\x1c", "  ", "\n\n", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 def expected_pieces(rows, capacity: int) -> list[tuple]:

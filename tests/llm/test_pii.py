@@ -81,11 +81,11 @@ def test_context_decides_on_held_out_documents(spark, model):
 
 
 def test_redaction_merges_overlaps_and_keeps_everything_else(spark, model):
-    rows = [(1, "😀 a@b.c﻿ or +1.22.33.44555 é"), (2, None), (3, ""), (4, "call 030 555 0100!"), (5, "1.2.3.4@x.y")]
+    rows = [(1, "😀 a@b.c\ufeff or +1.22.33.44555 é"), (2, None), (3, ""), (4, "call 030 555 0100!"), (5, "1.2.3.4@x.y")]
     docs = documents(spark, rows)
     redacted = redact_personal_data(docs, model)
     assert bag(redacted, "doc_id", "text") == bag(
-        [(1, "😀 [EMAIL]﻿ or [PHONE] é"), (2, None), (3, ""), (4, "call [LOCAL_PHONE]!"), (5, "[EMAIL]")]
+        [(1, "😀 [EMAIL]\ufeff or [PHONE] é"), (2, None), (3, ""), (4, "call [LOCAL_PHONE]!"), (5, "[EMAIL]")]
     )
     assert_columns_intact(redacted, docs)
 
