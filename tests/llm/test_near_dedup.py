@@ -80,7 +80,9 @@ def test_odd_rows_are_marked(spark):
     )
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("govlake.llm.corpus.BROADCAST_ROWS", broadcast_rows)
     docs = documents(spark, ODD_ROWS)
     kept = drop_near_duplicates(docs)
     assert bag(kept, "doc_id") == bag([(number,) for number in (1, 2, 3, 3, 4, 6, 7, 8, None, 10, 10)])
