@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from govlake.model import support, tables
 from govlake.model.feeds import ASSESSMENT_FEED, CARD_DELIVERIES, EXPORTED_TABLES, GOVERNANCE_FEED
-from govlake.plans import feeds, ingest, maintenance, migrate, normalize, publish
+from govlake.plans import compaction, export, feeds, ingest, maintenance, migrate, normalize, publish, repair, revert
 from govlake.plans.catalog import Catalog
 from govlake.plans.refresh import refresh
 from govlake.queries import ready_made
@@ -18,7 +18,7 @@ from govlake.reports.stored import run_report
 from govlake.session import build_session
 from govlake.sources.card_files import read_card_files
 from govlake.sources.dataset import Dataset, read_inputs
-from govlake.sources.lake import Lake
+from govlake.sources.lake import TARGET_FILE_BYTES, Lake, LakeReader
 from govlake.streaming import jobs as streams
 
 Options = argparse.Namespace
@@ -47,6 +47,11 @@ _ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "most feed files in one batch"},
     "--follow": {"action": "store_true", "help": "keep running instead of stopping when caught up"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing its first rows"},
+    "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size that merged files aim for"},
+    "--source-system": {"required": True, "help": "the platform whose deliveries are withdrawn"},
+    "--start": {"required": True, "type": datetime.fromisoformat, "help": "first instant; UTC unless it has a zone"},
+    "--end": {"required": True, "type": datetime.fromisoformat, "help": "first instant after the period"},
+    "--folder": {"required": True, "help": "folder that holds the editions of the export"},
     "job": {"choices": list(_STREAMS)},
     "name": {"choices": sorted(ready_made()), "metavar": "name", "help": "see the list command"},
 }
@@ -69,8 +74,8 @@ def _install(options: Options) -> Lake:
 
 def _import(options: Options) -> None:
     """Make the nine inventory tables hold the rows of an export, and verify the copy."""
-    export = Dataset(_session(options), options.inputs)
-    migrate.migrate({table: export.read(table) for table in EXPORTED_TABLES}, _catalog(options))
+    inputs = Dataset(_session(options), options.inputs)
+    migrate.migrate({table: inputs.read(table) for table in EXPORTED_TABLES}, _catalog(options))
 
 
 def _refresh(options: Options) -> None:
@@ -121,9 +126,24 @@ def _erase_retired(options: Options) -> None:
 
 def _compact(options: Options) -> None:
     """Merge the small files that frequent loads leave behind."""
-    lake = _install(options)
-    for table in (*tables.PUBLISHED, *support.ALL):
-        lake.compact(table)
+    compaction.compact(_install(options), (*tables.PUBLISHED, *support.ALL), options.target_bytes)
+
+
+def _repair(options: Options) -> None:
+    """Quarantine copied, orphaned, keyless and superseded inventory rows, and mend the version histories."""
+    repair.repair_tables(_install(options)).show(truncate=False)
+
+
+def _revert(options: Options) -> None:
+    """Withdraw one source system's cards of a period and restore the core tables."""
+    revert.revert_load(_install(options), options.source_system, options.start, options.end)
+
+
+def _export(options: Options) -> None:
+    """Write each current agent's card as a line of JSON, and print where."""
+    lake = LakeReader(_session(options), options.root)
+    export.export_cards({table: lake.read(table) for table in EXPORTED_TABLES}, options.folder)
+    print(export.current_export(lake.spark, options.folder))
 
 
 def _stream(options: Options) -> None:
@@ -181,7 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, *lake, "--snapshot-ts")
     add("backfill", _backfill, *lake, "--first-day", "--last-day")
     add("erase-retired", _erase_retired, *lake)
-    add("compact", _compact, *lake)
+    add("compact", _compact, *lake, "--target-bytes")
+    add("repair", _repair, *lake)
+    add("revert", _revert, *lake, "--source-system", "--start", "--end")
+    add("export", _export, "--root", "--folder")
     add("stream", _stream, "job", *lake, "--inputs", "--checkpoint", "--files-per-batch", "--follow")
     add("query", _query, "name", "--output", one_of=("--inputs", "--root"))
     add("list", _list)

@@ -12,3 +12,7 @@ MID_MARCH = datetime(2025, 3, 16, tzinfo=timezone.utc)
 
 AUDIT_START = datetime(2025, 2, 10, 6, tzinfo=timezone.utc)
 AUDIT_END = datetime(2025, 2, 17, 18, tzinfo=timezone.utc)
+
+BAD_LOAD_SOURCE = "studio-west"
+BAD_LOAD_START = datetime(2025, 3, 20, tzinfo=timezone.utc)
+BAD_LOAD_END = datetime(2025, 3, 28, tzinfo=timezone.utc)

@@ -46,6 +46,11 @@ class Section:
     def values(self) -> tuple[str, ...]:
         return tuple(name for name in self.fields if name not in self.key)
 
+    @property
+    def version_start(self) -> str:
+        """For a single object, the column that says when a version of it began."""
+        return "valid_from_ts" if "valid_from_ts" in self.table.columns else "created_ts"
+
     @property
     def item_type(self) -> StructType:
         if self.field_type is not None:

@@ -2,11 +2,11 @@
 
 from dataclasses import replace
 
-from pyspark.sql.types import ArrayType, IntegerType, StringType, TimestampType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType, TimestampType
 
 from govlake.model import sections
-from govlake.model.feeds import ASSESSMENT_FEED, GOVERNANCE_FEED
-from govlake.model.tables import declare
+from govlake.model.feeds import ASSESSMENT_FEED, EXPORTED_TABLES, GOVERNANCE_FEED
+from govlake.model.tables import RAW_CARDS, declare, schema_of
 
 # What a late card has to be compared with: every valid card's versioned fields and the keys of its items.
 # `sections` lists the columns that the load filled.
@@ -46,6 +46,21 @@ PENDING_ERASURES = declare("support", "pending_erasures", "agent_internal_id", d
 # An erased agent's cards up to this time are ignored when they are delivered again.
 TOMBSTONES = declare("support", "tombstones", "source_system agent_id last_card_ts", day_of=None)
 
+# Deliveries that a revert took out of the raw layer. They are ignored when they are delivered again.
+WITHDRAWN_CARDS = replace(RAW_CARDS, layer="support", name="withdrawn_cards")
+
+# For each inventory table, the whole rows that repairs have removed from it.
+QUARANTINES = {
+    table: replace(
+        table,
+        layer="support",
+        name=f"quarantined_{table.name}",
+        schema=StructType([*table.schema, *schema_of("table_name quarantine_reason repair_id")]),
+        day_of=None,
+    )
+    for table in EXPORTED_TABLES
+}
+
 RISK_SNAPSHOTS = declare(
     "support",
     "risk_snapshots",
@@ -90,6 +105,8 @@ ALL = (
     FAILED_VALUES,
     PENDING_ERASURES,
     TOMBSTONES,
+    WITHDRAWN_CARDS,
+    *QUARANTINES.values(),
     RISK_SNAPSHOTS,
     LATEST_RISK,
     COUNTED_EVENTS,

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlake import __version__
+from govlake.model.support import WITHDRAWN_CARDS
 from govlake.model.tables import INGESTION_LOG, RAW_CARDS
+from govlake.operators.frames import union_all
 from govlake.operators.joins import within
 from govlake.sources.card_files import read_card_files, read_card_lines
 from govlake.sources.cards import validate_cards
@@ -17,7 +19,7 @@ RUN_KEY = ("ingestion_run_id", "source_system")
 
 
 def _land(lake: Lake, deliveries: DataFrame, has_copies: bool) -> None:
-    landed = lake.stored_keys(RAW_CARDS, deliveries, ["ingest_id"])
+    landed = union_all(lake.stored_keys(table, deliveries, ["ingest_id"]) for table in (RAW_CARDS, WITHDRAWN_CARDS))
     unique = deliveries.dropDuplicates(["ingest_id"]) if has_copies else deliveries
     lake.append(RAW_CARDS, validate_cards(unique.join(landed, "ingest_id", "left_anti")))
 

@@ -19,7 +19,7 @@ from govlake.functions.risk import DEFAULT_POLICY, RiskPolicy
 from govlake.identity import registry, with_internal_ids
 from govlake.model import sections
 from govlake.model.sections import Section
-from govlake.model.support import CARD_DIGESTS, TOMBSTONES
+from govlake.model.support import CARD_DIGESTS, TOMBSTONES, WITHDRAWN_CARDS
 from govlake.model.tables import AGENT, AGENTS, NATURAL_KEY
 from govlake.operators.frames import conform, not_null, union_all
 from govlake.operators.history import build_history
@@ -36,14 +36,14 @@ def load_cards(
     lake: Lake, deliveries: DataFrame, parts: Sequence[Section] = sections.ALL, policy: RiskPolicy = DEFAULT_POLICY
 ) -> None:
     """Apply the valid cards among the deliveries to the core tables of these sections."""
-    cards = _not_erased(lake, valid_cards(deliveries, *parts))
+    cards = _not_erased(lake, valid_cards(_not_withdrawn(lake, deliveries), *parts))
     parsed = with_internal_ids(cards, registry(lake.read(AGENTS)))
     with Scratch(lake.spark) as scratch:
         batch = scratch.keep(parsed.select(*[column for column in parsed.columns if column in CARD_DIGESTS.columns]))
         digests = _related_digests(lake, batch, parts, scratch)
 
         def load(section: Section) -> None:
-            earlier = _covering(digests, [section])
+            earlier = covering(digests, [section])
             if section == sections.RESOURCES:
                 _upsert_resources(lake, batch, earlier)
             elif section.key:
@@ -55,6 +55,12 @@ def load_cards(
         run_together(lake.spark, [*loads, partial(_keep_digests, lake, batch, digests, parts)])
 
 
+def _not_withdrawn(lake: Lake, deliveries: DataFrame) -> DataFrame:
+    if lake.is_unused(WITHDRAWN_CARDS):
+        return deliveries
+    return deliveries.join(lake.stored_keys(WITHDRAWN_CARDS, deliveries, ["ingest_id"]), "ingest_id", "left_anti")
+
+
 def _not_erased(lake: Lake, cards: DataFrame) -> DataFrame:
     """The cards without those that an erasure has already covered."""
     if lake.is_unused(TOMBSTONES):
@@ -86,7 +92,7 @@ def read_with_source_system(lake: Lake, section: Section) -> DataFrame:
     return lookup(lake.read(section.table), systems, [AGENT, "agent_id"])
 
 
-def _covering(digests: DataFrame, parts: Sequence[Section]) -> DataFrame:
+def covering(digests: DataFrame, parts: Sequence[Section]) -> DataFrame:
     """The digests left by loads that included all these sections."""
     return digests.where(" AND ".join(f"array_contains(sections, '{section.name}')" for section in parts))
 
@@ -102,36 +108,38 @@ def _keys_only(cards: DataFrame, parts: Sequence[Section]) -> DataFrame:
 
 
 def _keep_digests(lake: Lake, batch: DataFrame, digests: DataFrame, parts: Sequence[Section]) -> None:
-    new = outside(_keys_only(batch, parts), _covering(digests, parts).select("ingest_id").distinct())
+    new = outside(_keys_only(batch, parts), covering(digests, parts).select("ingest_id").distinct())
     lake.append(CARD_DIGESTS, new.withColumn("sections", F.lit([section.name for section in parts])))
 
 
-def _merge_versions(lake: Lake, batch: DataFrame, earlier: DataFrame, section: Section) -> None:
-    """Rebuild the history of the batch's agents from all that was ever observed of them.
+def version_keys(section: Section) -> tuple[str, ...]:
+    return NATURAL_KEY if section == sections.HEADER else (AGENT,)
+
+
+def versions_of(section: Section, cards: Sequence[DataFrame], stored: DataFrame) -> DataFrame:
+    """The history that follows from parsed cards or their digests, together with stored versions.
 
     A stored version counts as one more observation at its start, which keeps history that predates the cards.
     It has no `ingest_id`, so a card at the same instant wins.
     """
-    table = section.table
-    keys = NATURAL_KEY if section == sections.HEADER else (AGENT,)
-    start = "valid_from_ts" if "valid_from_ts" in table.columns else "created_ts"
+    table, start = section.table, section.version_start
     carried = [column for column in (*NATURAL_KEY, AGENT, "source_hash") if column in table.columns]
+    observed = [
+        rows.withColumnRenamed("payload_hash", "source_hash").select(*carried, *DELIVERY_ORDER, f"{section.name}.*")
+        for rows in cards
+    ]
+    stored = stored.where(not_null(start)).select(*carried, *section.fields, F.col(start).alias("ingested_at"))
+    versions = build_history(union_all([*observed, stored]), version_keys(section), section.fields)
+    return versions if "valid_to_ts" in table.columns else versions.withColumn("updated_ts", F.col("last_seen"))
 
+
+def _merge_versions(lake: Lake, batch: DataFrame, earlier: DataFrame, section: Section) -> None:
+    """Rebuild the history of the batch's agents from all that was ever observed of them."""
+    table, keys = section.table, version_keys(section)
     agents = batch.select(*keys, F.col(AGENT).alias("issued_id")).distinct()
     scope = agents.select(*keys)
-    observed = [
-        cards.withColumnRenamed("payload_hash", "source_hash").select(*carried, *DELIVERY_ORDER, f"{section.name}.*")
-        for cards in (batch, within(earlier, scope))
-    ]
-    stored = (
-        lookup(lake.read_around(table, scope).where(not_null(start)), agents, keys, "inner")
-        .withColumns({AGENT: F.col("issued_id"), "ingested_at": F.col(start)})
-        .select(*carried, *section.fields, "ingested_at")
-    )
-    versions = build_history(union_all([*observed, stored]), keys, section.fields)
-    if "valid_to_ts" not in table.columns:
-        versions = versions.withColumn("updated_ts", F.col("last_seen"))
-    lake.replace(table, versions, scope)
+    stored = lookup(lake.read_around(table, scope), agents, keys, "inner").withColumn(AGENT, F.col("issued_id"))
+    lake.replace(table, versions_of(section, [batch, within(earlier, scope)], stored), scope)
 
 
 def _replace_items(
@@ -150,29 +158,33 @@ def _replace_items(
         .where(F.isnull("last_known") | (F.struct(*DELIVERY_ORDER) >= F.col("last_known")))
         .withColumnRenamed("ingested_at", "updated_ts")
     )
-    is_first = lake.is_unused(table)
-    if is_first:
-        rows = _card_items(newest_cards, section, policy)
+    if lake.is_unused(table):
+        rows = card_items(newest_cards, section, policy)
     else:
         nearby = lake.read_around(table, scope)
         stored = within(nearby, scope)
         # Imported rows have no digest, so the stored times are checked as well.
         applied = scratch.keep(fresh_changes(newest_cards, stored, [AGENT], ties_apply=True))
-        fresh = with_stored_times(_card_items(applied, section, policy), stored, keys)
+        fresh = with_stored_times(card_items(applied, section, policy), stored, keys)
         kept = within(nearby, outside(scope, applied.select(AGENT)))
         rows = union_all([fresh.withColumnRenamed("stored_created_ts", "created_ts"), kept])
+    store_items(lake, section, rows, [_keys_only(batch, [section]), within(earlier, scope)], scope, scratch)
 
-    listings = union_all(
-        listed_items(cards, section, AGENT, "ingested_at")
-        for cards in (_keys_only(batch, [section]), within(earlier, scope))
-    )
+
+def store_items(
+    lake: Lake, section: Section, rows: DataFrame, digests: Sequence[DataFrame], scope: DataFrame, scratch: Scratch
+) -> None:
+    """Make the rows all that the agents in `scope` have, each created no later than the first digest that lists it."""
+    table, keys = section.table, [AGENT, *section.key]
+    listings = union_all(listed_items(cards, section, AGENT, "ingested_at") for cards in digests)
     first_listed = listings.groupBy(*keys).agg(F.min("ingested_at").alias("first_listed"))
     rows = lookup(conform(rows, table.schema), first_listed, keys)
     rows = rows.withColumn("created_ts", F.least("created_ts", "first_listed")).drop("first_listed")
     if section == sections.AI_USE_CASES:
         rows = scratch.keep(rows)
-        if not is_first:
+        if not lake.is_unused(table):
             # A use case's agent count is repeated on the rows of all its agents, in the batch or not.
+            stored = within(lake.read(table), scope)
             touched = scratch.keep(rows.select("identifier").union(stored.select("identifier")).distinct())
             others = outside(within(lake.read_around(table, touched), touched), scope)
             rows, scope = rows.unionByName(others), touched
@@ -180,7 +192,7 @@ def _replace_items(
     lake.replace(table, rows, scope)
 
 
-def _card_items(cards: DataFrame, section: Section, policy: RiskPolicy) -> DataFrame:
+def card_items(cards: DataFrame, section: Section, policy: RiskPolicy) -> DataFrame:
     items = cards.select(AGENT, "agent_id", "updated_ts", F.inline(effective_items(section)))
     if section == sections.MCP_SERVERS:
         return items.withColumn("source_hash", record_hash(*section.fields))

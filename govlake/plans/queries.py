@@ -20,7 +20,7 @@ from govlake.model.feeds import ASSESSMENT_FEED, CARD_DELIVERIES, EXPORTED_TABLE
 from govlake.model.sections import Section
 from govlake.model.tables import AGENT, NATURAL_KEY, Table
 from govlake.operators.joins import lookup
-from govlake.plans import feeds, ingest, maintenance, migrate, normalize, publish
+from govlake.plans import export, feeds, ingest, maintenance, migrate, normalize, publish, repair, revert
 from govlake.plans.catalog import Catalog
 from govlake.plans.conformance import check_card_values
 from govlake.plans.refresh import refresh
@@ -333,3 +333,30 @@ def migrate_catalog(spark: SparkSession, sf_dir: str, catalog_name: str = "spark
     target = replace(_free_catalog(lake), catalog_name=catalog_name)
     migrate.migrate(sources, target)
     return migrate.profile_columns(sources, target)
+
+
+def repair_core_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each stored table lost to the quarantine and why, how many versions were mended, and what remains."""
+    _, lake = _open(spark, sf_dir, *EXPORTED_TABLES)
+    return repair.repair_tables(lake)
+
+
+def revert_bad_load(
+    spark: SparkSession,
+    sf_dir: str,
+    source_system: str = defaults.BAD_LOAD_SOURCE,
+    start: datetime = defaults.BAD_LOAD_START,
+    end: datetime = defaults.BAD_LOAD_END,
+) -> DataFrame:
+    """Each agent's withdrawn cards and restored state, after loading all cards and undoing one system's period."""
+    data, lake = _open(spark, sf_dir)
+    ingest.land_cards(lake, data.read(CARD_DELIVERIES))
+    normalize.load_cards(lake, data.read(CARD_DELIVERIES))
+    revert.revert_load(lake, source_system, start, end)
+    return revert.withdrawal_report(lake)
+
+
+def export_agent_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each current agent's card as it was exported, rebuilt from the stored tables."""
+    data, lake = _open(spark, sf_dir)
+    return export.export_cards({table: data.read(table) for table in EXPORTED_TABLES}, lake.root.child("export").uri)

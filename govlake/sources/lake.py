@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import logging
 import secrets
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
+from itertools import accumulate
+from math import ceil
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -24,7 +26,7 @@ log = logging.getLogger(__name__)
 
 DAY = "p_day"
 UNDATED = EMPTY_PARTITION
-_SMALL_FILE_BYTES = 4 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 def _day_name(table: Table) -> Column:
@@ -46,6 +48,15 @@ def differing_days(table: Table, left: DataFrame, right: DataFrame) -> set[str]:
     return {day for (day,) in unmatched.select("day").distinct().collect()}
 
 
+def _dealt_to_files(table: Table, staged: DataFrame, files: Mapping[str, int]) -> DataFrame:
+    """One partition for each file that a day is to have. Rows go by their staged position, so copies spread too."""
+    starts = accumulate(files.values(), initial=0)
+    plan = ", ".join(f"'{day}', array({start}, {count})" for (day, count), start in zip(files.items(), starts))
+    share = F.expr(f"map({plan})")[_day_name(table)]
+    number = share[0] + F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), share[1])
+    return staged.withColumn("_file", number.cast("int")).repartitionById(sum(files.values()), "_file").drop("_file")
+
+
 class Lake:
     """Tables at `<root>/<layer>/<table>/p_day=<UTC day>`, for one process at a time.
 
@@ -117,13 +128,17 @@ class Lake:
         rows = conform(rows, table.schema)
         self.append(table, rows.dropDuplicates(keys).join(self.stored_keys(table, rows, keys), keys, "left_anti"))
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[str]) -> None:
-        """Make the rows, which must lie on these days, all that those days hold."""
+    def replace_days(
+        self, table: Table, rows: DataFrame, days: Collection[str], files: Mapping[str, int] | None = None
+    ) -> None:
+        """Make the rows, which must lie on these days, all that those days hold, in so many `files` each if given."""
         if self.stored_days(table).isdisjoint(days):
             self.append(table, rows)
             return
         stage = OwnFolder(self.spark, self._staging(table).uri)
         stage.write_text("days.json", json.dumps(sorted(days)))
+        if files:
+            stage.write_text("files.json", json.dumps(files))
         conform(rows, table.schema).write.parquet(f"{stage.uri}/rows")
         with self._rewriting(table):
             stage.write_text("READY")
@@ -155,16 +170,25 @@ class Lake:
         if days:
             self.replace_days(table, outside(self.read(table, days), scope), days)
 
-    def compact(self, table: Table, most_small_files: int = 8) -> None:
-        """Rewrite the days that frequent appends have left with too many small files. No row changes."""
-
-        def is_fragmented(day: str) -> bool:
-            sizes = Folder(self.spark, self._day_path(table, day)).sizes("*.parquet")
-            return sum(size < _SMALL_FILE_BYTES for size in sizes) > most_small_files
+    def compact(self, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge each fragmented day into files of about the target size. No row changes.
 
-        days = set(filter(is_fragmented, self.stored_days(table)))
-        if days:
-            self.replace_days(table, self.read(table, days).hint("rebalance"), days)
+        A day is left alone if it has no more files than files of half that size would make. Merged rows may compress
+        so much better that a day is still fragmented, and then it is merged again, each time into fewer files.
+        """
+        while True:
+            sizes = {day: self.file_sizes(table, day) for day in sorted(self.stored_days(table))}
+            files = {
+                day: ceil(sum(found) / target_bytes)
+                for day, found in sizes.items()
+                if len(found) > ceil(2 * sum(found) / target_bytes)
+            }
+            if not files:
+                return
+            self.replace_days(table, self.read(table, files), files.keys(), files)
+
+    def file_sizes(self, table: Table, day: str) -> list[int]:
+        return Folder(self.spark, self._day_path(table, day)).sizes("*.parquet")
 
     def publish_as(self, table: Table, catalog_name: str) -> None:
         """Keep a catalog table's partitions in step with the stored days, now and after each write."""
@@ -183,12 +207,13 @@ class Lake:
         visible = [name for name in names if not name.startswith(("_", "."))]
         return {name.removeprefix(f"{DAY}=") if table.day_of else UNDATED for name in visible}
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows = conform(rows, table.schema)
+    def _writer(self, table: Table, rows: DataFrame, files: Mapping[str, int] | None = None) -> DataFrameWriter:
+        rows = _dealt_to_files(table, rows, files) if files else conform(rows, table.schema)
         writer = rows.write
         if table.day_of:
+            rows = rows.withColumn(DAY, utc_day(table.day_of))
             # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-            writer = rows.withColumn(DAY, utc_day(table.day_of)).hint("rebalance", DAY).write.partitionBy(DAY)
+            writer = (rows if files else rows.hint("rebalance", DAY)).write.partitionBy(DAY)
         return writer.format("parquet").option("compression", "snappy")
 
     def _rewriting(self, table: Table) -> Lock:
@@ -200,7 +225,8 @@ class Lake:
 
     def _publish(self, table: Table, stage: Folder) -> None:
         rows = self.spark.read.schema(table.schema).parquet(f"{stage.uri}/rows")
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
+        files = json.loads(stage.read_text("files.json")) if "files.json" in stage.names() else None
+        writer = self._writer(table, rows, files).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.location(table))
         if table.day_of:
             # A dynamic overwrite leaves alone the days for which it has no rows.

@@ -144,6 +144,24 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_compaction_merges_files_and_keeps_every_row(spark, lake, table):
     for _ in range(3):
         lake.append(table, frame(spark, table, STORED))
-    lake.compact(table, most_small_files=2)
+    lake.compact(table)
     assert len(files(lake, table)) == len(lake.stored_days(table))
     assert bag(lake.read(table)) == bag(STORED * 3)
+
+
+def test_compaction_aims_at_the_target_size_survives_a_stop_and_then_rests(spark, lake, monkeypatch):
+    notes = spark.range(3000).selectExpr("string(id) AS key", "sha2(string(id), 256) AS text")
+    for part in range(12):
+        lake.append(NOTES, notes.where(f"int(key) % 12 = {part}"))
+    fragments = files(lake)
+    lake.append(NOTES, frame(spark, NOTES, [("a", "compact already", day(1))]))
+    rows, untouched = bag(lake.read(NOTES)), files(lake) - fragments
+    target = sum(lake.file_sizes(NOTES, UNDATED)) // 3 + 1
+
+    with stopping_at(monkeypatch, Lake, "_publish"), pytest.raises(Stopped):
+        lake.compact(NOTES, target)
+    lake.compact(NOTES, target)
+    compacted = files(lake)
+    assert len(lake.file_sizes(NOTES, UNDATED)) == 3 and untouched <= compacted
+    lake.compact(NOTES, target)
+    assert files(lake) == compacted and bag(lake.read(NOTES)) == rows
