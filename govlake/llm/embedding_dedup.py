@@ -1,10 +1,11 @@
 """Near-duplicate embeddings from a robust-pruned flat graph that is built on overlapping cluster shards.
 
 Each distinct vector joins its few nearest cells, and each cell is cut into shards of bounded size. Every shard gets a
-graph, and a vector's adjacency lists are united. Each vector then searches the shards of its cells from their
-medoids, and follows the united edges that lead out of them. Links are verified in double precision and counted where
-they are found, so the pairs of a dense group are never listed. A brute-force audit of sampled vectors against all
-rows measures recall, and the search is repeated with more overlap if it falls short.
+graph. Each edge is sent to all the cells that hold both its ends, where a vector's adjacency lists are united. Each
+vector then searches the shards of its cells from their medoids, and follows the edges that lead out of them. Links are
+verified in double precision and counted where they are found, so the pairs of a dense group are never listed. A
+brute-force audit of sampled vectors against all rows measures recall, and the search is repeated with more overlap if
+it falls short.
 
 A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of different
 lengths never link. Every row counts, so a repeated row links with its copies. A null `vec_id` names a component only
@@ -33,10 +34,13 @@ from govlake.operators.joins import lookup
 from govlake.sources.scratch import Scratch
 
 _VECTOR_KEY = ["hash_a", "hash_b"]
-_EDGES = "node long, neighbours array<long>, exits array<struct<node: long, cells: array<long>>>"
+_EDGES = "cell long, node long, hash_a long, neighbours array<long>, exits array<array<long>>"
 _FOUND = "node long, links long, root long, beyond array<long>"
 _USABLE = """exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"""
+# Sixteen bits a component are plenty for choosing edges. Links are always judged on the vectors as they came.
+_DIRECTION = """transform(array(array_max(transform(vector, x -> abs(double(x))))),
+    peak -> transform(vector, x -> smallint(rint(x / peak * 32767))))[0]"""
 _SAMPLES_PER_CENTROID = 128
 _LEAST_SAMPLES_PER_CENTROID = 8
 _AUDIT_ROWS_PER_STEP = 2048
@@ -77,19 +81,24 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class _Shard:
-    """The rows of one shard as arrays, in the order of their nodes."""
+    """One shard's members as arrays, in the order of their nodes. Rows without a vector are their adjacency lists."""
 
     def __init__(self, rows: pa.Table):
-        self.rows = rows.sort_by("node")
+        is_member = pc.is_valid(rows["vector"])
+        self.rows, self.lists = rows.filter(is_member).sort_by("node"), rows.filter(pc.invert(is_member))
         self.nodes, self.copies = self.rows["node"].to_numpy(), self.rows["copies"].to_numpy()
         self.cells = np.asarray(pc.list_flatten(self.rows["cells"])).reshape(len(self.nodes), -1)
         self.vectors = _matrix(self.rows["vector"])
         self.points = _unit(self.vectors)
 
+    def listed(self, column: str) -> tuple[np.ndarray, pa.Array]:
+        """The entries of all lists in a column, each with the place of the member that it belongs to."""
+        lists, owners = self.lists[column].combine_chunks(), self.lists["node"].to_numpy()
+        return np.searchsorted(self.nodes, owners)[pc.list_parent_indices(lists).to_numpy()], lists.flatten()
+
     def inner_edges(self) -> np.ndarray:
-        """The united edges that stay within the shard, whichever shard made them."""
-        lists = self.rows["neighbours"].combine_chunks()
-        sources, targets = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+        """The union of the edges that stay within the shard, whichever shard made them."""
+        sources, targets = map(np.asarray, self.listed("neighbours"))
         places = np.searchsorted(self.nodes, targets) % len(self.nodes)
         inside = self.nodes[places] == targets
         edges = np.zeros((len(self.nodes), len(self.nodes)), bool)
@@ -97,8 +106,8 @@ class _Shard:
         return edges
 
 
-def _shard_members(vectors: DataFrame, size: int, settings: EmbeddingDedup, scratch: Scratch) -> DataFrame:
-    """One row per vector and cell, with the `shard` it is in and the number of `shards` of that cell."""
+def _place_in_cells(vectors: DataFrame, size: int, settings: EmbeddingDedup) -> DataFrame:
+    """The vectors with their nearest `cells`."""
     # Cells aim at half a shard, so that few of them need to be cut.
     centroids = ceil(sqrt(2 * size * settings.overlap / settings.shard_rows)) if size > settings.shard_rows else 1
     centroids = min(centroids, ceil(settings.sample_rows / _LEAST_SAMPLES_PER_CENTROID))
@@ -111,34 +120,52 @@ def _shard_members(vectors: DataFrame, size: int, settings: EmbeddingDedup, scra
             nearest = cells.nearest(_unit(_matrix(batch["vector"])), settings.overlap)
             yield batch.append_column("cells", pa.array(list(nearest)))
 
-    narrow = vectors.select("node", "copies", "vector")
-    placed = scratch.keep(narrow.mapInArrow(place, f"{narrow.schema.toDDL()}, cells array<long>"))
-    members = placed.withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / settings.shard_rows).alias("shards"))
-    crowded = broadcast_if_small(scratch.keep(sizes.where("shards > 1")))
-    members = lookup(members, crowded, ["cell"]).fillna({"shards": 1})
-    return members.withColumn("shard", F.pmod(F.xxhash64("vector"), "shards"))
+    narrow = vectors.select("node", "hash_a", "copies", "vector")
+    return narrow.mapInArrow(place, f"{narrow.schema.toDDL()}, cells array<long>")
+
+
+def _with_shards(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add the number of `shards` of each row's cell, and the `shard` in which its vector lies there."""
+    return lookup(rows, crowded, ["cell"]).fillna({"shards": 1}).withColumn("shard", F.pmod("hash_a", "shards"))
+
 
+def _grouped_by_source(sources: np.ndarray, values: pa.Array, members: int) -> pa.Array:
+    return pa.ListArray.from_arrays(np.searchsorted(sources, np.arange(members + 1)).astype(np.int32), values)
 
-def _united_graph(members: DataFrame, settings: EmbeddingDedup) -> DataFrame:
-    """`(node, neighbours, exits)`. Exits are the neighbours within range that lie in other cells."""
+
+def _adjacency_lists(members: DataFrame, settings: EmbeddingDedup) -> DataFrame:
+    """The edges that each shard's graph gives a vector, once for each of the vector's cells.
+
+    `neighbours` are the targets in that cell. `exits` are the other targets within range, each followed by its cells.
+    """
     schema = arrow_schema(_EDGES)
 
     def build(rows: pa.Table) -> pa.Table:
         shard = _Shard(rows)
         sources, targets = np.nonzero(build_graph(shard.points, settings.degree, settings.alpha))
         cosines = np.einsum("ij,ij->i", shard.points[sources], shard.points[targets])
-        elsewhere = (shard.cells[sources] != shard.cells[targets]).any(axis=1)
-        leaves = elsewhere & (cosines >= settings.threshold - settings.slack)
-        exits = [[] for _ in shard.nodes]
-        for source, target in zip(sources[leaves], targets[leaves]):
-            exits[source].append({"node": shard.nodes[target], "cells": shard.cells[target]})
-        neighbours = np.split(shard.nodes[targets], np.searchsorted(sources, range(1, len(shard.nodes))))
-        return pa.table(batch_of(list(zip(shard.nodes, neighbours, exits)), schema))
-
-    lists = spread(members, "cell", "shard").groupBy("cell", "shard").applyInArrow(build, _EDGES)
-    united = [F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("neighbours", "exits")]
-    return lists.groupBy("node").agg(*united)
+        addresses = pa.array(np.column_stack([shard.nodes, shard.cells]).tolist())
+        lists = []
+        for cell in shard.cells.T:
+            stays = (cell[sources, None] == shard.cells[targets]).any(axis=1)
+            leaves = ~stays & (cosines >= settings.threshold - settings.slack)
+            neighbours = _grouped_by_source(sources[stays], pa.array(shard.nodes[targets[stays]]), len(cell))
+            exits = _grouped_by_source(sources[leaves], addresses.take(targets[leaves]), len(cell))
+            lists.append(pa.table([cell, shard.nodes, shard.rows["hash_a"], neighbours, exits], schema=schema))
+        return pa.concat_tables(lists)
+
+    return spread(members, "cell", "shard").groupBy("cell", "shard").applyInArrow(build, _EDGES)
+
+
+def _index(vectors: DataFrame, size: int, settings: EmbeddingDedup, scratch: Scratch) -> DataFrame:
+    """The members and adjacency lists of every shard. They meet in the search's own shuffle, without a join."""
+    placed = scratch.keep(_place_in_cells(vectors, size, settings))
+    members = placed.withColumn("cell", F.explode("cells"))
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / settings.shard_rows).alias("shards"))
+    crowded = broadcast_if_small(scratch.keep(sizes.where("shards > 1")))
+    directions = placed.withColumn("vector", F.expr(_DIRECTION)).withColumn("cell", F.explode("cells"))
+    lists = _adjacency_lists(_with_shards(directions, crowded), settings)
+    return _with_shards(union_all([members, lists.where("size(neighbours) + size(exits) > 0")]), crowded).drop("hash_a")
 
 
 def _verified_links(queries: _Shard, shard: _Shard, settings: EmbeddingDedup) -> np.ndarray:
@@ -159,10 +186,10 @@ def _verified_links(queries: _Shard, shard: _Shard, settings: EmbeddingDedup) ->
 
 def _beyond_own_cells(queries: _Shard, shard: _Shard, links: np.ndarray) -> list[list[int]]:
     """For each query, the exits of its links with which it shares no cell, so that no search would meet them."""
-    leads = {}
-    for member in np.flatnonzero(links.any(axis=0)):
-        for target in shard.rows["exits"][member].as_py():
-            leads.setdefault((target["node"], *target["cells"]), []).append(member)
+    owners, exits = shard.listed("exits")
+    is_linked, leads = links.any(axis=0)[owners], {}
+    for member, target in zip(owners[is_linked], exits.filter(is_linked).to_pylist()):
+        leads.setdefault(tuple(target), []).append(member)
     beyond = [[] for _ in queries.nodes]
     for (node, *cells), members in leads.items():
         linked = np.flatnonzero(links[:, members].any(axis=1))
@@ -171,7 +198,7 @@ def _beyond_own_cells(queries: _Shard, shard: _Shard, links: np.ndarray) -> list
     return beyond
 
 
-def _search(members: DataFrame, settings: EmbeddingDedup) -> DataFrame:
+def _search(index: DataFrame, settings: EmbeddingDedup) -> DataFrame:
     """`(node, links, root, beyond)`: partial link counts, trees that span the links, and vectors still to compare.
 
     A task takes two shards of a cell, or one against itself. A pair is counted only in the first cell that it shares.
@@ -200,7 +227,7 @@ def _search(members: DataFrame, settings: EmbeddingDedup) -> DataFrame:
             results += [(node, count, roots[node], beyond) for node, count, beyond in found if node in roots]
         return pa.table(batch_of(results, schema))
 
-    tiles = members.withColumn("partner", F.expr("explode(sequence(0, shards - 1))")).withColumns(
+    tiles = index.withColumn("partner", F.expr("explode(sequence(0, shards - 1))")).withColumns(
         {"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")}
     )
     return spread(tiles, "cell", "low", "high").groupBy("cell", "low", "high").applyInArrow(search, _FOUND)
@@ -250,8 +277,7 @@ def _audited_links(vectors: DataFrame, size: int, settings: EmbeddingDedup, kept
     """Stored `(node, links, root)` rows for distinct vectors of one length, and their audited recall."""
     for _ in range(_ATTEMPTS):
         with Scratch(vectors.sparkSession) as scratch:
-            members = _shard_members(vectors, size, settings, scratch)
-            found = scratch.keep(_search(members.join(_united_graph(members, settings), "node"), settings))
+            found = scratch.keep(_search(_index(vectors, size, settings, scratch), settings))
             links = kept.keep(found.drop("beyond").union(_links_across_cells(found, vectors, settings.threshold)))
         recall = _audit_recall(vectors, links, settings)
         if recall >= settings.min_recall:
