@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from codecs import charmap_decode
+from collections.abc import Iterator
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 ID_BYTES = 4
 
 _REMEMBERED_WORDS = 600_000
+_WORDS_PER_CALL = 64
+# UTF-8 never has this byte, so no merge is learnt across it.
+_GAP = b"\xff"
 # An optional space and Latin-1 letters in UTF-8, which byte-level BPE never splits before merging.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++")
 # Byte-level vocabularies write each visible byte as itself and number the others from 256.
@@ -20,6 +26,20 @@ _HIDDEN_BYTES = [byte for byte in range(256) if chr(byte).isspace() or not chr(b
 _BYTE_SYMBOLS = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
 
 
+def _symbols(data: bytes) -> str:
+    return charmap_decode(data, "strict", _BYTE_SYMBOLS)[0]
+
+
+def _merges_stop_at_gaps(tokenizer: Tokenizer) -> bool:
+    """Whether words that are joined by `_GAP` get the ids that they would get one by one."""
+    model, gap = tokenizer.model, _symbols(_GAP)
+    return (
+        isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges)
+        and [token for token in tokenizer.get_vocab() if gap in token] == [gap]
+    )
+
+
 def _has_independent_words(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer never looks across the places that `_word_starts` finds."""
     splitter = tokenizer.pre_tokenizer
@@ -56,19 +76,40 @@ def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
     return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
 
-class _KnownWords(dict):
-    """The ids of each word, worked out when it is first asked for. A plain word goes straight to the merges."""
+def _calls(words: list[bytes]) -> Iterator[list[bytes]]:
+    return (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
 
-    def __missing__(self, word: bytes) -> bytes:
-        if _PLAIN_WORD.fullmatch(word):
-            ids = _packed([token.id for token in self._merge(charmap_decode(word, "strict", _BYTE_SYMBOLS)[0])])
-        else:
-            ids = _encode_whole(self._tokenizer, word)
-        self[word] = ids
-        return ids
+class _KnownWords:
+    """The ids of the words met so far. New ones are encoded many to a call, since a call costs more than a word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._merges = tokenizer, Tokenizer(tokenizer.model)
+        self._ids: dict[bytes, bytes] = {}
+
+    def ids_of(self, words: np.ndarray) -> list[bytes]:
+        if len(self._ids) > _REMEMBERED_WORDS:
+            self._ids.clear()
+        plain, others = [], []
+        for word in filterfalse(self._ids.__contains__, words):
+            (plain if _PLAIN_WORD.fullmatch(word) else others).append(word)
+        self._ids.update(zip(plain, self._merged(plain)))
+        for call in _calls(others):
+            texts = [word.decode(errors="replace") for word in call]
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            self._ids.update(zip(call, [_packed(encoding.ids) for encoding in encodings]))
+        return list(map(self._ids.__getitem__, words))
+
+    def _merged(self, plain: list[bytes]) -> list[bytes]:
+        """Plain words go straight to the merges, in runs with a gap after each word."""
+        runs = (_symbols(_GAP.join(call) + _GAP) for call in _calls(plain))
+        encodings = (self._merges.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
+        ids = np.frombuffer(b"".join(_packed(encoding.ids) for encoding in encodings), "<u4")
+        gaps = np.flatnonzero(ids == self._merges.token_to_id(_symbols(_GAP)))
+        packed, ends = np.delete(ids, gaps).tobytes(), (gaps - np.arange(len(plain))) * ID_BYTES
+        return [packed[start:stop] for start, stop in pairwise([0, *ends.tolist()])]
 
 
 class Encoder:
@@ -78,7 +119,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _has_independent_words(self._tokenizer)
+        self._by_word = _has_independent_words(self._tokenizer) and _merges_stop_at_gaps(self._tokenizer)
         self._known = _KnownWords(self._tokenizer)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -93,9 +134,7 @@ class Encoder:
         buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(joined)]
         words = pa.Array.from_buffers(pa.large_binary(), len(word_bounds) - 1, buffers).dictionary_encode()
 
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        vocabulary = list(map(self._known.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        vocabulary = self._known.ids_of(words.dictionary.to_numpy(zero_copy_only=False))
         _, offsets, ids = pa.array(vocabulary, pa.large_binary()).take(words.indices).buffers()
         cuts = np.frombuffer(offsets, np.int64)[np.searchsorted(word_bounds, text_bounds)].tolist()
         return [ids[start:stop].to_pybytes() for start, stop in zip(cuts, cuts[1:])]

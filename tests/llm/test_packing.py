@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as some
@@ -46,6 +47,13 @@ def test_encoding_word_by_word_changes_no_id(texts):
     assert found == [TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_many_new_words_at_once_keep_their_own_ids():
+    texts = pq.read_table(f"{data_folder('sf0.01')}/documents.parquet")["text"].fill_null("").to_pylist()
+    found = Encoder(TOKENIZER.to_str()).encode([text.encode() for text in texts])
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
 def test_other_tokenizers_encode_whole_texts():
     tokenizer, text = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), "Hello,  World.\nIt's 12.5"
     [ids] = Encoder(tokenizer.to_str()).encode([text.encode()])
