@@ -38,18 +38,19 @@ def _extend(edges: DataFrame, seeds: DataFrame, max_hops: int, scratch: Scratch)
     """Extend `(origin, node, hops)` rows with `hops >= 1` to all nodes within `max_hops`, keeping the fewest hops.
 
     Each node is expanded once per origin, so the work follows the number of results and not of paths. Both sides of
-    each hop are measured first, and a node that is crowded in either is joined in tiles.
+    each hop are measured first, and a node that is crowded in either is joined in tiles. A pair whose distance is
+    settled is not written again.
     """
     steps = edges.withColumnRenamed("src", "node")
-    reached = seeds.select("origin", "node", "hops")
+    settled, pending = [], seeds.select("origin", "node", "hops")
     for depth in range(1, max_hops):
-        frontier = reached.where(f"hops = {depth}")
+        frontier = pending.where(f"hops = {depth}")
         sizes = group_sizes(frontier, steps, "node")
         moved = tiled_join(frontier, steps, "node", sizes).selectExpr("origin", "dst AS node", "hops + 1 AS hops")
-        nearest = reached.union(moved).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
-        previous, reached = reached, scratch.keep(nearest)
-        scratch.discard(previous)
-    return reached
+        nearest = union_all([*settled, pending, moved]).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
+        settled.append(frontier)
+        pending = scratch.keep(nearest.where(f"hops > {depth}"))
+    return union_all([*settled, pending])
 
 
 def pairs_within(edges: DataFrame, max_hops: int, scratch: Scratch) -> DataFrame:
