@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from govlake.identity import STORED_ID, registry, with_internal_ids, with_stored
 from govlake.model.feeds import ASSESSMENT_FEED
 from govlake.model.support import ASSESSMENT_REVISIONS
 from govlake.model.tables import AGENT, AGENTS, GOVERNANCE_EVENTS, RISK_ASSESSMENTS
+from govlake.operators.frames import conform
 from govlake.operators.history import build_history
 from govlake.operators.joins import lookup, within
 from govlake.operators.latest import latest
+from govlake.session import run_together
 from govlake.sources.lake import UNDATED, Lake, days_in
 
 _ASSESSMENT = "risk_assessment_id"
@@ -33,19 +37,23 @@ def load_assessments(
     Before the batch's first day only the revisions that started a version matter, so no other old day is read. Given
     a registry of ids, agents are identified by their natural key instead of the feed's internal id.
     """
-    is_first = lake.is_unused(ASSESSMENT_REVISIONS)
-    lake.append_new(ASSESSMENT_REVISIONS, feed, ["ingest_id"])
     touched = feed.select(_ASSESSMENT).distinct()
-    if is_first:
-        revisions = lake.read(ASSESSMENT_REVISIONS)
-    else:
-        first_day = min(days_in(ASSESSMENT_REVISIONS, feed), default=UNDATED)
-        days = {day for day in lake.stored_days(ASSESSMENT_REVISIONS) if day >= first_day}
-        days |= lake.days_matching(RISK_ASSESSMENTS, touched)
-        revisions = within(lake.read(ASSESSMENT_REVISIONS, days), touched)
-    if registered is not None:
-        revisions = with_internal_ids(revisions, registered)
-    lake.replace(RISK_ASSESSMENTS, assessment_history(revisions, policy), touched)
+    keep_revisions = partial(lake.append_new, ASSESSMENT_REVISIONS, feed, ["ingest_id"])
+
+    def rebuild(revisions: DataFrame) -> None:
+        if registered is not None:
+            revisions = with_internal_ids(revisions, registered)
+        lake.replace(RISK_ASSESSMENTS, assessment_history(revisions, policy), touched)
+
+    if lake.is_unused(ASSESSMENT_REVISIONS):
+        # The batch holds every revision there is, so its history need not wait for them to be stored.
+        run_together(lake.spark, [keep_revisions, partial(rebuild, conform(feed, ASSESSMENT_REVISIONS.schema))])
+        return
+    keep_revisions()
+    first_day = min(days_in(ASSESSMENT_REVISIONS, feed), default=UNDATED)
+    days = {day for day in lake.stored_days(ASSESSMENT_REVISIONS) if day >= first_day}
+    days |= lake.days_matching(RISK_ASSESSMENTS, touched)
+    rebuild(within(lake.read(ASSESSMENT_REVISIONS, days), touched))
 
 
 def stored_revisions(lake: Lake) -> DataFrame:

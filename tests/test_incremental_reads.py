@@ -10,7 +10,7 @@ from govlake.model.feeds import ASSESSMENT_FEED, CARD_DELIVERIES
 from govlake.plans import feeds, ingest
 from govlake.plans.normalize import load_cards
 from govlake.sources.lake import Lake
-from tests.building import card, day, frame, revision
+from tests.building import Stopped, card, day, frame, revision, stopping_at
 from tests.comparing import bag
 
 
@@ -42,6 +42,19 @@ def test_assessments_reread_only_the_days_that_can_change_them(spark, lake, days
     assert bag(history, "state_name", "valid_from_ts") == bag([("A", day(1)), ("B", day(4)), ("A", day(5))])
 
 
+@pytest.mark.parametrize(
+    "unwritten", [support.ASSESSMENT_REVISIONS, tables.RISK_ASSESSMENTS], ids=lambda table: table.name
+)
+def test_a_stopped_first_load_of_assessments_is_finished_by_a_rerun(spark, lake, monkeypatch, unwritten):
+    rows = [revision(str(when), when, "r", "x", state_name=state) for when, state in ((1, "A"), (1, "A"), (2, "B"))]
+    feed = frame(spark, ASSESSMENT_FEED, rows)
+    with stopping_at(monkeypatch, Lake, "append", lambda _, table, *rest: table == unwritten), pytest.raises(Stopped):
+        feeds.load_assessments(lake, feed)
+    feeds.load_assessments(lake, feed)
+    assert bag(lake.read(support.ASSESSMENT_REVISIONS), "ingest_id") == bag([("1",), ("2",)])
+    assert bag(lake.read(tables.RISK_ASSESSMENTS), "state_name", "is_current") == bag([("A", False), ("B", True)])
+
+
 def test_logging_a_run_reads_only_its_own_days(spark, lake, days_read):
     for rows in ([{**card("1", 1), "ingestion_run_id": "old"}, card("2", 5)], [card("3", 6)]):
         days_read.clear()
