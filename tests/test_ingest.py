@@ -1,3 +1,4 @@
+import re
 from hashlib import sha256
 
 from govlake import __version__
@@ -7,7 +8,7 @@ from govlake.model.tables import INGESTION_LOG, RAW_CARDS
 from govlake.plans import ingest
 from govlake.plans.conformance import check_card_values
 from govlake.sources.cards import validate_cards
-from tests.building import card, day, delivery, frame
+from tests.building import card, day, delivery, frame, settings
 from tests.comparing import bag
 
 
@@ -105,3 +106,13 @@ def test_values_that_do_not_fit_are_counted_and_stored(spark, lake):
     )
     failed = lake.read(FAILED_VALUES).where("field_path LIKE 'tools%'")
     assert bag(failed, "ingest_id", "item_position", "value") == bag([("1", 2, "1"), ("1", 4, "")])
+
+
+def test_copies_and_replays_are_dropped_in_one_shuffle_of_the_payloads(spark, lake, monkeypatch, capsys):
+    ingest.land_cards(lake, frame(spark, CARD_DELIVERIES, [card("1", 1)]))
+    monkeypatch.setattr(lake, "append", lambda table, rows: rows.explain("formatted"))
+    with settings(spark, {"autoBroadcastJoinThreshold": -1}):
+        ingest.land_cards(lake, frame(spark, CARD_DELIVERIES, [card("1", 1), card("2", 1), card("2", 1)]))
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)
+    assert "LeftAnti" in plan and sum(int(columns) >= len(CARD_DELIVERIES.columns) for columns in shuffled) == 1

@@ -30,6 +30,17 @@ def run(spark, lake, tmp_path):
     return run_job
 
 
+def test_a_backlog_is_worked_off_whole_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    inbox, batches = tmp_path / "inbox", []
+    for number in range(5):
+        write_file(inbox / f"{number}.parquet", GOVERNANCE_FEED, [event(str(number), 1)])
+    two_files = 2 * max(path.stat().st_size for path in inbox.iterdir())
+    monkeypatch.setattr("govlake.sources.dataset.BYTES_PER_BATCH", two_files)
+    writer = read_stream(spark, GOVERNANCE_FEED, str(inbox)).writeStream
+    jobs.drain(writer.foreachBatch(lambda rows, _: batches.append(rows.count())), str(tmp_path / "checkpoint"))
+    assert batches == [2, 2, 1]
+
+
 def test_cards_land_once_and_every_batch_is_logged(lake, run, monkeypatch):
     first, broken, late = card("1", 5), delivery("2", 6, "{", "south"), card("3", 1)
     with stopping_at(monkeypatch, Lake, "replace"), pytest.raises(StreamingQueryException):
