@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ def build_history(observations: DataFrame, keys: Sequence[str], tracked: Sequenc
     """
     moment = [*keys, "ingested_at"]
     others = [column for column in observations.columns if column not in moment]
-    winners = latest(observations, moment, ["ingest_id", *tracked, *others])
-    return collapse_runs(winners, measure_keys(observations, *keys), ["ingested_at"], tracked).select(
+    winners = partial(latest, keys=moment, ranked=["ingest_id", *tracked, *others])
+    return collapse_runs(observations, measure_keys(observations, *keys), ["ingested_at"], tracked, winners).select(
         *keys,
         *others,
         "last_seen",

@@ -49,6 +49,7 @@ def _in_order(
     within_block: Callable[[DataFrame, WindowSpec], DataFrame],
     across_blocks: Callable[[DataFrame, WindowSpec, WindowSpec], DataFrame],
     added: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Apply `within_block` to all rows, and then `across_blocks` to those of hot keys.
 
@@ -58,12 +59,17 @@ def _in_order(
     whole = Window.partitionBy(*keys.columns).orderBy(*order)
     block, lane = (Window.partitionBy(*keys.columns, part).orderBy(*order) for part in ("_block", "_lane"))
     result = [*rows.columns, *added]
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return within_block(reduce(part.repartition(*keys.columns)) if reduce else part, whole).select(*result)
+
     if not keys.hot_hashes:
-        return within_block(rows, whole).select(*result)
+        return ordinary(rows)
     is_hot = F.xxhash64(*keys.columns).isin(*keys.hot_hashes)
-    blocks = rows.where(is_hot).repartitionByRange(*keys.columns, *order).withColumn("_block", F.spark_partition_id())
+    crowded = reduce(rows.where(is_hot)) if reduce else rows.where(is_hot)
+    blocks = crowded.repartitionByRange(*keys.columns, *order).withColumn("_block", F.spark_partition_id())
     hot = across_blocks(within_block(blocks, block), block, lane)
-    return within_block(rows.where(~is_hot), whole).select(*result).union(hot.select(*result))
+    return ordinary(rows.where(~is_hot)).union(hot.select(*result))
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -133,11 +139,19 @@ def look_back(rows: DataFrame, keys: Keys, order: Sequence[str], **outputs: Prev
     return _in_order(rows, keys, order, within_block, across_blocks, list(outputs))
 
 
-def collapse_runs(rows: DataFrame, keys: Keys, order: Sequence[str], compared: Sequence[str]) -> DataFrame:
+def collapse_runs(
+    rows: DataFrame,
+    keys: Keys,
+    order: Sequence[str],
+    compared: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Keep the first row of each run of consecutive rows that are equal in `compared`, null equalling null.
 
     The first `order` column is the time and must not be null. `last_seen` is the time of the run's last row,
     and `next_start` that of the next run's first row, or null for a key's last run.
+
+    `reduce` first groups rows that tie in key and order into one. For ordinary keys it shares the window's shuffle.
     """
     time, content = order[0], F.struct(*compared)
 
@@ -166,4 +180,4 @@ def collapse_runs(rows: DataFrame, keys: Keys, order: Sequence[str], compared: S
             .select(*rows.columns, "_ending.*")
         )
 
-    return _in_order(rows, keys, order, within_block, across_blocks, ["last_seen", "next_start"])
+    return _in_order(rows, keys, order, within_block, across_blocks, ["last_seen", "next_start"], reduce)

@@ -18,25 +18,24 @@ from govlake.sources.scratch import Scratch
 RUN_KEY = ("ingestion_run_id", "source_system")
 
 
-def _land(lake: Lake, deliveries: DataFrame, has_copies: bool) -> None:
+def _land_unique(lake: Lake, deliveries: DataFrame) -> None:
     landed = union_all(lake.stored_keys(table, deliveries, ["ingest_id"]) for table in (RAW_CARDS, WITHDRAWN_CARDS))
-    unique = deliveries.dropDuplicates(["ingest_id"]) if has_copies else deliveries
-    lake.append(RAW_CARDS, validate_cards(unique.join(landed, "ingest_id", "left_anti")))
+    lake.append(RAW_CARDS, validate_cards(deliveries.join(landed, "ingest_id", "left_anti")))
 
 
 def land_cards(lake: Lake, deliveries: DataFrame) -> None:
     """Validate and store each delivery that has not landed before. Failed cards are kept with their reason."""
-    _land(lake, deliveries, has_copies=True)
+    lake.land(RAW_CARDS, deliveries, ["ingest_id"], barred=[WITHDRAWN_CARDS], complete=validate_cards)
 
 
 def land_card_files(lake: Lake, folder: str, run_id: str) -> None:
     """Land a drop folder that holds one card per file."""
-    _land(lake, read_card_files(lake.spark, folder, run_id), has_copies=False)
+    _land_unique(lake, read_card_files(lake.spark, folder, run_id))
 
 
 def land_card_lines(lake: Lake, folder: str, run_id: str) -> None:
     """Land a drop folder whose files hold one card per line."""
-    _land(lake, read_card_lines(lake.spark, folder, run_id), has_copies=False)
+    _land_unique(lake, read_card_lines(lake.spark, folder, run_id))
 
 
 def summarize_runs(landed: DataFrame, job_name: str, job_version: str = __version__) -> DataFrame:

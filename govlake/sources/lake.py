@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import secrets
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import accumulate
 from math import ceil
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from govlake.functions.hashing import record_hash
 from govlake.functions.times import as_utc, instant, utc_day
 from govlake.model.tables import Table
-from govlake.operators.frames import conform, empty_frame
+from govlake.operators.frames import conform, empty_frame, union_all
 from govlake.operators.joins import outside, within
+from govlake.operators.repeats import new_rows, split_repeats
 from govlake.sources.folders import EMPTY_PARTITION, Folder, OwnFolder
 from govlake.sources.scratch import Scratch
 
@@ -27,6 +29,11 @@ log = logging.getLogger(__name__)
 DAY = "p_day"
 UNDATED = EMPTY_PARTITION
 TARGET_FILE_BYTES = 128 * 2**20
+# Shuffling a smaller batch costs less than the extra passes that avoid it.
+LARGE_BATCH_BYTES = 16 * 2**20
+
+_FEW_FILES_PER_DAY = 4
+_LEAST_MEAN_FILE_BYTES = 4 * 2**20
 
 
 def _day_name(table: Table) -> Column:
@@ -48,6 +55,38 @@ def differing_days(table: Table, left: DataFrame, right: DataFrame) -> set[str]:
     return {day for (day,) in unmatched.select("day").distinct().collect()}
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A batch's days, its uncompressed size in bytes, and the files that writing it without a shuffle would make."""
+
+    days: frozenset[str]
+    size: int
+    files: int
+
+    @classmethod
+    def of(cls, table: Table, rows: DataFrame) -> Layout:
+        sizes = [f"coalesce(octet_length(`{name}`), 0L)" if kind == "string" else "8" for name, kind in rows.dtypes]
+        size = F.expr(" + ".join(sizes)).alias("size")
+        placed = rows.select(_day_name(table).alias("day"), F.spark_partition_id().alias("task"), size)
+        days = placed.groupBy("day").agg(F.sum("size").alias("size"), F.count_distinct("task").alias("files")).collect()
+        return cls(frozenset(row.day for row in days), sum(row.size for row in days), sum(row.files for row in days))
+
+    @property
+    def is_large(self) -> bool:
+        return self.size >= LARGE_BATCH_BYTES
+
+    @property
+    def needs_gathering(self) -> bool:
+        """False for a large batch that makes few or sizeable files as it lies, as one in order of arrival does."""
+        tolerated = max(_FEW_FILES_PER_DAY * len(self.days), self.size // _LEAST_MEAN_FILE_BYTES)
+        return not self.is_large or self.files > tolerated
+
+
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Rebalancing gathers a small day into one task and splits a large one over many."""
+    return rows.withColumn(DAY, utc_day(table.day_of)).hint("rebalance", DAY)
+
+
 def _dealt_to_files(table: Table, staged: DataFrame, files: Mapping[str, int]) -> DataFrame:
     """One partition for each file that a day is to have. Rows go by their staged position, so copies spread too."""
     starts = accumulate(files.values(), initial=0)
@@ -107,11 +146,12 @@ class Lake:
         can_prune = table.day_of and not self.is_unused(table)
         return self.read(table, self.days_matching(table, scope) if can_prune else None)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, gather: bool = True) -> None:
+        """Add the rows. Without `gather` they are not shuffled, and each task writes a file for each of its days."""
         self._finish_interrupted_rewrites(table)
         # Under the default attempt id, this commit would also publish the files that a killed job left behind.
         attempt = secrets.randbelow(2**31)
-        writer = self._writer(table, rows).option("mapreduce.job.application.attempt.id", attempt)
+        writer = self._writer(table, rows, gather=gather).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").save(self.location(table))
         self._update_catalog(table)
 
@@ -126,7 +166,34 @@ class Lake:
     def append_new(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
         """Append one row for each key that is not stored yet. Keys are never null, and their rows are copies."""
         rows = conform(rows, table.schema)
-        self.append(table, rows.dropDuplicates(keys).join(self.stored_keys(table, rows, keys), keys, "left_anti"))
+        if table.day_of:
+            self.land(table, rows, keys)
+        else:
+            self.append(table, new_rows(rows, self.read(table).select(*keys)))
+
+    def land(
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: Sequence[str],
+        barred: Sequence[Table] = (),
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Append to a day-partitioned table one row for each key that neither it nor a `barred` table holds.
+
+        Only the batch's days are searched, and `complete` is applied to the rows that remain. Of a large batch, only
+        the rows that may be repeats are shuffled by key, and the others by day only if they would make small files.
+        """
+        layout = Layout.of(table, rows)
+        known = union_all(self.read(holder, layout.days).select(*keys) for holder in (table, *barred))
+        if not layout.is_large:
+            self.append(table, complete(new_rows(rows, known)))
+            return
+        certain, doubtful = split_repeats(rows, known)
+        confirmed = new_rows(doubtful, known)
+        if not layout.needs_gathering:
+            confirmed = _gathered(table, confirmed).drop(DAY)
+        self.append(table, complete(union_all([certain, confirmed])), layout.needs_gathering)
 
     def replace_days(
         self, table: Table, rows: DataFrame, days: Collection[str], files: Mapping[str, int] | None = None
@@ -211,13 +278,14 @@ class Lake:
         visible = [name for name in names if not name.startswith(("_", "."))]
         return {name.removeprefix(f"{DAY}=") if table.day_of else UNDATED for name in visible}
 
-    def _writer(self, table: Table, rows: DataFrame, files: Mapping[str, int] | None = None) -> DataFrameWriter:
+    def _writer(
+        self, table: Table, rows: DataFrame, files: Mapping[str, int] | None = None, gather: bool = True
+    ) -> DataFrameWriter:
         rows = _dealt_to_files(table, rows, files) if files else conform(rows, table.schema)
         writer = rows.write
         if table.day_of:
-            rows = rows.withColumn(DAY, utc_day(table.day_of))
-            # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-            writer = (rows if files else rows.hint("rebalance", DAY)).write.partitionBy(DAY)
+            rows = _gathered(table, rows) if gather and not files else rows.withColumn(DAY, utc_day(table.day_of))
+            writer = rows.write.partitionBy(DAY)
         return writer.format("parquet").option("compression", "snappy")
 
     def _rewriting(self, table: Table) -> Lock:
@@ -283,7 +351,7 @@ class LakeReader(Lake):
     def _finish_interrupted_rewrites(self, table: Table) -> None:
         """Recovery is the writer's job."""
 
-    def _refuse(self, table: Table, *_) -> None:
+    def _refuse(self, table: Table, *_, **__) -> None:
         raise PermissionError(f"{table.name} cannot be changed through a reader.")
 
     append = replace_days = _refuse
