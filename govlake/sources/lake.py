@@ -5,19 +5,20 @@ from __future__ import annotations
 import json
 import logging
 import secrets
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from itertools import accumulate
+from itertools import accumulate, groupby
 from math import ceil
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from govlake.functions.hashing import record_hash
 from govlake.functions.times import as_utc, instant, utc_day
-from govlake.model.tables import Table
+from govlake.model.tables import Table, schema_of
 from govlake.operators.frames import conform, empty_frame, union_all
 from govlake.operators.joins import outside, within
 from govlake.operators.repeats import new_rows, split_repeats
@@ -34,6 +35,8 @@ LARGE_BATCH_BYTES = 16 * 2**20
 
 _FEW_FILES_PER_DAY = 4
 _LEAST_MEAN_FILE_BYTES = 4 * 2**20
+_FILE = "p_file"
+_FILES_PER_REWRITE = 128
 
 
 def _day_name(table: Table) -> Column:
@@ -87,13 +90,34 @@ def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn(DAY, utc_day(table.day_of)).hint("rebalance", DAY)
 
 
-def _dealt_to_files(table: Table, staged: DataFrame, files: Mapping[str, int]) -> DataFrame:
-    """One partition for each file that a day is to have. Rows go by their staged position, so copies spread too."""
-    starts = accumulate(files.values(), initial=0)
-    plan = ", ".join(f"'{day}', array({start}, {count})" for (day, count), start in zip(files.items(), starts))
-    share = F.expr(f"map({plan})")[_day_name(table)]
-    number = share[0] + F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), share[1])
-    return staged.withColumn("_file", number.cast("int")).repartitionById(sum(files.values()), "_file").drop("_file")
+def _dealt_to_files(table: Table, stored: DataFrame, target_bytes: int) -> DataFrame:
+    """Name the merged file of each stored row, without shuffling the rows.
+
+    A day's files are laid end to end and cut into equal stretches. A file that spans a cut gives rows to both sides.
+    """
+    source = {"_day": _day_name(table), "_path": F.col("_metadata.file_path"), "_size": F.col("_metadata.file_size")}
+    located = stored.withColumns({**source, "_row": F.col("_metadata.row_index")})
+    day = Window.partitionBy("_day")
+    extent = {"_end": F.sum("_size").over(day.orderBy("_path")), "_total": F.sum("_size").over(day)}
+    extents = located.select(*source).distinct().withColumns(extent).drop("_day", "_size")
+    number = F.expr(f"floor((_end - 1 - pmod(xxhash64(_row), _size)) / _total * ceil(_total / {target_bytes}))")
+    name = F.concat_ws("-", "_day", number)
+    return located.join(F.broadcast(extents), "_path").select(*table.columns, name.alias(_FILE))
+
+
+def _one_task_per_file(table: Table, folder: Folder, names: Sequence[str]) -> DataFrame:
+    """Read each of these staged folders as one partition. Only more of them than one plan can scan are shuffled."""
+    spark = folder.spark
+    if len(names) > 2 * _FILES_PER_REWRITE:
+        staged = spark.read.schema(StructType([*table.schema, *schema_of(_FILE)])).parquet(folder.uri)
+        numbered = spark.range(1).select(F.posexplode(F.split(F.lit("/".join(names)), "/")).alias("_task", "_name"))
+        dealt = staged.join(F.broadcast(numbered), F.concat(F.lit(f"{_FILE}="), _FILE) == F.col("_name"))
+        return dealt.select(*table.columns, "_task").repartitionById(len(names), "_task")
+    tasks = [spark.read.schema(table.schema).parquet(f"{folder.uri}/{name}").coalesce(1) for name in names]
+    while len(tasks) > 1:
+        tasks = [union_all(tasks[start : start + 2]) for start in range(0, len(tasks), 2)]
+    # Spark runs a union of nothing but single partitions in one task. An empty member of another kind prevents that.
+    return tasks[0].union(conform(spark.range(0, 2, 1, 2).where("id < 0").select(), table.schema))
 
 
 class Lake:
@@ -151,7 +175,7 @@ class Lake:
         self._finish_interrupted_rewrites(table)
         # Under the default attempt id, this commit would also publish the files that a killed job left behind.
         attempt = secrets.randbelow(2**31)
-        writer = self._writer(table, rows, gather=gather).option("mapreduce.job.application.attempt.id", attempt)
+        writer = self._writer(table, rows, gather).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").save(self.location(table))
         self._update_catalog(table)
 
@@ -195,23 +219,12 @@ class Lake:
             confirmed = _gathered(table, confirmed).drop(DAY)
         self.append(table, complete(union_all([certain, confirmed])), layout.needs_gathering)
 
-    def replace_days(
-        self, table: Table, rows: DataFrame, days: Collection[str], files: Mapping[str, int] | None = None
-    ) -> None:
-        """Make the rows, which must lie on these days, all that those days hold, in so many `files` each if given."""
+    def replace_days(self, table: Table, rows: DataFrame, days: Collection[str]) -> None:
+        """Make the rows, which must lie on these days, all that those days hold."""
         if self.stored_days(table).isdisjoint(days):
             self.append(table, rows)
-            return
-        stage = OwnFolder(self.spark, self._staging(table).uri)
-        stage.write_text("days.json", json.dumps(sorted(days)))
-        if files:
-            stage.write_text("files.json", json.dumps(files))
-        conform(rows, table.schema).write.parquet(f"{stage.uri}/rows")
-        with self._rewriting(table):
-            stage.write_text("READY")
-            self._publish(table, stage)
-            stage.remove_entry("READY")
-            stage.remove()
+        else:
+            self._rewrite(table, conform(rows, table.schema).write, days)
 
     def replace(
         self, table: Table, rows: DataFrame, scope: DataFrame | None = None, old: DataFrame | None = None
@@ -246,6 +259,7 @@ class Lake:
 
         A day is left alone if it has no more files than files of half that size would make. Merged rows may compress
         so much better that a day is still fragmented, and then it is merged again, each time into fewer files.
+        Whole days are rewritten about a hundred files at a time, which bounds the staged copy.
         """
         while True:
             sizes = {day: self.file_sizes(table, day) for day in sorted(self.stored_days(table))}
@@ -256,7 +270,10 @@ class Lake:
             }
             if not files:
                 return
-            self.replace_days(table, self.read(table, files), files.keys(), files)
+            turns = {day: end // _FILES_PER_REWRITE for day, end in zip(files, accumulate(files.values()))}
+            for days in [list(days) for _, days in groupby(turns, turns.get)]:
+                dealt = _dealt_to_files(table, self.read(table, days), target_bytes)
+                self._rewrite(table, dealt.write.partitionBy(_FILE), days)
 
     def file_sizes(self, table: Table, day: str) -> list[int]:
         return Folder(self.spark, self._day_path(table, day)).sizes("*.parquet")
@@ -278,13 +295,11 @@ class Lake:
         visible = [name for name in names if not name.startswith(("_", "."))]
         return {name.removeprefix(f"{DAY}=") if table.day_of else UNDATED for name in visible}
 
-    def _writer(
-        self, table: Table, rows: DataFrame, files: Mapping[str, int] | None = None, gather: bool = True
-    ) -> DataFrameWriter:
-        rows = _dealt_to_files(table, rows, files) if files else conform(rows, table.schema)
+    def _writer(self, table: Table, rows: DataFrame, gather: bool) -> DataFrameWriter:
+        rows = conform(rows, table.schema)
         writer = rows.write
         if table.day_of:
-            rows = _gathered(table, rows) if gather and not files else rows.withColumn(DAY, utc_day(table.day_of))
+            rows = _gathered(table, rows) if gather else rows.withColumn(DAY, utc_day(table.day_of))
             writer = rows.write.partitionBy(DAY)
         return writer.format("parquet").option("compression", "snappy")
 
@@ -295,10 +310,24 @@ class Lake:
     def _staging(self, table: Table) -> Folder:
         return self.root.child(f"staging/{table.name}")
 
+    def _rewrite(self, table: Table, content: DataFrameWriter, days: Collection[str]) -> None:
+        stage = OwnFolder(self.spark, self._staging(table).uri)
+        stage.write_text("days.json", json.dumps(sorted(days)))
+        content.parquet(f"{stage.uri}/rows", compression="zstd")
+        with self._rewriting(table):
+            stage.write_text("READY")
+            self._publish(table, stage)
+            stage.remove_entry("READY")
+            stage.remove()
+
+    def _staged(self, table: Table, stage: Folder) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(f"{stage.uri}/rows").drop(_FILE)
+
     def _publish(self, table: Table, stage: Folder) -> None:
-        rows = self.spark.read.schema(table.schema).parquet(f"{stage.uri}/rows")
-        files = json.loads(stage.read_text("files.json")) if "files.json" in stage.names() else None
-        writer = self._writer(table, rows, files).option("partitionOverwriteMode", "dynamic")
+        rows, folder = self._staged(table, stage), stage.child("rows")
+        files = [name for name in folder.names() if name.startswith(f"{_FILE}=")]
+        content = _one_task_per_file(table, folder, files) if files else rows
+        writer = self._writer(table, content, gather=not files).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.location(table))
         if table.day_of:
             # A dynamic overwrite leaves alone the days for which it has no rows.
@@ -345,7 +374,7 @@ class LakeReader(Lake):
             return super().read(table, days)
         rewritten = set(json.loads(stage.read_text("days.json")))
         wanted = self._listed_days(table) | rewritten if days is None else set(days)
-        staged = self.spark.read.schema(table.schema).parquet(f"{stage.uri}/rows")
+        staged = self._staged(table, stage)
         return super().read(table, wanted - rewritten).union(staged.where(_day_name(table).isin(sorted(wanted))))
 
     def _finish_interrupted_rewrites(self, table: Table) -> None:
@@ -354,4 +383,4 @@ class LakeReader(Lake):
     def _refuse(self, table: Table, *_, **__) -> None:
         raise PermissionError(f"{table.name} cannot be changed through a reader.")
 
-    append = replace_days = _refuse
+    append = replace_days = _rewrite = _refuse

@@ -8,7 +8,8 @@ from govlake.model.support import WITHDRAWN_CARDS
 from govlake.model.tables import RAW_CARDS, declare
 from govlake.operators.history import build_history
 from govlake.plans.ingest import land_cards
-from tests.building import card, day, delivery, frame
+from govlake.sources.lake import UNDATED, Lake, LakeReader
+from tests.building import Stopped, card, day, delivery, frame, stopping_at
 from tests.comparing import bag
 
 NOTES = declare("core", "notes", "key text created_ts")
@@ -20,6 +21,8 @@ def shuffled_bytes(spark, monkeypatch):
     found, save = [], DataFrameWriter.save
 
     def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
         if step.nodeName().endswith("QueryStage"):
             return below(step.plan())
         own = step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
@@ -28,7 +31,7 @@ def shuffled_bytes(spark, monkeypatch):
     def noting(writer, *arguments, **options):
         execution = writer._df._jdf.queryExecution()
         execution.toRdd().count()
-        found.append(below(execution.executedPlan().executedPlan()))
+        found.append(below(execution.executedPlan()))
         save(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "save", noting)
@@ -71,3 +74,30 @@ def test_history_settles_ties_and_finds_versions_in_one_shuffle(spark, capsys):
     history.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert bag(history, "text", "valid_from_ts", "valid_to_ts") == bag([("A", day(1), day(3)), ("B", day(3), None)])
+
+
+def test_compaction_makes_even_files_without_shuffling_rows(spark, lake, shuffled_bytes, monkeypatch):
+    monkeypatch.setattr("govlake.sources.lake._FILES_PER_REWRITE", 4, raising=False)
+    columns = ["string(id) AS key", "sha2(string(id), 256) AS text", "timestamp_seconds(id % 2 * 86400) AS created_ts"]
+    for size in (6000, *[100] * 6):
+        lake.append(NOTES, spark.range(size).selectExpr(*columns))
+    rows, target = bag(lake.read(NOTES)), sum(lake.file_sizes(NOTES, "1970-01-01")) * 2 // 5
+    with stopping_at(monkeypatch, Lake, "_publish"), pytest.raises(Stopped):
+        lake.compact(NOTES, target)
+    assert bag(LakeReader(spark, lake.root.uri).read(NOTES)) == rows
+
+    shuffled_bytes.clear()
+    lake.compact(NOTES, target)
+    assert set(shuffled_bytes) == {0} and bag(lake.read(NOTES)) == rows
+    for name in ("1970-01-01", "1970-01-02"):
+        sizes = lake.file_sizes(NOTES, name)
+        assert len(sizes) == 3 and target / 2 < min(sizes) <= max(sizes) < target
+
+
+def test_a_day_of_more_files_than_one_plan_can_scan_is_compacted_too(spark, lake, monkeypatch):
+    monkeypatch.setattr("govlake.sources.lake._FILES_PER_REWRITE", 1)
+    for _ in range(8):
+        lake.append(NOTES, spark.range(300).selectExpr("string(id) AS key", "sha2(string(rand()), 256) AS text"))
+    rows = bag(lake.read(NOTES))
+    lake.compact(NOTES, sum(lake.file_sizes(NOTES, UNDATED)) // 3 + 1)
+    assert len(lake.file_sizes(NOTES, UNDATED)) == 3 and bag(lake.read(NOTES)) == rows
